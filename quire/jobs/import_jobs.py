@@ -78,8 +78,8 @@ def extracted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EXTRACT_DOCUMENTS_SQL = """
 SELECT path, modified_at, '' AS title, []::VARCHAR[] AS authors, '' AS abstract,
-       CASE WHEN length(content) > 0 AND try_cast(decode(content) AS VARCHAR) IS NOT NULL THEN decode(content) ELSE '' END AS body,
-       CASE WHEN length(content) = 0 THEN 'empty file'
+       CASE WHEN octet_length(content) > 0 THEN coalesce(try(decode(content)), '') ELSE '' END AS body,
+       CASE WHEN octet_length(content) = 0 THEN 'empty file'
             WHEN try(decode(content)) IS NULL THEN 'not valid UTF-8 text' END AS error
 FROM document_files
 """
