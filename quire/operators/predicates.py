@@ -28,8 +28,14 @@ _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 
 
 def literal_for(field: T.StructField, value: Any) -> Column:
-    """A literal for ``value`` compared with column ``field``; raises on a bad type."""
+    """A literal for ``value`` compared with column ``field``; raises on a bad type.
+
+    Literals are int, float, datetime or str and must fit the column's type;
+    True and False are accepted only against a boolean column.
+    """
     dtype = field.dataType
+    if isinstance(value, bool) and isinstance(dtype, T.BooleanType):
+        return F.lit(value)
     if isinstance(value, bool) or not isinstance(value, (int, float, str, _dt.datetime)):
         raise ValueError(
             f"illegal literal {value!r} of type {type(value).__name__} for column {field.name}"
