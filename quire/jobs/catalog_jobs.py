@@ -18,7 +18,6 @@ from quire.functions import (
     decode_flag,
     encode_flag,
     from_epoch_seconds,
-    normalize_title,
     pdf_file_name,
     strip_punctuation,
     to_epoch_seconds,

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.session import broadcast_if_small
 
 BLOCK_WIDTH = 4096
 
@@ -55,11 +54,12 @@ def number_rows(df: DataFrame, order: Sequence[str], start: int, id_col: str = "
     before = Window.partitionBy(*within).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*within, *names, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*within, *names).orderBy(*order)
-    # Join null-safely: an order column may be NULL, and NULLs sort first.
+    # Join null-safely: an order column may be NULL, and NULLs sort first. The
+    # block table is small, so adaptive execution broadcasts it after measuring it.
     keys = [*within, *names]
     right = offsets.select(*[F.col(k).alias(f"_r{k}") for k in keys], "_offset")
     cond = functools.reduce(operator.and_, [keyed[k].eqNullSafe(right[f"_r{k}"]) for k in keys])
-    numbered = keyed.join(broadcast_if_small(right), cond, "inner").drop(*[f"_r{k}" for k in keys])
+    numbered = keyed.join(right, cond, "inner").drop(*[f"_r{k}" for k in keys])
     numbered = numbered.withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(inside) - F.lit(1)).cast("bigint"))
     return numbered.drop(*names, "_offset")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire.functions.text import normalize_title
 from quire.operators.ids import advance_counter, counter_value, number_rows
-from quire.session import broadcast_if_small, ntz_literal, whole_seconds
+from quire.session import ntz_literal, whole_seconds
 
 ARTICLE_COLUMNS = schemas.ARTICLES.fieldNames()
 
@@ -95,7 +95,7 @@ def update_by_id(articles: DataFrame, changes: DataFrame, order: Sequence[str],
     winners = valid.groupBy("id").agg(F.max_by(F.struct(*payload), order_key).alias("_row")).select("id", "_row.*")
     winners = winners.withColumn("created_at", F.col("_stored_created_at")).drop("_stored_created_at")
     updated = as_articles(stamp_for_write(winners, now))
-    kept = articles.join(broadcast_if_small(updated.select("id")), "id", "left_anti")
+    kept = articles.join(updated.select("id"), "id", "left_anti")
     return kept.unionByName(updated), outcomes
 
 

@@ -29,7 +29,7 @@ from quire.functions.text import normalize_title
 from quire.operators.ids import advance_counter, counter_value, number_rows
 from quire.operators.maintain import as_articles, stamp_for_write
 from quire.schemas import ARTICLE_USER_FIELDS
-from quire.session import broadcast_if_small, checkpoint
+from quire.session import checkpoint
 
 KEY = ["_key_title", "_key_year", "_key_venue"]
 
@@ -64,7 +64,6 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
     before it. Outcomes: ``tags``, status, article_id.
     """
     order = list(order)
-    spark = incoming.sparkSession
     keyed = _keyed(incoming, normalize_title("title"))
     payload = F.struct(*ARTICLE_USER_FIELDS)
     per_key = keyed.groupBy(*KEY).agg(
@@ -93,7 +92,9 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
         F.col("_only.created_at").alias("created_at"), F.col("_only.last_indexed_at").alias("last_indexed_at"))
     inserted_rows = as_articles(stamp_for_write(inserted_rows, now))
     updated_rows = as_articles(stamp_for_write(updated_rows, now))
-    kept = articles.join(broadcast_if_small(updated_rows.select("id")), "id", "left_anti")
+    # The updated ids and per-key verdicts grow with the batch: adaptive execution
+    # broadcasts them when their measured size is small and shuffles otherwise.
+    kept = articles.join(updated_rows.select("id"), "id", "left_anti")
     merged = kept.unionByName(updated_rows).unionByName(inserted_rows)
 
     new_ids = numbered.select(*KEY, F.col("id").alias("_new_id"))
@@ -101,7 +102,7 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
                               *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in batch])
     verdicts = verdicts.join(new_ids, _null_safe(verdicts, new_ids), "left").select(
         *[verdicts[k] for k in KEY], "_matches", "_old_id", "_new_id", *[f"_first_{c}" for c in batch])
-    rows = keyed.join(broadcast_if_small(verdicts), _null_safe(keyed, verdicts), "left")
+    rows = keyed.join(verdicts, _null_safe(keyed, verdicts), "left")
     same_batch = F.lit(True)
     for c in batch:
         same_batch = same_batch & rows[c].eqNullSafe(F.col(f"_first_{c}"))

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from quire.catalog import Catalog, load_catalog, save_catalog
 from quire.plans.importer import OUTCOME_COLUMNS, ImportInputs, import_batches
-from quire.session import broadcast_if_small, checkpoint
+from quire.session import checkpoint
 
 LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -85,7 +85,7 @@ class CatalogRoot:
 def pending_batches(root: CatalogRoot, import_groups: DataFrame) -> DataFrame:
     """Batch ids of ``import_groups`` not yet in the commit log."""
     done = root.log().select("batch_id")
-    return import_groups.select("batch_id").distinct().join(broadcast_if_small(done), "batch_id", "left_anti")
+    return import_groups.select("batch_id").distinct().join(done, "batch_id", "left_anti")
 
 
 def apply_and_commit(root: CatalogRoot, inputs: ImportInputs, now: _dt.datetime, run_index: int,
@@ -97,7 +97,7 @@ def apply_and_commit(root: CatalogRoot, inputs: ImportInputs, now: _dt.datetime,
     """
     pending = pending_batches(root, inputs.import_groups)
     if only is not None:
-        pending = pending.join(broadcast_if_small(only.select("batch_id").distinct()), "batch_id", "left_semi")
+        pending = pending.join(only.select("batch_id").distinct(), "batch_id", "left_semi")
     pending = checkpoint(pending)
     count = pending.count()
     if count == 0:

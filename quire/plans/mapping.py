@@ -18,7 +18,7 @@ from quire.operators.ids import number_rows
 from quire.sources.abstracts import dedupe_abstracts, read_abstracts
 from quire.sources.documents import extract_documents, latest_bodies
 from quire.sources.sheets import cell, cell_text, data_rows
-from quire.session import broadcast_if_small
+from quire.session import broadcast_if_small, checkpoint
 
 GROUP_KEY = ["batch_id", "group_rank"]
 ROW_KEY = ["batch_id", "group_rank", "row_index"]
@@ -39,13 +39,13 @@ def distinct_groups(import_groups: DataFrame) -> DataFrame:
 def _sheet_rows_of(groups: DataFrame, sheet_rows: DataFrame, sheet_column: str) -> DataFrame:
     wanted = groups.where(F.col(sheet_column).isNotNull()).select(
         *GROUP_KEY, "workbook", F.col(sheet_column).alias("sheet"))
-    return data_rows(sheet_rows).join(broadcast_if_small(wanted), ["workbook", "sheet"])
+    return data_rows(sheet_rows).join(wanted, ["workbook", "sheet"])
 
 
 def paper_rows(groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Distinct data rows of each group's papers sheet, tagged with the group."""
     rows = _sheet_rows_of(groups, sheet_rows, "papers_sheet")
-    return rows.join(broadcast_if_small(groups.drop("workbook")), GROUP_KEY)
+    return rows.join(groups.drop("workbook"), GROUP_KEY)
 
 
 def union_groups(groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -71,11 +71,17 @@ def base_fields(rows: DataFrame) -> DataFrame:
     )
 
 
-def abstract_matches(base: DataFrame, abstract_files: DataFrame) -> DataFrame:
+def listing_records(groups: DataFrame, abstract_files: DataFrame) -> DataFrame:
+    """Parsed records of every listing some group names (files are read once)."""
+    listings = groups.where(F.col("abstracts_path").isNotNull()).select(F.col("abstracts_path").alias("path")).distinct()
+    return read_abstracts(abstract_files.join(listings, "path", "left_semi"))
+
+
+def abstract_matches(base: DataFrame, abstract_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Per row: the deduplicated listing body whose key equals the row title's key."""
-    listings = base.where(F.col("abstracts_path").isNotNull()).select(F.col("abstracts_path").alias("path")).distinct()
-    files = abstract_files.join(broadcast_if_small(listings), "path", "left_semi")
-    bodies = dedupe_abstracts(read_abstracts(files)).select(
+    if records is None:
+        records = listing_records(base, abstract_files)
+    bodies = dedupe_abstracts(records).select(
         F.col("path").alias("abstracts_path"), F.col("normalized_title").alias("_key"), "body",
         F.lit(True).alias("_abstract_matched"))
     keyed = base.select(*ROW_KEY, "abstracts_path", normalize_title("title").alias("_key"))
@@ -110,10 +116,13 @@ def file_matches(base: DataFrame, document_files: DataFrame) -> DataFrame:
 
 
 def map_fields(groups: DataFrame, sheet_rows: DataFrame, abstract_files: DataFrame, document_files: DataFrame,
-               extractor=None) -> DataFrame:
-    """Every paper row with its raw fields, abstract, summary, file and content."""
-    base = base_fields(paper_rows(groups, sheet_rows))
-    abstracts = abstract_matches(base, abstract_files).select(*ROW_KEY, "abstract")
+               extractor=None, records: DataFrame | None = None) -> DataFrame:
+    """Every paper row with its raw fields, abstract, summary, file and content.
+
+    The paper rows feed four lookups, so they are materialised once.
+    """
+    base = checkpoint(base_fields(paper_rows(groups, sheet_rows)))
+    abstracts = abstract_matches(base, abstract_files, records).select(*ROW_KEY, "abstract")
     summaries = summary_matches(base, groups, sheet_rows).select(*ROW_KEY, "summary")
     files = file_matches(base, document_files).select(*ROW_KEY, "pdf_file")
     wanted = files.where(F.col("pdf_file").isNotNull()).select(F.col("pdf_file").alias("path")).distinct()

@@ -18,24 +18,27 @@ MISSING_LISTING = "missing listing"
 BAD_LISTING = "bad listing"
 
 
-def validate_import_specs(import_groups: DataFrame, venues: DataFrame, abstract_files: DataFrame) -> DataFrame:
+def validate_import_specs(import_groups: DataFrame, venues: DataFrame, abstract_files: DataFrame,
+                          records: DataFrame | None = None) -> DataFrame:
     """One row per batch: batch_id, valid, reason (first failing check), venue_id.
 
     Venue abbreviations match exactly (case-sensitive); years must be at least
     1500; group numbers must be positive and not given twice with different
-    values; every listing must exist and parse without error.
+    values; every listing must exist and parse without error. ``records`` may
+    pass listings already parsed by ``read_abstracts``.
     """
     groups = import_groups
     venue_ids = venues.where(F.col("abbreviation").isNotNull()).select(
         F.col("abbreviation").alias("venue_abbreviation"), F.col("id").alias("_venue_id"))
     listing_paths = groups.where(F.col("abstracts_path").isNotNull()).select(F.col("abstracts_path").alias("path")).distinct()
-    files = abstract_files.join(broadcast_if_small(listing_paths), "path", "left_semi")
+    files = abstract_files.join(listing_paths, "path", "left_semi")
+    parsed = records if records is not None else read_abstracts(files)
     listing_state = files.select("path").withColumn("_exists", F.lit(True)).join(
-        read_abstracts(files).where(F.col("error").isNotNull()).select("path").distinct().withColumn("_broken", F.lit(True)),
+        parsed.where(F.col("error").isNotNull()).select("path").distinct().withColumn("_broken", F.lit(True)),
         "path", "left")
     listing_state = listing_state.withColumnRenamed("path", "abstracts_path")
     rows = (groups.join(broadcast_if_small(venue_ids), "venue_abbreviation", "left")
-            .join(broadcast_if_small(listing_state), "abstracts_path", "left"))
+            .join(listing_state, "abstracts_path", "left"))
     variants = groups.groupBy("batch_id", "group_rank").agg(
         F.count_distinct(F.struct(*[c for c in groups.columns])).alias("_variants"))
     per_batch = rows.groupBy("batch_id").agg(

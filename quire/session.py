@@ -49,9 +49,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
+
+    The input is persisted while the checkpoint is written, so it is computed
+    once rather than once for the action and again for the checkpoint files.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -82,12 +90,19 @@ def ntz_literal(value: _dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+_SMALL: dict[tuple[int, int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` is within ``max_rows``.
 
     Larger inputs are returned unchanged so the planner falls back to a
-    shuffled join.
+    shuffled join. The check is remembered per logical plan, so a dimension
+    joined many times in one session is counted once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SMALL.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL[key] = small
+    return F.broadcast(df) if small else df

@@ -61,9 +61,13 @@ def read_abstracts(files: DataFrame, path: str = "path", text: str = "text") ->
         F.sequence(F.lit(0), F.col("n") - 1),
         lambda i: (F.col("first") >= 0) & ((i == F.col("first")) | ((i > F.col("first")) & F.get(F.col("lines"), i).rlike(_STARTS_RECORD)))
     )
-    parsed = parsed.withColumn("records", _record(F.col("lines"), F.col("n"), starts, F.col("path")))
-    failed_at = F.array_position(F.transform("records", lambda r: r["error"].isNotNull()), F.lit(True))
-    kept = F.filter("records", lambda r, k: (failed_at == 0) | (k < failed_at))
+    # Each array is computed once per file and then referenced, so parsing
+    # stays linear in the number of lines.
+    parsed = parsed.withColumn("starts", starts)
+    parsed = parsed.withColumn("records", _record(F.col("lines"), F.col("n"), F.col("starts"), F.col("path")))
+    parsed = parsed.withColumn(
+        "failed_at", F.array_position(F.transform("records", lambda r: r["error"].isNotNull()), F.lit(True)))
+    kept = F.filter("records", lambda r, k: (F.col("failed_at") == 0) | (k < F.col("failed_at")))
     return parsed.select("path", F.inline(kept)).select(
         "path", "start", "title", F.array().cast("array<string>").alias("authors"), "body", "error")
 
