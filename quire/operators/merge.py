@@ -54,6 +54,33 @@ def _null_safe(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
+# Beyond this many distinct (venue, year) values the stored side is scanned whole.
+PRUNE_MAX_VALUES = 100_000
+
+
+def candidate_filter(incoming: DataFrame) -> Column:
+    """A superset filter on stored rows: only their venue and year can match.
+
+    The distinct venue ids and years of the incoming rows are few (bounded by
+    the dimensions), so they are collected after a size check and become
+    literal IN lists. Spark pushes them into the scan, and on a catalog saved
+    partitioned by venue and year they prune whole partitions. The exact key
+    join still decides every match.
+    """
+    filters = F.lit(True)
+    for column in ("venue_id", "year"):
+        values = incoming.select(column).distinct()
+        if values.limit(PRUNE_MAX_VALUES + 1).count() > PRUNE_MAX_VALUES:
+            continue
+        seen = [r[0] for r in values.collect()]
+        present = [v for v in seen if v is not None]
+        test = F.col(column).isin(present) if present else F.lit(False)
+        if len(present) < len(seen):
+            test = test | F.col(column).isNull()
+        filters = filters & test
+    return filters
+
+
 def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataFrame, order: Sequence[str],
                     now: _dt.datetime, tags: Sequence[str] = (), batch: Sequence[str] = ()) -> MergeResult:
     """Merge ``incoming`` (user fields + ``order`` + ``tags``) into ``articles``.
@@ -70,7 +97,8 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
         F.min(F.struct(*order)).alias("_first"),
         F.max_by(payload, F.struct(*order)).alias("_last"),
     )
-    stored = _keyed(articles, F.col("normalized_title")).groupBy(*KEY).agg(
+    candidates = articles.where(candidate_filter(incoming))
+    stored = _keyed(candidates, F.col("normalized_title")).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_matches"),
         F.min_by(F.struct("id", "created_at", "last_indexed_at"), "id").alias("_only"),
     )

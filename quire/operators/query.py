@@ -131,20 +131,21 @@ def lookup_dimension(names: DataFrame, dimension: DataFrame, name_column: str =
 def count_references(articles: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """For every member of every dimension, how many articles refer to it (0 included).
 
-    ``dimensions`` maps a table name to (dimension, foreign key column). Counts
-    are aggregated on the fact side first (partial aggregation per task), so
-    only one small row per referenced id meets the dimension.
+    ``dimensions`` maps a table name to (dimension, foreign key column). The
+    foreign keys are unpivoted in one scan of the fact table and counted per
+    (table, id) with partial aggregation, so only one small row per
+    referenced member meets the dimensions.
     """
-    parts = []
-    for table_name, (dim, key) in dimensions.items():
-        counts = articles.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-        part = dim.select("id", "name").join(counts, "id", "left").select(
-            F.lit(table_name).alias("table_name"), "id", "name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-        parts.append(part)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    refs = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(k).alias("id"))
+                               for t, (_, k) in dimensions.items()])).alias("ref")
+    counts = (articles.select(refs).select("ref.*").where(F.col("id").isNotNull())
+              .groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n")))
+    members = None
+    for table_name, (dim, _) in dimensions.items():
+        part = dim.select(F.lit(table_name).alias("table_name"), "id", "name")
+        members = part if members is None else members.unionByName(part)
+    return members.join(counts, ["table_name", "id"], "left").select(
+        "table_name", "id", "name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def count_criteria(df: DataFrame, criteria: Mapping[str, Column]) -> DataFrame:
