@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.catalog import load_catalog, read_table, save_catalog
 from quire.functions import coerce_boolean, coerce_integer, normalize_title
-from quire.jobs.catalog_jobs import RUN_TIME
+from quire.jobs.catalog_jobs import RUN_TIME, normalize_sql
 from quire.operators import query
 from quire.operators.dimensions import grow_members
 from quire.operators.ids import counter_value, number_rows
@@ -250,3 +250,118 @@ def import_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, _ = run_import(spark, tables_dir)
     return spark.read.parquet(f"{target}/import_counts.parquet")
 
+
+
+# Reference SQL for the sheet-level jobs. Shared building blocks: distinct
+# groups, distinct data rows, and the cell under a header (last one wins).
+_GROUPS_SQL = "SELECT DISTINCT ON (batch_id, group_rank) * FROM import_groups"
+_ROWS_SQL = "SELECT DISTINCT ON (workbook, sheet_index, row_index) * FROM sheet_rows WHERE row_index >= 2"
+
+
+def _cell_sql(name: str, row: str = "r") -> str:
+    return f"{row}.cells[len({row}.header) - list_position(list_reverse({row}.header), '{name}') + 1]"
+
+
+_PAPERS_SQL = f"""
+g AS ({_GROUPS_SQL}),
+r AS ({_ROWS_SQL}),
+p AS (SELECT g.batch_id, g.group_rank, r.row_index, g.content_dirs, g.year, g.venue_abbreviation,
+             min(g.received_at) OVER (PARTITION BY g.batch_id) AS batch_received_at,
+             {_cell_sql('TITLE')}.text AS title,
+             nullif({_cell_sql('DOWNLOADED_AS')}.text, '') AS stem
+      FROM g JOIN r ON r.workbook = g.workbook AND r.sheet = g.papers_sheet)
+"""
+
+SELECT_CELL_SQL = f"""
+WITH r AS ({_ROWS_SQL})
+SELECT workbook, sheet_index, row_index, {_cell_sql('TITLE')} AS title, r.cells[1] AS first FROM r
+"""
+
+DESCRIBE_SHEETS_SQL = """
+WITH s AS (SELECT workbook, sheet_index, arg_min(sheet, row_index) AS sheet, arg_min(header, row_index) AS header,
+                  count(DISTINCT row_index) AS num_rows
+           FROM sheet_rows GROUP BY workbook, sheet_index)
+SELECT workbook, sheet_index, sheet, header, len(header) AS num_columns, num_rows,
+       list_sort(list_distinct(list_filter(header, lambda h: len(list_filter(header, lambda x: x = h)) > 1))) AS duplicate_headers,
+       count(*) OVER (PARTITION BY workbook) AS workbook_sheets
+FROM s
+"""
+
+LOOKUP_DIMENSION_SQL = f"""
+WITH p AS (SELECT DISTINCT workbook, papers_sheet AS sheet FROM import_groups),
+r AS (SELECT x.* FROM ({_ROWS_SQL}) x JOIN p USING (workbook, sheet)),
+n AS (SELECT DISTINCT {_cell_sql('TYPE')}.text AS name FROM r)
+SELECT n.name, t.id AS type_id FROM n LEFT JOIN article_types t ON t.name = n.name WHERE n.name IS NOT NULL
+"""
+
+RESOLVE_FILES_SQL = f"""
+WITH {_PAPERS_SQL},
+f AS (SELECT *, CASE WHEN stem IS NULL THEN NULL WHEN stem LIKE '%.pdf' THEN stem ELSE stem || '.pdf' END AS file_name
+      FROM p),
+c AS (SELECT batch_id, group_rank, row_index, file_name, unnest(content_dirs) AS d,
+             generate_subscripts(content_dirs, 1) AS k FROM f WHERE file_name IS NOT NULL),
+m AS (SELECT batch_id, group_rank, row_index, arg_min(d || '/' || file_name, k) AS pdf_file FROM c
+      WHERE d || '/' || file_name IN (SELECT path FROM document_files) GROUP BY ALL)
+SELECT f.batch_id, f.group_rank, f.row_index, f.file_name, m.pdf_file
+FROM f LEFT JOIN m USING (batch_id, group_rank, row_index)
+"""
+
+MISSING_FILES_REPORT_SQL = f"""
+WITH {_PAPERS_SQL},
+f AS (SELECT *, CASE WHEN stem IS NULL THEN NULL WHEN stem LIKE '%.pdf' THEN stem ELSE stem || '.pdf' END AS file_name
+      FROM p)
+SELECT batch_id, group_rank, row_index, file_name, content_dirs AS searched FROM f
+WHERE file_name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM document_files d WHERE list_contains(list_transform(f.content_dirs, lambda x: x || '/' || f.file_name), d.path))
+"""
+
+VALIDATE_REQUIRED_SQL = f"""
+WITH {_PAPERS_SQL},
+v AS (SELECT p.*, (SELECT id FROM venues WHERE abbreviation = p.venue_abbreviation) AS venue_id FROM p),
+m AS (SELECT batch_id, group_rank, row_index,
+             list_filter([CASE WHEN title IS NULL OR title = '' THEN 'title' END,
+                          CASE WHEN coalesce(year, 0) = 0 THEN 'year' END,
+                          CASE WHEN coalesce(venue_id, 0) = 0 THEN 'venue' END], lambda x: x IS NOT NULL) AS missing
+      FROM v)
+SELECT batch_id, group_rank, row_index, missing, len(missing) = 0 AS valid FROM m
+"""
+
+UNION_GROUPS_SQL = f"""
+WITH {_PAPERS_SQL}
+SELECT batch_id, group_rank, row_index,
+       row_number() OVER (PARTITION BY batch_id ORDER BY group_rank, row_index) AS order_in_batch, title
+FROM p
+"""
+
+ASSIGN_IDS_SQL = f"""
+WITH {_PAPERS_SQL},
+c AS (SELECT next_id FROM id_counters WHERE table_name = 'articles')
+SELECT batch_id, group_rank, row_index,
+       (SELECT next_id FROM c) - 1 + row_number() OVER (ORDER BY batch_received_at, batch_id, group_rank, row_index) AS id,
+       (SELECT next_id FROM c) + count(*) OVER () AS new_next_id
+FROM p
+"""
+
+ALIGN_SHEETS_SQL = f"""
+WITH g AS ({_GROUPS_SQL}),
+r AS ({_ROWS_SQL}),
+a AS (SELECT g.batch_id, g.group_rank, r.row_index, {_cell_sql('TITLE')}.text AS paper_title
+      FROM g JOIN r ON r.workbook = g.workbook AND r.sheet = g.papers_sheet WHERE g.summaries_sheet IS NOT NULL),
+b AS (SELECT g.batch_id, g.group_rank, r.row_index, {_cell_sql('TITLE')}.text AS summary_title
+      FROM g JOIN r ON r.workbook = g.workbook AND r.sheet = g.summaries_sheet)
+SELECT coalesce(a.batch_id, b.batch_id), coalesce(a.group_rank, b.group_rank), coalesce(a.row_index, b.row_index),
+       a.paper_title, b.summary_title
+FROM a FULL JOIN b ON a.batch_id = b.batch_id AND a.group_rank = b.group_rank AND a.row_index = b.row_index
+"""
+
+ATTACH_SUMMARIES_SQL = f"""
+WITH {_PAPERS_SQL},
+r2 AS ({_ROWS_SQL}),
+s AS (SELECT g.batch_id, g.group_rank, r2.row_index, {normalize_sql(_cell_sql('TITLE', 'r2') + '.text')} AS k,
+             {_cell_sql('SUMMARY', 'r2')}.text AS summary
+      FROM g JOIN r2 ON r2.workbook = g.workbook AND r2.sheet = g.summaries_sheet),
+best AS (SELECT batch_id, group_rank, k, arg_max(summary, row_index) AS summary FROM s WHERE k IS NOT NULL GROUP BY ALL)
+SELECT p.batch_id, p.group_rank, p.row_index, coalesce(best.summary, '') AS summary, best.k IS NOT NULL AS matched
+FROM p LEFT JOIN best ON best.batch_id = p.batch_id AND best.group_rank = p.group_rank
+                     AND best.k = {normalize_sql('p.title')}
+"""

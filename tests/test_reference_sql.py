@@ -43,6 +43,16 @@ CASES = [
     (cj.saved_catalog_counts, cj.SAVE_CATALOG_SQL),
     (cj.scan_table, cj.SCAN_TABLE_SQL),
     (ij.extracted_documents, ij.EXTRACT_DOCUMENTS_SQL),
+    (ij.title_and_first_cells, ij.SELECT_CELL_SQL),
+    (ij.sheet_layouts, ij.DESCRIBE_SHEETS_SQL),
+    (ij.type_names, ij.LOOKUP_DIMENSION_SQL),
+    (ij.resolved_files, ij.RESOLVE_FILES_SQL),
+    (ij.missing_files, ij.MISSING_FILES_REPORT_SQL),
+    (ij.required_fields, ij.VALIDATE_REQUIRED_SQL),
+    (ij.stacked_groups, ij.UNION_GROUPS_SQL),
+    (ij.import_row_ids, ij.ASSIGN_IDS_SQL),
+    (ij.aligned_sheets, ij.ALIGN_SHEETS_SQL),
+    (ij.attached_summaries, ij.ATTACH_SUMMARIES_SQL),
 ]
 
 
