@@ -66,13 +66,16 @@ def number_rows(df: DataFrame, order: Sequence[str], start: int, id_col: str = "
 
 
 def advance_counter(id_counters: DataFrame, table_name: str, next_id: int) -> DataFrame:
-    """The counter table with ``table_name`` moved to ``next_id`` (never backwards)."""
-    existing = id_counters.filter(F.col("table_name") == table_name).limit(1).count() > 0
-    if not existing:
-        added = id_counters.sparkSession.createDataFrame([(table_name, next_id)], id_counters.schema)
-        return id_counters.unionByName(added)
-    return id_counters.withColumn(
+    """The counter table with ``table_name`` moved to ``next_id`` (never backwards).
+
+    A table without a counter row gets one. Nothing is computed until the
+    result is used.
+    """
+    moved = id_counters.withColumn(
         "next_id",
         F.when(F.col("table_name") == table_name, F.greatest(F.col("next_id"), F.lit(next_id).cast("bigint")))
         .otherwise(F.col("next_id")),
     )
+    added = id_counters.sparkSession.createDataFrame([(table_name, next_id)], id_counters.schema)
+    added = added.join(id_counters.select("table_name"), "table_name", "left_anti")
+    return moved.unionByName(added)

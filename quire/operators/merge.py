@@ -67,15 +67,18 @@ def candidate_filter(incoming: DataFrame) -> Column:
     partitioned by venue and year they prune whole partitions. The exact key
     join still decides every match.
     """
+    columns = ("venue_id", "year")
+    sizes = incoming.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
+    small = [c for c in columns if sizes[c] <= PRUNE_MAX_VALUES]
+    if not small:
+        return F.lit(True)
+    sets = incoming.agg(*[F.collect_set(c).alias(c) for c in small],
+                        *[F.bool_or(F.col(c).isNull()).alias(f"{c}_null") for c in small]).first()
     filters = F.lit(True)
-    for column in ("venue_id", "year"):
-        values = incoming.select(column).distinct()
-        if values.limit(PRUNE_MAX_VALUES + 1).count() > PRUNE_MAX_VALUES:
-            continue
-        seen = [r[0] for r in values.collect()]
-        present = [v for v in seen if v is not None]
+    for column in small:
+        present = list(sets[column])
         test = F.col(column).isin(present) if present else F.lit(False)
-        if len(present) < len(seen):
+        if sets[f"{column}_null"]:
             test = test | F.col(column).isNull()
         filters = filters & test
     return filters
