@@ -112,6 +112,8 @@ def apply_and_commit(root: CatalogRoot, inputs: ImportInputs, now: _dt.datetime,
     result.quarantine.write.parquet(f"{target}/quarantine.parquet")
     entries = pending.select(F.col("batch_id").cast("bigint"), F.lit(version).alias("version"),
                              F.lit(run_index).cast("int").alias("run_index"))
-    entries.write.mode("append").parquet(root.log_path)
+    # One row per applied batch, written as a single file: committing it is
+    # one rename, so a stop can never leave part of a run's entries behind.
+    entries.coalesce(1).write.mode("append").parquet(root.log_path)
     return count
 
