@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.catalog import load_catalog, read_table, save_catalog
 from quire.functions import coerce_boolean, coerce_integer, normalize_title
-from quire.jobs.catalog_jobs import RUN_TIME, normalize_sql
+from quire.jobs.catalog_jobs import EDGE, RUN_TIME, normalize_sql
 from quire.operators import query
 from quire.operators.dimensions import grow_members
 from quire.operators.ids import counter_value, number_rows
@@ -265,7 +265,7 @@ def _cell_sql(name: str, row: str = "r") -> str:
 _PAPERS_SQL = f"""
 g AS ({_GROUPS_SQL}),
 r AS ({_ROWS_SQL}),
-p AS (SELECT g.batch_id, g.group_rank, r.row_index, g.content_dirs, g.year, g.venue_abbreviation,
+p AS (SELECT g.batch_id, g.group_rank, r.row_index, g.content_dirs, g.year, g.venue_abbreviation, g.abstracts_path,
              min(g.received_at) OVER (PARTITION BY g.batch_id) AS batch_received_at,
              {_cell_sql('TITLE')}.text AS title,
              nullif({_cell_sql('DOWNLOADED_AS')}.text, '') AS stem
@@ -365,3 +365,136 @@ SELECT p.batch_id, p.group_rank, p.row_index, coalesce(best.summary, '') AS summ
 FROM p LEFT JOIN best ON best.batch_id = p.batch_id AND best.group_rank = p.group_rank
                      AND best.k = {normalize_sql('p.title')}
 """
+
+# Distinct data rows of every sheet some group names as its papers sheet.
+_PAPER_SHEET_ROWS_SQL = """
+SELECT DISTINCT ON (workbook, sheet_index, row_index) r.*
+FROM sheet_rows r JOIN (SELECT DISTINCT workbook, papers_sheet AS sheet FROM import_groups) p USING (workbook, sheet)
+WHERE r.row_index >= 2
+"""
+
+
+def _quote_sql(expr: str) -> str:
+    return f"CASE WHEN length({expr}) > 20 THEN left({expr}, 17) || '...' ELSE {expr} END"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '\\A{EDGE}+|{EDGE}+\\z', '', 'g')"
+
+
+COERCE_BOOLEAN_SQL = f"""
+WITH r AS ({_PAPER_SHEET_ROWS_SQL}),
+c AS (SELECT workbook, sheet_index, row_index, {_cell_sql('IS_READ')} AS c FROM r),
+w AS (SELECT *, lower({_strip_sql('c.text')}) AS w, TRY_CAST(c.text AS DOUBLE) AS num FROM c),
+e AS (SELECT *,
+        CASE WHEN c IS NULL OR c.kind IS NULL THEN 'Cannot convert a missing cell to a boolean'
+             WHEN c.kind IN ('int', 'float') AND num IS NULL
+                  THEN 'Cannot convert value "' || {_quote_sql("coalesce(c.text, '')")} || '" to a boolean'
+             WHEN c.kind IN ('int', 'float', 'bool') THEN NULL
+             WHEN c.kind = 'string' THEN CASE WHEN w IN ('y', 'yes', 'true', 't', '', 'n', 'no', 'false', 'f') THEN NULL
+                  ELSE 'Cannot convert value "' || {_quote_sql("w")} || '" to a boolean' END
+             ELSE 'Cannot convert value of type ' || c.kind || ' to a boolean' END AS error,
+        CASE WHEN c.kind IN ('int', 'float') THEN num <> 0
+             WHEN c.kind = 'bool' THEN c.text = 'true'
+             WHEN c.kind = 'string' AND w IN ('y', 'yes', 'true', 't') THEN true
+             WHEN c.kind = 'string' AND w IN ('', 'n', 'no', 'false', 'f') THEN false END AS v
+      FROM w)
+SELECT workbook, sheet_index, row_index, CASE WHEN error IS NULL THEN v END AS value, error FROM e
+"""
+
+COERCE_INTEGER_SQL = f"""
+WITH r AS ({_PAPER_SHEET_ROWS_SQL}),
+c AS (SELECT workbook, sheet_index, row_index, {_cell_sql('PRIORITY')} AS c FROM r),
+n AS (SELECT *, TRY_CAST(c.text AS DOUBLE) AS num FROM c),
+v AS (SELECT *,
+        CASE WHEN c.kind = 'int' THEN coalesce(TRY_CAST(c.text AS BIGINT),
+                                               CASE WHEN num = floor(num) THEN CAST(num AS BIGINT) END)
+             WHEN c.kind = 'bool' THEN CASE WHEN c.text = 'true' THEN 1 ELSE 0 END
+             WHEN c.kind = 'float' AND num = floor(num) THEN CAST(num AS BIGINT)
+             WHEN c.kind = 'string' AND regexp_matches(c.text, '\\A{EDGE}*[+-]?[0-9]+{EDGE}*\\z')
+                  THEN TRY_CAST({_strip_sql('c.text')} AS BIGINT)
+        END AS v
+      FROM n),
+e AS (SELECT *,
+        CASE WHEN c IS NULL OR c.kind IS NULL THEN 'Cannot convert a missing cell to an integer'
+             WHEN v IS NOT NULL THEN NULL
+             WHEN c.kind = 'float' THEN 'Cannot convert floating-point number to integer - it would lose precision'
+             WHEN c.kind IN ('string', 'int') THEN 'Cannot convert "' || {_quote_sql("coalesce(c.text, '')")} || '" to an integer'
+             ELSE 'Cannot convert value of type ' || c.kind || ' to an integer' END AS error
+      FROM v)
+SELECT workbook, sheet_index, row_index, CASE WHEN error IS NULL THEN v END AS value, error FROM e
+"""
+
+# Listing records: lines split on LF (a trailing CR removed), a record at the
+# first non-blank line and at every later line not starting with white space.
+_ASCII_SPACE_SQL = "[ \\t\\n\\r\\f\\x{0b}]"
+_TITLE_LINE_SQL = f"^#[0-9]+{_ASCII_SPACE_SQL}+(?:\\[[^\\]]*\\])?{_ASCII_SPACE_SQL}*(.*)$"
+
+_RECORDS_SQL = f"""
+lines AS (SELECT path, regexp_replace(unnest(string_split(text, chr(10))), '\\r\\z', '') AS line,
+                 unnest(range(1, len(string_split(text, chr(10))) + 1)) AS i
+          FROM abstract_files),
+firsts AS (SELECT path, min(i) FILTER (WHERE NOT regexp_full_match(line, '{EDGE}*')) AS first, max(i) AS n
+           FROM lines GROUP BY path),
+heads AS (SELECT l.path, l.i AS start, l.line, f.n FROM lines l JOIN firsts f USING (path)
+          WHERE f.first IS NOT NULL
+            AND (l.i = f.first OR (l.i > f.first AND regexp_matches(l.line, '^[^{EDGE[1:-1]}]')))),
+spans AS (SELECT *, coalesce(lead(start) OVER (PARTITION BY path ORDER BY start), n + 1) AS stop,
+                 regexp_matches(line, '{_TITLE_LINE_SQL}') AS matched,
+                 {_strip_sql(f"regexp_extract(line, '{_TITLE_LINE_SQL}', 1)")} AS title
+          FROM heads),
+checked AS (SELECT *, NOT matched OR title = '' AS bad FROM spans),
+records AS (
+  SELECT c.path, c.start::INT AS start, CASE WHEN NOT c.bad THEN c.title END AS title,
+         CASE WHEN NOT c.bad THEN {_strip_sql("coalesce((SELECT string_agg(x.line, chr(10) ORDER BY x.i) FROM lines x WHERE x.path = c.path AND x.i >= c.start + 2 AND x.i < c.stop), '')")} END AS body,
+         CASE WHEN c.bad THEN 'Error on line ' || c.start || ' of ' || c.path || ': Abstract title is missing' END AS error
+  FROM checked c
+  WHERE c.start <= coalesce((SELECT min(y.start) FROM checked y WHERE y.path = c.path AND y.bad), c.start))
+"""
+
+READ_ABSTRACTS_SQL = f"""
+WITH {_RECORDS_SQL}
+SELECT path, start, title, []::VARCHAR[] AS authors, body, error FROM records
+"""
+
+DEDUPE_ABSTRACTS_SQL = f"""
+WITH {_RECORDS_SQL}
+SELECT path, {normalize_sql('title')} AS normalized_title, max(start) AS start, arg_max(body, start) AS body
+FROM records WHERE error IS NULL GROUP BY ALL
+"""
+
+NORMALIZE_TITLE_SQL = f"""
+WITH {_RECORDS_SQL},
+r AS ({_ROWS_SQL}),
+t AS (SELECT {_cell_sql('TITLE')}.text AS title FROM r UNION SELECT title FROM records)
+SELECT title, {normalize_sql('title')} AS normalized_title FROM t WHERE title IS NOT NULL
+"""
+
+ATTACH_ABSTRACTS_SQL = f"""
+WITH {_RECORDS_SQL},
+{_PAPERS_SQL},
+best AS (SELECT path, {normalize_sql('title')} AS k, arg_max(body, start) AS body
+         FROM records WHERE error IS NULL GROUP BY ALL)
+SELECT p.batch_id, p.group_rank, p.row_index, coalesce(best.body, '') AS abstract, best.k IS NOT NULL AS matched
+FROM p LEFT JOIN best ON best.path = p.abstracts_path AND best.k = {normalize_sql('p.title')}
+"""
+
+VALIDATE_IMPORT_SPECS_SQL = f"""
+WITH {_RECORDS_SQL},
+gr AS (SELECT i.batch_id, i.group_rank, i.year, v.id AS vid,
+              i.abstracts_path IS NOT NULL AND i.abstracts_path NOT IN (SELECT path FROM abstract_files) AS missing,
+              i.abstracts_path IN (SELECT path FROM records WHERE error IS NOT NULL) AS broken
+       FROM import_groups i LEFT JOIN venues v ON v.abbreviation = i.venue_abbreviation),
+per AS (SELECT batch_id, bool_or(vid IS NULL) AS unknown_venue, bool_or(coalesce(year, 0) < 1500) AS bad_year,
+               bool_or(coalesce(group_rank, 0) <= 0) AS bad_rank, bool_or(coalesce(missing, false)) AS missing_listing,
+               bool_or(coalesce(broken, false)) AS bad_listing, min(vid) AS venue_id
+        FROM gr GROUP BY batch_id),
+variants AS (SELECT batch_id, group_rank, count(*) AS n FROM (SELECT DISTINCT * FROM import_groups) GROUP BY ALL),
+clash AS (SELECT batch_id, bool_or(n > 1) AS twice FROM variants GROUP BY batch_id),
+verdict AS (SELECT per.batch_id, per.venue_id,
+                   CASE WHEN unknown_venue THEN 'unknown venue' WHEN bad_year THEN 'bad year'
+                        WHEN bad_rank OR twice THEN 'bad group' WHEN missing_listing THEN 'missing listing'
+                        WHEN bad_listing THEN 'bad listing' END AS reason
+            FROM per JOIN clash USING (batch_id))
+SELECT batch_id, reason IS NULL AS valid, reason, venue_id FROM verdict
+"""

@@ -53,6 +53,13 @@ CASES = [
     (ij.import_row_ids, ij.ASSIGN_IDS_SQL),
     (ij.aligned_sheets, ij.ALIGN_SHEETS_SQL),
     (ij.attached_summaries, ij.ATTACH_SUMMARIES_SQL),
+    (ij.read_flags, ij.COERCE_BOOLEAN_SQL),
+    (ij.priorities, ij.COERCE_INTEGER_SQL),
+    (ij.abstract_records, ij.READ_ABSTRACTS_SQL),
+    (ij.deduplicated_abstracts, ij.DEDUPE_ABSTRACTS_SQL),
+    (ij.normalized_titles, ij.NORMALIZE_TITLE_SQL),
+    (ij.attached_abstracts, ij.ATTACH_ABSTRACTS_SQL),
+    (ij.spec_checks, ij.VALIDATE_IMPORT_SPECS_SQL),
 ]
 
 
