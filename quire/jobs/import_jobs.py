@@ -382,49 +382,58 @@ def _strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '\\A{EDGE}+|{EDGE}+\\z', '', 'g')"
 
 
+_TRUE_WORDS_SQL = "('y', 'yes', 'true', 't')"
+_FALSE_WORDS_SQL = "('', 'n', 'no', 'false', 'f')"
+
+
+def _boolean_sql(c: str) -> tuple[str, str]:
+    """(value, error) of a cell coerced to boolean, as SQL expressions over cell ``c``."""
+    word = f"lower({_strip_sql(f'{c}.text')})"
+    num = f"TRY_CAST({c}.text AS DOUBLE)"
+    error = f"""CASE WHEN {c} IS NULL OR {c}.kind IS NULL THEN 'Cannot convert a missing cell to a boolean'
+             WHEN {c}.kind IN ('int', 'float') AND {num} IS NULL
+                  THEN 'Cannot convert value "' || {_quote_sql(f"coalesce({c}.text, '')")} || '" to a boolean'
+             WHEN {c}.kind IN ('int', 'float', 'bool') THEN NULL
+             WHEN {c}.kind = 'string' THEN CASE WHEN {word} IN {_TRUE_WORDS_SQL} OR {word} IN {_FALSE_WORDS_SQL} THEN NULL
+                  ELSE 'Cannot convert value "' || {_quote_sql(word)} || '" to a boolean' END
+             ELSE 'Cannot convert value of type ' || {c}.kind || ' to a boolean' END"""
+    value = f"""CASE WHEN {c}.kind IN ('int', 'float') THEN {num} <> 0
+             WHEN {c}.kind = 'bool' THEN {c}.text = 'true'
+             WHEN {c}.kind = 'string' AND {word} IN {_TRUE_WORDS_SQL} THEN true
+             WHEN {c}.kind = 'string' AND {word} IN {_FALSE_WORDS_SQL} THEN false END"""
+    return f"CASE WHEN ({error}) IS NULL THEN {value} END", error
+
+
+def _integer_sql(c: str) -> tuple[str, str]:
+    """(value, error) of a cell coerced to an integer, as SQL expressions over cell ``c``."""
+    num = f"TRY_CAST({c}.text AS DOUBLE)"
+    value = f"""CASE WHEN {c}.kind = 'int' THEN coalesce(TRY_CAST({c}.text AS BIGINT),
+                                                  CASE WHEN {num} = floor({num}) THEN CAST({num} AS BIGINT) END)
+             WHEN {c}.kind = 'bool' THEN CASE WHEN {c}.text = 'true' THEN 1 ELSE 0 END
+             WHEN {c}.kind = 'float' AND {num} = floor({num}) THEN CAST({num} AS BIGINT)
+             WHEN {c}.kind = 'string' AND regexp_matches({c}.text, '\\A{EDGE}*[+-]?[0-9]+{EDGE}*\\z')
+                  THEN TRY_CAST({_strip_sql(f'{c}.text')} AS BIGINT) END"""
+    error = f"""CASE WHEN {c} IS NULL OR {c}.kind IS NULL THEN 'Cannot convert a missing cell to an integer'
+             WHEN ({value}) IS NOT NULL THEN NULL
+             WHEN {c}.kind = 'float' THEN 'Cannot convert floating-point number to integer - it would lose precision'
+             WHEN {c}.kind IN ('string', 'int') THEN 'Cannot convert "' || {_quote_sql(f"coalesce({c}.text, '')")} || '" to an integer'
+             ELSE 'Cannot convert value of type ' || {c}.kind || ' to an integer' END"""
+    return f"CASE WHEN ({error}) IS NULL THEN {value} END", error
+
+
 COERCE_BOOLEAN_SQL = f"""
 WITH r AS ({_PAPER_SHEET_ROWS_SQL}),
-c AS (SELECT workbook, sheet_index, row_index, {_cell_sql('IS_READ')} AS c FROM r),
-w AS (SELECT *, lower({_strip_sql('c.text')}) AS w, TRY_CAST(c.text AS DOUBLE) AS num FROM c),
-e AS (SELECT *,
-        CASE WHEN c IS NULL OR c.kind IS NULL THEN 'Cannot convert a missing cell to a boolean'
-             WHEN c.kind IN ('int', 'float') AND num IS NULL
-                  THEN 'Cannot convert value "' || {_quote_sql("coalesce(c.text, '')")} || '" to a boolean'
-             WHEN c.kind IN ('int', 'float', 'bool') THEN NULL
-             WHEN c.kind = 'string' THEN CASE WHEN w IN ('y', 'yes', 'true', 't', '', 'n', 'no', 'false', 'f') THEN NULL
-                  ELSE 'Cannot convert value "' || {_quote_sql("w")} || '" to a boolean' END
-             ELSE 'Cannot convert value of type ' || c.kind || ' to a boolean' END AS error,
-        CASE WHEN c.kind IN ('int', 'float') THEN num <> 0
-             WHEN c.kind = 'bool' THEN c.text = 'true'
-             WHEN c.kind = 'string' AND w IN ('y', 'yes', 'true', 't') THEN true
-             WHEN c.kind = 'string' AND w IN ('', 'n', 'no', 'false', 'f') THEN false END AS v
-      FROM w)
-SELECT workbook, sheet_index, row_index, CASE WHEN error IS NULL THEN v END AS value, error FROM e
+c AS (SELECT workbook, sheet_index, row_index, {_cell_sql('IS_READ')} AS c FROM r)
+SELECT workbook, sheet_index, row_index, {_boolean_sql('c')[0]} AS value, {_boolean_sql('c')[1]} AS error FROM c
 """
 
 COERCE_INTEGER_SQL = f"""
 WITH r AS ({_PAPER_SHEET_ROWS_SQL}),
-c AS (SELECT workbook, sheet_index, row_index, {_cell_sql('PRIORITY')} AS c FROM r),
-n AS (SELECT *, TRY_CAST(c.text AS DOUBLE) AS num FROM c),
-v AS (SELECT *,
-        CASE WHEN c.kind = 'int' THEN coalesce(TRY_CAST(c.text AS BIGINT),
-                                               CASE WHEN num = floor(num) THEN CAST(num AS BIGINT) END)
-             WHEN c.kind = 'bool' THEN CASE WHEN c.text = 'true' THEN 1 ELSE 0 END
-             WHEN c.kind = 'float' AND num = floor(num) THEN CAST(num AS BIGINT)
-             WHEN c.kind = 'string' AND regexp_matches(c.text, '\\A{EDGE}*[+-]?[0-9]+{EDGE}*\\z')
-                  THEN TRY_CAST({_strip_sql('c.text')} AS BIGINT)
-        END AS v
-      FROM n),
-e AS (SELECT *,
-        CASE WHEN c IS NULL OR c.kind IS NULL THEN 'Cannot convert a missing cell to an integer'
-             WHEN v IS NOT NULL THEN NULL
-             WHEN c.kind = 'float' THEN 'Cannot convert floating-point number to integer - it would lose precision'
-             WHEN c.kind IN ('string', 'int') THEN 'Cannot convert "' || {_quote_sql("coalesce(c.text, '')")} || '" to an integer'
-             ELSE 'Cannot convert value of type ' || c.kind || ' to an integer' END AS error
-      FROM v)
-SELECT workbook, sheet_index, row_index, CASE WHEN error IS NULL THEN v END AS value, error FROM e
+c AS (SELECT workbook, sheet_index, row_index, {_cell_sql('PRIORITY')} AS c FROM r)
+SELECT workbook, sheet_index, row_index, {_integer_sql('c')[0]} AS value, {_integer_sql('c')[1]} AS error FROM c
 """
 
+
 # Listing records: lines split on LF (a trailing CR removed), a record at the
 # first non-blank line and at every later line not starting with white space.
 _ASCII_SPACE_SQL = "[ \\t\\n\\r\\f\\x{0b}]"
@@ -479,8 +488,8 @@ SELECT p.batch_id, p.group_rank, p.row_index, coalesce(best.body, '') AS abstrac
 FROM p LEFT JOIN best ON best.path = p.abstracts_path AND best.k = {normalize_sql('p.title')}
 """
 
-VALIDATE_IMPORT_SPECS_SQL = f"""
-WITH {_RECORDS_SQL},
+# Per batch: the first failing spec check (NULL when all pass) and the venue id.
+_SPEC_VERDICT_SQL = """
 gr AS (SELECT i.batch_id, i.group_rank, i.year, v.id AS vid,
               i.abstracts_path IS NOT NULL AND i.abstracts_path NOT IN (SELECT path FROM abstract_files) AS missing,
               i.abstracts_path IN (SELECT path FROM records WHERE error IS NOT NULL) AS broken
@@ -496,5 +505,77 @@ verdict AS (SELECT per.batch_id, per.venue_id,
                         WHEN bad_rank OR twice THEN 'bad group' WHEN missing_listing THEN 'missing listing'
                         WHEN bad_listing THEN 'bad listing' END AS reason
             FROM per JOIN clash USING (batch_id))
+"""
+
+VALIDATE_IMPORT_SPECS_SQL = f"""
+WITH {_RECORDS_SQL}, {_SPEC_VERDICT_SQL}
 SELECT batch_id, reason IS NULL AS valid, reason, venue_id FROM verdict
 """
+
+
+# Every paper row with its raw fields, abstract, summary, file and content.
+_MAPPED_SQL = f"""
+{_RECORDS_SQL},
+{_PAPERS_SQL},
+cells AS (SELECT g.batch_id, g.group_rank, r.row_index, {_cell_sql('TITLE')}.text AS title,
+                 {_cell_sql('PRIORITY')} AS priority, nullif({_cell_sql('DOWNLOADED_AS')}.text, '') AS downloaded_as,
+                 coalesce({_cell_sql('TYPE')}.text, '') AS type_name, coalesce({_cell_sql('AREA')}.text, '') AS category_name,
+                 {_cell_sql('IS_READ')} AS is_read, g.papers_sheet AS sheet, g.year, g.venue_abbreviation
+          FROM g JOIN r ON r.workbook = g.workbook AND r.sheet = g.papers_sheet),
+abstract_best AS (SELECT path, {normalize_sql('title')} AS k, arg_max(body, start) AS body
+                  FROM records WHERE error IS NULL GROUP BY ALL),
+abstracts AS (SELECT p.batch_id, p.group_rank, p.row_index, coalesce(b.body, '') AS abstract
+              FROM p LEFT JOIN abstract_best b ON b.path = p.abstracts_path AND b.k = {normalize_sql('p.title')}),
+r2 AS ({_ROWS_SQL}),
+summary_rows AS (SELECT g.batch_id, g.group_rank, r2.row_index, {normalize_sql(_cell_sql('TITLE', 'r2') + '.text')} AS k,
+                        {_cell_sql('SUMMARY', 'r2')}.text AS summary
+                 FROM g JOIN r2 ON r2.workbook = g.workbook AND r2.sheet = g.summaries_sheet),
+summary_best AS (SELECT batch_id, group_rank, k, arg_max(summary, row_index) AS summary
+                 FROM summary_rows WHERE k IS NOT NULL GROUP BY ALL),
+summaries AS (SELECT p.batch_id, p.group_rank, p.row_index, coalesce(b.summary, '') AS summary
+              FROM p LEFT JOIN summary_best b ON b.batch_id = p.batch_id AND b.group_rank = p.group_rank
+                                             AND b.k = {normalize_sql('p.title')}),
+named AS (SELECT *, CASE WHEN stem LIKE '%.pdf' THEN stem ELSE stem || '.pdf' END AS file_name FROM p),
+tries AS (SELECT batch_id, group_rank, row_index, unnest(content_dirs) || '/' || file_name AS path,
+                 unnest(range(len(content_dirs))) AS k
+          FROM named WHERE file_name IS NOT NULL),
+files AS (SELECT batch_id, group_rank, row_index, arg_min(path, k) AS pdf_file FROM tries
+          WHERE path IN (SELECT path FROM document_files) GROUP BY ALL),
+bodies AS (SELECT path, arg_max(CASE WHEN octet_length(content) > 0 THEN coalesce(try(decode(content)), '') ELSE '' END,
+                                modified_at) AS body
+           FROM document_files GROUP BY path),
+mapped AS (SELECT c.*, a.abstract, s.summary, f.pdf_file, coalesce(b.body, '') AS content
+           FROM cells c
+           JOIN abstracts a USING (batch_id, group_rank, row_index)
+           JOIN summaries s USING (batch_id, group_rank, row_index)
+           LEFT JOIN files f USING (batch_id, group_rank, row_index)
+           LEFT JOIN bodies b ON b.path = f.pdf_file)
+"""
+
+MAP_FIELDS_SQL = f"""
+WITH {_MAPPED_SQL}
+SELECT batch_id, group_rank, row_index, title, priority, downloaded_as, type_name, category_name, is_read,
+       abstract, summary, pdf_file, content
+FROM mapped
+"""
+
+QUARANTINE_ROWS_SQL = f"""
+WITH {_MAPPED_SQL}, {_SPEC_VERDICT_SQL},
+checks AS (
+  SELECT m.batch_id, m.group_rank, m.sheet, m.row_index,
+         {_integer_sql('m.priority')[1]} AS priority_error,
+         {_boolean_sql('m.is_read')[1]} AS is_read_error,
+         list_filter([CASE WHEN m.title IS NULL OR m.title = '' THEN 'title' END,
+                      CASE WHEN coalesce(m.year, 0) = 0 THEN 'year' END,
+                      CASE WHEN coalesce(v.id, 0) = 0 THEN 'venue' END], lambda x: x IS NOT NULL) AS missing
+  FROM mapped m JOIN verdict b USING (batch_id)
+  LEFT JOIN venues v ON v.abbreviation = m.venue_abbreviation
+  WHERE b.reason IS NULL)
+SELECT batch_id, group_rank, sheet, row_index,
+       CASE WHEN priority_error IS NOT NULL THEN 'priority' WHEN is_read_error IS NOT NULL THEN 'is_read'
+            ELSE 'required' END AS field,
+       CASE WHEN priority_error IS NOT NULL THEN priority_error WHEN is_read_error IS NOT NULL THEN is_read_error
+            ELSE array_to_string(missing, ', ') END AS reason
+FROM checks
+WHERE priority_error IS NOT NULL OR is_read_error IS NOT NULL OR len(missing) > 0
+"""

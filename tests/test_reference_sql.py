@@ -60,6 +60,8 @@ CASES = [
     (ij.normalized_titles, ij.NORMALIZE_TITLE_SQL),
     (ij.attached_abstracts, ij.ATTACH_ABSTRACTS_SQL),
     (ij.spec_checks, ij.VALIDATE_IMPORT_SPECS_SQL),
+    (ij.mapped_fields, ij.MAP_FIELDS_SQL),
+    (ij.quarantined_rows, ij.QUARANTINE_ROWS_SQL),
 ]
 
 
