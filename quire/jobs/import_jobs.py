@@ -520,7 +520,8 @@ _MAPPED_SQL = f"""
 cells AS (SELECT g.batch_id, g.group_rank, r.row_index, {_cell_sql('TITLE')}.text AS title,
                  {_cell_sql('PRIORITY')} AS priority, nullif({_cell_sql('DOWNLOADED_AS')}.text, '') AS downloaded_as,
                  coalesce({_cell_sql('TYPE')}.text, '') AS type_name, coalesce({_cell_sql('AREA')}.text, '') AS category_name,
-                 {_cell_sql('IS_READ')} AS is_read, g.papers_sheet AS sheet, g.year, g.venue_abbreviation
+                 {_cell_sql('IS_READ')} AS is_read, g.papers_sheet AS sheet, g.year, g.venue_abbreviation,
+                 (SELECT min(x.received_at) FROM g x WHERE x.batch_id = g.batch_id) AS batch_received_at
           FROM g JOIN r ON r.workbook = g.workbook AND r.sheet = g.papers_sheet),
 abstract_best AS (SELECT path, {normalize_sql('title')} AS k, arg_max(body, start) AS body
                   FROM records WHERE error IS NULL GROUP BY ALL),
@@ -579,3 +580,28 @@ SELECT batch_id, group_rank, sheet, row_index,
 FROM checks
 WHERE priority_error IS NOT NULL OR is_read_error IS NOT NULL OR len(missing) > 0
 """
+
+
+def _grown_sql(table: str, column: str) -> str:
+    """Members of ``table`` after adding the unseen names of ``column``, numbered by first use."""
+    return f"""
+SELECT '{table}' AS table_name, id, name, false AS new FROM {table}
+UNION ALL
+SELECT '{table}', (SELECT next_id FROM id_counters WHERE table_name = '{table}') - 1
+                  + row_number() OVER (ORDER BY batch_received_at, batch_id, group_rank, row_index), name, true
+FROM (SELECT {column} AS name, batch_received_at, batch_id, group_rank, row_index,
+             row_number() OVER (PARTITION BY {column} ORDER BY batch_received_at, batch_id, group_rank, row_index) AS n
+      FROM uses WHERE {column} IS NOT NULL)
+WHERE n = 1 AND name NOT IN (SELECT name FROM {table})
+"""
+
+
+GET_OR_CREATE_MEMBERS_SQL = f"""
+WITH {_MAPPED_SQL}, {_SPEC_VERDICT_SQL},
+uses AS (SELECT m.* FROM mapped m JOIN verdict b USING (batch_id)
+         WHERE b.reason IS NULL AND m.title IS NOT NULL AND m.title <> ''
+           AND ({_integer_sql('m.priority')[1]}) IS NULL)
+{_grown_sql('article_types', 'type_name')}
+UNION ALL
+{_grown_sql('categories', 'category_name')}
+"""

@@ -62,6 +62,7 @@ CASES = [
     (ij.spec_checks, ij.VALIDATE_IMPORT_SPECS_SQL),
     (ij.mapped_fields, ij.MAP_FIELDS_SQL),
     (ij.quarantined_rows, ij.QUARANTINE_ROWS_SQL),
+    (ij.grown_members, ij.GET_OR_CREATE_MEMBERS_SQL),
 ]
 
 
