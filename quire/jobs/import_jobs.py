@@ -605,3 +605,64 @@ uses AS (SELECT m.* FROM mapped m JOIN verdict b USING (batch_id)
 UNION ALL
 {_grown_sql('categories', 'category_name')}
 """
+
+
+# The outcome of every paper row of a whole import, batch after batch. Keys
+# never interact, so per natural key: two or more stored matches leave every
+# row ambiguous; one is updated by every row; with none the key's first batch
+# inserts one article (ids in order of each new key's first row) and later
+# batches update it.
+_OUTCOMES_SQL = f"""
+{_MAPPED_SQL}, {_SPEC_VERDICT_SQL},
+row_checks AS (
+  SELECT m.*, b.reason AS batch_reason, v.id AS venue_id,
+         {_integer_sql('m.priority')[1]} AS priority_error,
+         {_boolean_sql('m.is_read')[1]} AS is_read_error,
+         list_filter([CASE WHEN m.title IS NULL OR m.title = '' THEN 'title' END,
+                      CASE WHEN coalesce(m.year, 0) = 0 THEN 'year' END,
+                      CASE WHEN coalesce(v.id, 0) = 0 THEN 'venue' END], lambda x: x IS NOT NULL) AS missing
+  FROM mapped m JOIN verdict b USING (batch_id)
+  LEFT JOIN venues v ON v.abbreviation = m.venue_abbreviation),
+accepted AS (SELECT *, {normalize_sql('title')} AS k FROM row_checks
+             WHERE batch_reason IS NULL AND priority_error IS NULL AND is_read_error IS NULL AND len(missing) = 0),
+key_firsts AS (SELECT * FROM (SELECT k, year, venue_id, batch_received_at, batch_id, group_rank, row_index,
+                                 row_number() OVER (PARTITION BY k, year, venue_id
+                                                    ORDER BY batch_received_at, batch_id, group_rank, row_index) AS n
+                          FROM accepted) WHERE n = 1),
+stored_keys AS (SELECT normalized_title AS k, year, venue_id, count(*) AS matches, min(id) AS old_id FROM articles GROUP BY ALL),
+keyed AS (SELECT f.*, coalesce(s.matches, 0) AS matches, s.old_id
+          FROM key_firsts f LEFT JOIN stored_keys s
+            ON s.k = f.k AND s.year IS NOT DISTINCT FROM f.year AND s.venue_id IS NOT DISTINCT FROM f.venue_id),
+numbered AS (SELECT *, (SELECT coalesce(max(next_id), 1) FROM id_counters WHERE table_name = 'articles') - 1
+                       + row_number() OVER (PARTITION BY matches = 0
+                                            ORDER BY batch_received_at, batch_id, group_rank, row_index) AS new_id
+             FROM keyed),
+outcomes AS (
+  SELECT batch_id, group_rank, row_index, 'failed_batch' AS status, NULL::BIGINT AS article_id, batch_reason AS reason
+  FROM row_checks WHERE batch_reason IS NOT NULL
+  UNION ALL
+  SELECT batch_id, group_rank, row_index, 'rejected', NULL,
+         coalesce(priority_error, is_read_error, array_to_string(missing, ', '))
+  FROM row_checks WHERE batch_reason IS NULL AND NOT (priority_error IS NULL AND is_read_error IS NULL AND len(missing) = 0)
+  UNION ALL
+  SELECT a.batch_id, a.group_rank, a.row_index,
+         CASE WHEN n.matches >= 2 THEN 'ambiguous' WHEN n.matches = 1 THEN 'updated'
+              WHEN a.batch_id = n.batch_id THEN 'inserted' ELSE 'updated' END,
+         CASE WHEN n.matches = 1 THEN n.old_id WHEN n.matches = 0 THEN n.new_id END,
+         NULL
+  FROM accepted a JOIN numbered n
+    ON n.k = a.k AND n.year IS NOT DISTINCT FROM a.year AND n.venue_id IS NOT DISTINCT FROM a.venue_id)
+"""
+
+IMPORT_ARTICLES_SQL = f"""
+WITH {_OUTCOMES_SQL}
+SELECT batch_id, group_rank, row_index, status, article_id, reason FROM outcomes
+"""
+
+IMPORT_COUNTS_SQL = f"""
+WITH {_OUTCOMES_SQL}
+SELECT batch_id, group_rank, count(*) FILTER (WHERE status IN ('inserted', 'updated')) AS imported,
+       count(*) FILTER (WHERE status = 'ambiguous') AS ambiguous,
+       count(*) FILTER (WHERE status IN ('rejected', 'failed_batch')) AS failed
+FROM outcomes GROUP BY ROLLUP (batch_id, group_rank)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.jobs.catalog_jobs import RUN_TIME
-from quire.jobs.import_jobs import import_inputs
+from quire.jobs.import_jobs import IMPORT_ARTICLES_SQL, import_inputs
 from quire.plans.commits import CatalogRoot
 from quire.session import fresh_dir
 from quire.streaming.import_stream import start_import_stream
@@ -23,3 +23,8 @@ def streamed_import(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 glob="import_groups.parquet")
     query.awaitTermination()
     return root.outcomes()
+
+
+# Once every landed group is processed, the stream has produced exactly the
+# outcome rows of one whole import of the same groups.
+STREAMED_IMPORT_SQL = IMPORT_ARTICLES_SQL

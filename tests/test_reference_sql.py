@@ -6,6 +6,7 @@ import pytest
 
 from quire.jobs import catalog_jobs as cj
 from quire.jobs import import_jobs as ij
+from quire.jobs import resume_jobs as rj
 from tests.helpers import duckdb_rows, spark_rows
 
 CASES = [
@@ -63,6 +64,9 @@ CASES = [
     (ij.mapped_fields, ij.MAP_FIELDS_SQL),
     (ij.quarantined_rows, ij.QUARANTINE_ROWS_SQL),
     (ij.grown_members, ij.GET_OR_CREATE_MEMBERS_SQL),
+    (ij.imported_articles, ij.IMPORT_ARTICLES_SQL),
+    (ij.import_report, ij.IMPORT_COUNTS_SQL),
+    (rj.streamed_import, rj.STREAMED_IMPORT_SQL),
 ]
 
 
