@@ -666,3 +666,15 @@ SELECT batch_id, group_rank, count(*) FILTER (WHERE status IN ('inserted', 'upda
        count(*) FILTER (WHERE status IN ('rejected', 'failed_batch')) AS failed
 FROM outcomes GROUP BY ROLLUP (batch_id, group_rank)
 """
+
+
+def _row_map_sql(part: str) -> str:
+    name_cell = "cells[len(header) - list_position(list_reverse(header), n) + 1]"
+    return (f"map_from_entries(list_transform(list_filter(list_distinct(header), lambda n: n IS NOT NULL), "
+            f"lambda n: {{'key': n, 'value': {name_cell}.{part}}}))")
+
+
+READ_SHEET_ROWS_SQL = f"""
+WITH r AS ({_ROWS_SQL})
+SELECT workbook, sheet, sheet_index, row_index, {_row_map_sql('text')} AS fields, {_row_map_sql('kind')} AS kinds FROM r
+"""

@@ -67,6 +67,7 @@ CASES = [
     (ij.imported_articles, ij.IMPORT_ARTICLES_SQL),
     (ij.import_report, ij.IMPORT_COUNTS_SQL),
     (rj.streamed_import, rj.STREAMED_IMPORT_SQL),
+    (ij.sheet_records, ij.READ_SHEET_ROWS_SQL),
 ]
 
 
