@@ -10,7 +10,8 @@ import dataclasses
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,20 @@ from quire import schemas
 # Articles are laid out by venue and year, the columns most queries filter on.
 ARTICLE_PARTITIONS = ["venue_id", "year"]
 
+# A catalog saved on top of another one rewrites only the article partitions
+# that changed and lists, per partition it did not rewrite, the folder whose
+# files it shares. ``folder`` NULL means the partition lives in this catalog.
+PARTITION_MANIFEST = "article_partitions"
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("venue_id", T.LongType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("folder", T.StringType()),
+])
+
+# A manifest has one row per (venue, year) partition; beyond this many changed
+# partitions a save simply rewrites the whole articles table.
+MAX_CHANGED_PARTITIONS = 100_000
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -50,9 +65,55 @@ class Catalog:
         return self.id_counters.filter(F.col("table_name") == table_name).select("next_id")
 
 
+def partition_filter(pairs: list[tuple[int | None, int | None]]) -> Column:
+    """True on rows whose (venue_id, year) is one of ``pairs``; never NULL.
+
+    Only partition columns are referenced, so the filter prunes whole
+    partition folders at planning time.
+    """
+    if not pairs:
+        return F.lit(False)
+    whole = [F.struct(F.lit(v).cast("bigint").alias("venue_id"), F.lit(y).cast("int").alias("year"))
+             for v, y in pairs if v is not None and y is not None]
+    test = F.struct("venue_id", "year").isin(*whole) if whole else F.lit(False)
+    for v, y in pairs:
+        if v is None or y is None:
+            test = test | (F.col("venue_id").eqNullSafe(F.lit(v).cast("bigint"))
+                           & F.col("year").eqNullSafe(F.lit(y).cast("int")))
+    return F.coalesce(test, F.lit(False))
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The partition manifest of the catalog in ``folder``, or None if it has none."""
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(folder, PARTITION_MANIFEST))
+    except AnalysisException:
+        return None
+
+
+def read_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles of ``folder``, plus the unchanged partitions it shares with older catalogs.
+
+    The manifest has one small row per partition, so it is read on the
+    driver; each sharing folder becomes one partition-pruned scan.
+    """
+    own = read_table(spark, folder, "articles")
+    manifest = read_manifest(spark, folder)
+    if manifest is None:
+        return own
+    shared: dict[str, list[tuple[int | None, int | None]]] = {}
+    for row in manifest.where(F.col("folder").isNotNull()).collect():
+        shared.setdefault(row["folder"], []).append((row["venue_id"], row["year"]))
+    result = own
+    for other, pairs in sorted(shared.items()):
+        result = result.unionByName(read_table(spark, other, "articles").where(partition_filter(pairs)))
+    return result
+
+
 def load_catalog(spark: SparkSession, folder: str) -> Catalog:
     """Open the five catalog tables stored below ``folder``."""
-    return Catalog(**{name: read_table(spark, folder, name) for name in schemas.CATALOG_TABLES})
+    tables = {name: read_table(spark, folder, name) for name in schemas.CATALOG_TABLES if name != "articles"}
+    return Catalog(articles=read_articles(spark, folder), **tables)
 
 
 def _normalise(path: str) -> str:
@@ -61,20 +122,49 @@ def _normalise(path: str) -> str:
     return os.path.normpath(local).rstrip("/")
 
 
-def save_catalog(catalog: Catalog, folder: str, source: str | None = None) -> None:
+def partition_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every article partition of the catalog in ``folder`` and the folder holding its files."""
+    manifest = read_manifest(spark, folder)
+    if manifest is None:
+        own = read_table(spark, folder, "articles").select(*ARTICLE_PARTITIONS).distinct()
+        return own.withColumn("folder", F.lit(folder))
+    return manifest.withColumn("folder", F.coalesce(F.col("folder"), F.lit(folder)))
+
+
+def save_catalog(catalog: Catalog, folder: str, source: str | None = None, changed: DataFrame | None = None) -> None:
     """Write all five tables to a new ``folder``.
 
     Articles are partitioned by venue and year. The target must not be the
     source folder, nor lie inside it, and must not exist yet: writing over the
     tables being read would destroy them mid-job.
+
+    With ``changed`` (the (venue_id, year) pairs whose rows differ from the
+    catalog in ``source``), only those partitions are written; the others are
+    listed in the partition manifest as shared with the folders already holding
+    them, so a small merge into a large catalog writes little.
     """
     if source is not None:
         target, origin = _normalise(folder), _normalise(source)
         if target == origin or target.startswith(origin + "/"):
             raise ValueError(f"refusing to write the catalog over its source folder {source}")
+    pairs = None
+    if changed is not None and source is not None:
+        distinct = changed.select(*ARTICLE_PARTITIONS).distinct()
+        if distinct.limit(MAX_CHANGED_PARTITIONS + 1).count() <= MAX_CHANGED_PARTITIONS:
+            pairs = [(r["venue_id"], r["year"]) for r in distinct.collect()]
     for name, df in catalog.tables().items():
         schema = schemas.CATALOG_TABLES[name]
-        writer = df.select(*schema.fieldNames()).write.mode("errorifexists")
+        rows = df.select(*schema.fieldNames())
+        if name == "articles" and pairs is not None:
+            rows = rows.where(partition_filter(pairs))
+        writer = rows.write.mode("errorifexists")
         if name == "articles":
             writer = writer.partitionBy(*ARTICLE_PARTITIONS)
         writer.parquet(table_path(folder, name))
+    if pairs is not None:
+        spark = catalog.articles.sparkSession
+        kept = partition_locations(spark, source).where(~partition_filter(pairs))
+        written = spark.createDataFrame([(v, y, None) for v, y in pairs], MANIFEST_SCHEMA)
+        manifest = kept.select(*MANIFEST_SCHEMA.fieldNames()).unionByName(written)
+        # One small file: the manifest lands whole or not at all.
+        manifest.coalesce(1).write.mode("errorifexists").parquet(table_path(folder, PARTITION_MANIFEST))

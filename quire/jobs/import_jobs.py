@@ -235,7 +235,7 @@ def run_import(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     result = import_batches(catalog, import_inputs(spark, tables_dir), RUN_TIME)
     target = fresh_dir(spark, "import")
     outcomes = checkpoint(result.outcomes)
-    save_catalog(result.catalog, target, source=tables_dir)
+    save_catalog(result.catalog, target, source=tables_dir, changed=result.touched)
     outcomes.write.parquet(f"{target}/outcomes.parquet")
     result.quarantine.write.parquet(f"{target}/quarantine.parquet")
     import_counts(outcomes).write.parquet(f"{target}/import_counts.parquet")

@@ -40,6 +40,7 @@ class MergeResult:
     id_counters: DataFrame
     outcomes: DataFrame
     inserted: int
+    touched: DataFrame
 
 
 def _keyed(df: DataFrame, title: Column) -> DataFrame:
@@ -143,9 +144,14 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
               .otherwise(F.lit("updated")))
     article_id = F.when(F.col("_matches") == 1, F.col("_old_id")).when(F.col("_matches") == 0, F.col("_new_id"))
     outcomes = rows.select(*[rows[t] for t in tags], status.alias("status"), article_id.cast("bigint").alias("article_id"))
+    # Rows keep their key, so only the (venue, year) partitions of inserted and
+    # updated keys differ from the stored table.
+    touched = decided.where(F.col("_matches") <= 1).select(
+        F.col("_key_venue").alias("venue_id"), F.col("_key_year").alias("year")).distinct()
     return MergeResult(
         articles=merged,
         id_counters=advance_counter(id_counters, "articles", start + inserted_count),
         outcomes=outcomes,
         inserted=inserted_count,
+        touched=touched,
     )

@@ -65,9 +65,13 @@ class CatalogRoot:
         rows = self.log().select("version").distinct().collect()
         return sorted(r["version"] for r in rows)
 
-    def current(self) -> Catalog:
+    def current_folder(self) -> str:
+        """Folder of the newest committed catalog (the initial one before any commit)."""
         versions = self.versions()
-        return load_catalog(self.spark, self.version_path(versions[-1]) if versions else self.initial)
+        return self.version_path(versions[-1]) if versions else self.initial
+
+    def current(self) -> Catalog:
+        return load_catalog(self.spark, self.current_folder())
 
     def outcomes(self) -> DataFrame:
         """Outcome rows of every committed batch."""
@@ -102,12 +106,13 @@ def apply_and_commit(root: CatalogRoot, inputs: ImportInputs, now: _dt.datetime,
     count = pending.count()
     if count == 0:
         return 0
-    catalog = root.current()
+    base = root.current_folder()
+    catalog = load_catalog(root.spark, base)
     result = import_batches(catalog, inputs.only_batches(pending), now)
     version = f"v{len(root.versions()) + 1:06d}-{uuid.uuid4().hex[:8]}"
     target = root.version_path(version)
     outcomes = checkpoint(result.outcomes.select(*OUTCOME_COLUMNS))
-    save_catalog(result.catalog, target)
+    save_catalog(result.catalog, target, source=base, changed=result.touched)
     outcomes.write.parquet(f"{target}/outcomes.parquet")
     result.quarantine.write.parquet(f"{target}/quarantine.parquet")
     entries = pending.select(F.col("batch_id").cast("bigint"), F.lit(version).alias("version"),

@@ -68,3 +68,31 @@ def test_empty_catalog_round_trip(spark, sf001):
     save_catalog(empty, target)
     reloaded = load_catalog(spark, target)
     assert reloaded.articles.count() == 0 and reloaded.articles.schema == catalog.articles.schema
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_saving_changed_partitions_shares_the_rest(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    base = fresh_dir(spark, "base")
+    save_catalog(load_catalog(spark, tables), base, source=tables)
+    catalog = load_catalog(spark, base)
+    hot = (F.col("venue_id") == 3) & (F.col("year") == 2019)
+    bumped = catalog.articles.withColumn("priority", F.when(hot, F.col("priority") + 1).otherwise(F.col("priority")))
+    target = fresh_dir(spark, "shared")
+    changed = spark.createDataFrame([(3, 2019)], "venue_id bigint, year int")
+    save_catalog(catalog.replace(articles=bumped), target, source=base, changed=changed)
+    written = os.path.join(target, "articles.parquet")
+    assert [d for d in os.listdir(written) if d.startswith("venue_id=")] == ["venue_id=3"]
+    assert [d for d in os.listdir(os.path.join(written, "venue_id=3")) if d.startswith("year=")] == ["year=2019"]
+    assert spark_rows(load_catalog(spark, target).articles) == spark_rows(bumped)
+
+    # A third catalog on top rewrites the NULL-venue, NULL-year partition and
+    # still shares the others, some of them two catalogs back.
+    nulls = (F.col("venue_id").isNull()) & (F.col("year").isNull())
+    again = load_catalog(spark, target).articles
+    again = again.withColumn("title", F.when(nulls, F.concat("title", F.lit("!"))).otherwise(F.col("title")))
+    third = fresh_dir(spark, "third")
+    save_catalog(load_catalog(spark, target).replace(articles=again), third, source=target,
+                 changed=spark.createDataFrame([(None, None)], "venue_id bigint, year int"))
+    assert spark_rows(load_catalog(spark, third).articles) == spark_rows(again)
+    assert load_catalog(spark, third).articles.schema == catalog.articles.schema
