@@ -254,6 +254,22 @@ def stale_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 NEED_REINDEXING_SQL = "SELECT id FROM articles WHERE last_indexed_at IS NULL OR last_updated_at > last_indexed_at"
 
 
+def venue_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full, how read and how stale the catalog is per venue and year."""
+    catalog = load_catalog(spark, tables_dir)
+    return query.venue_year_overview(catalog.articles, catalog.venues)
+
+
+VENUE_YEAR_OVERVIEW_SQL = """
+SELECT a.venue_id, v.abbreviation, a.year, count(*) AS articles,
+       count(*) FILTER (WHERE coalesce(a.is_read, false)) AS read,
+       count(*) FILTER (WHERE a.last_indexed_at IS NULL OR a.last_updated_at > a.last_indexed_at) AS stale,
+       read / articles AS read_share, stale / articles AS stale_share
+FROM articles a LEFT JOIN venues v ON v.id = a.venue_id
+GROUP BY a.venue_id, v.abbreviation, a.year
+"""
+
+
 def hydrated_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = load_catalog(spark, tables_dir)
     return query.hydrate_articles(catalog.articles, catalog.article_types, catalog.categories, catalog.venues)

@@ -24,6 +24,7 @@ from quire.plans.importer import (
     import_counts,
     member_uses,
     prepare_rows,
+    quarantine_summary,
 )
 from quire.plans.specs import validate_import_specs
 from quire.session import broadcast_if_small, checkpoint, fresh_dir
@@ -203,6 +204,16 @@ def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected import rows counted per venue, year, failing field and reason.
+
+    Shows at a glance which deliveries need fixing and why, without reading
+    the rows one by one.
+    """
+    catalog = load_catalog(spark, tables_dir)
+    return quarantine_summary(prepare_rows(catalog, import_inputs(spark, tables_dir)))
+
+
 def grown_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type and category members after adding every unseen name the import uses."""
     catalog = load_catalog(spark, tables_dir)
@@ -560,10 +571,11 @@ SELECT batch_id, group_rank, row_index, title, priority, downloaded_as, type_nam
 FROM mapped
 """
 
-QUARANTINE_ROWS_SQL = f"""
-WITH {_MAPPED_SQL}, {_SPEC_VERDICT_SQL},
+# Rows of valid batches failing a check, with the first failing field and its reason.
+_QUARANTINED_SQL = f"""
+{_MAPPED_SQL}, {_SPEC_VERDICT_SQL},
 checks AS (
-  SELECT m.batch_id, m.group_rank, m.sheet, m.row_index,
+  SELECT m.batch_id, m.group_rank, m.sheet, m.row_index, m.venue_abbreviation, m.year,
          {_integer_sql('m.priority')[1]} AS priority_error,
          {_boolean_sql('m.is_read')[1]} AS is_read_error,
          list_filter([CASE WHEN m.title IS NULL OR m.title = '' THEN 'title' END,
@@ -571,14 +583,25 @@ checks AS (
                       CASE WHEN coalesce(v.id, 0) = 0 THEN 'venue' END], lambda x: x IS NOT NULL) AS missing
   FROM mapped m JOIN verdict b USING (batch_id)
   LEFT JOIN venues v ON v.abbreviation = m.venue_abbreviation
-  WHERE b.reason IS NULL)
-SELECT batch_id, group_rank, sheet, row_index,
-       CASE WHEN priority_error IS NOT NULL THEN 'priority' WHEN is_read_error IS NOT NULL THEN 'is_read'
-            ELSE 'required' END AS field,
-       CASE WHEN priority_error IS NOT NULL THEN priority_error WHEN is_read_error IS NOT NULL THEN is_read_error
-            ELSE array_to_string(missing, ', ') END AS reason
-FROM checks
-WHERE priority_error IS NOT NULL OR is_read_error IS NOT NULL OR len(missing) > 0
+  WHERE b.reason IS NULL),
+quarantined AS (
+  SELECT *,
+         CASE WHEN priority_error IS NOT NULL THEN 'priority' WHEN is_read_error IS NOT NULL THEN 'is_read'
+              ELSE 'required' END AS field,
+         CASE WHEN priority_error IS NOT NULL THEN priority_error WHEN is_read_error IS NOT NULL THEN is_read_error
+              ELSE array_to_string(missing, ', ') END AS reason
+  FROM checks
+  WHERE priority_error IS NOT NULL OR is_read_error IS NOT NULL OR len(missing) > 0)
+"""
+
+QUARANTINE_ROWS_SQL = f"""
+WITH {_QUARANTINED_SQL}
+SELECT batch_id, group_rank, sheet, row_index, field, reason FROM quarantined
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {_QUARANTINED_SQL}
+SELECT venue_abbreviation, year, field, reason, count(*) AS rows FROM quarantined GROUP BY ALL
 """
 
 

@@ -184,3 +184,26 @@ def dangling_references(articles: DataFrame, dimensions: Mapping[str, DataFrame]
         part = dim.select(F.lit(key).alias("column"), F.col("id").alias("value"))
         members = part if members is None else members.unionByName(part)
     return unpivoted.join(broadcast_if_small(members), ["column", "value"], "left_anti").select("id", "column", "value")
+
+
+def venue_year_overview(articles: DataFrame, venues: DataFrame) -> DataFrame:
+    """Per (venue, year): article count, how many are read and how many need reindexing.
+
+    One scan of the fact table aggregated per partition key (partial
+    aggregation first, so a crowded venue and year costs no more than any
+    other); the small venue dimension is joined to the aggregate afterwards.
+    NULL venue or year form their own groups.
+    """
+    counts = articles.groupBy("venue_id", "year").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(F.coalesce(F.col("is_read"), F.lit(False))).alias("read"),
+        F.count_if(stale_condition()).alias("stale"),
+    )
+    names = venues.select(F.col("id").alias("venue_id"), "abbreviation")
+    joined = counts.join(broadcast_if_small(names), "venue_id", "left")
+    return joined.select(
+        "venue_id", "abbreviation", "year",
+        *[F.col(c).cast("bigint").alias(c) for c in ("articles", "read", "stale")],
+        (F.col("read") / F.col("articles")).alias("read_share"),
+        (F.col("stale") / F.col("articles")).alias("stale_share"),
+    )

@@ -68,6 +68,8 @@ CASES = [
     (ij.import_report, ij.IMPORT_COUNTS_SQL),
     (rj.streamed_import, rj.STREAMED_IMPORT_SQL),
     (ij.sheet_records, ij.READ_SHEET_ROWS_SQL),
+    (cj.venue_year_report, cj.VENUE_YEAR_OVERVIEW_SQL),
+    (ij.quarantine_report, ij.QUARANTINE_SUMMARY_SQL),
 ]
 
 
