@@ -149,9 +149,10 @@ def save_catalog(catalog: Catalog, folder: str, source: str | None = None, chang
             raise ValueError(f"refusing to write the catalog over its source folder {source}")
     pairs = None
     if changed is not None and source is not None:
-        distinct = changed.select(*ARTICLE_PARTITIONS).distinct()
-        if distinct.limit(MAX_CHANGED_PARTITIONS + 1).count() <= MAX_CHANGED_PARTITIONS:
-            pairs = [(r["venue_id"], r["year"]) for r in distinct.collect()]
+        # At most one row past the bound reaches the driver.
+        found = changed.select(*ARTICLE_PARTITIONS).distinct().limit(MAX_CHANGED_PARTITIONS + 1).collect()
+        if len(found) <= MAX_CHANGED_PARTITIONS:
+            pairs = [(r["venue_id"], r["year"]) for r in found]
     for name, df in catalog.tables().items():
         schema = schemas.CATALOG_TABLES[name]
         rows = df.select(*schema.fieldNames())
