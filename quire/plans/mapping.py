@@ -18,7 +18,7 @@ from quire.operators.ids import number_rows
 from quire.sources.abstracts import dedupe_abstracts, read_abstracts
 from quire.sources.documents import extract_documents, latest_bodies
 from quire.sources.sheets import cell, cell_text, data_rows
-from quire.session import broadcast_if_small, checkpoint
+from quire.session import broadcast_if_small, checkpoint, in_values
 
 GROUP_KEY = ["batch_id", "group_rank"]
 ROW_KEY = ["batch_id", "group_rank", "row_index"]
@@ -126,7 +126,9 @@ def map_fields(groups: DataFrame, sheet_rows: DataFrame, abstract_files: DataFra
     summaries = summary_matches(base, groups, sheet_rows).select(*ROW_KEY, "summary")
     files = file_matches(base, document_files).select(*ROW_KEY, "pdf_file")
     wanted = files.where(F.col("pdf_file").isNotNull()).select(F.col("pdf_file").alias("path")).distinct()
-    landed = document_files.join(wanted, "path", "left_semi")
+    # Only the wanted files' bytes are read: their paths reach the scan as a
+    # literal filter when they are few, and the semi-join decides in any case.
+    landed = document_files.where(in_values(wanted, "path", "path")).join(wanted, "path", "left_semi")
     bodies = latest_bodies(extract_documents(landed, extractor)).select(
         F.col("path").alias("pdf_file"), F.col("body").alias("content"))
     mapped = (base.join(abstracts, ROW_KEY, "left").join(summaries, ROW_KEY, "left")

@@ -106,3 +106,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
         small = df.limit(max_rows + 1).count() <= max_rows
         _SMALL[key] = small
     return F.broadcast(df) if small else df
+
+
+# Beyond this many distinct values a key set is not turned into a literal filter.
+IN_LIST_MAX_VALUES = 100_000
+
+
+def in_values(keys: DataFrame, column: str, target: Column | str, max_values: int = IN_LIST_MAX_VALUES) -> Column:
+    """A filter ``target IN (distinct non-NULL values of keys[column])`` when they are few.
+
+    The values are collected after a bound on their number (at most
+    ``max_values + 1`` rows reach the driver) and become a literal IN list,
+    which Spark pushes into the Parquet scan so that row groups holding none
+    of them are skipped. With more values the filter is TRUE and the caller's
+    join alone decides.
+    """
+    found = keys.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()
+    if len(found) > max_values:
+        return F.lit(True)
+    values = [r[0] for r in found]
+    column_ref = F.col(target) if isinstance(target, str) else target
+    return column_ref.isin(values) if values else F.lit(False)
