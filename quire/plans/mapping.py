@@ -39,7 +39,9 @@ def distinct_groups(import_groups: DataFrame) -> DataFrame:
 def _sheet_rows_of(groups: DataFrame, sheet_rows: DataFrame, sheet_column: str) -> DataFrame:
     wanted = groups.where(F.col(sheet_column).isNotNull()).select(
         *GROUP_KEY, "workbook", F.col(sheet_column).alias("sheet"))
-    return data_rows(sheet_rows).join(wanted, ["workbook", "sheet"])
+    # Rows of other workbooks are skipped in the scan when the named ones are few.
+    delivered = sheet_rows.where(in_values(wanted, "workbook", "workbook"))
+    return data_rows(delivered).join(wanted, ["workbook", "sheet"])
 
 
 def paper_rows(groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def base_fields(rows: DataFrame) -> DataFrame:
 def listing_records(groups: DataFrame, abstract_files: DataFrame) -> DataFrame:
     """Parsed records of every listing some group names (files are read once)."""
     listings = groups.where(F.col("abstracts_path").isNotNull()).select(F.col("abstracts_path").alias("path")).distinct()
-    return read_abstracts(abstract_files.join(listings, "path", "left_semi"))
+    named = abstract_files.where(in_values(listings, "path", "path"))
+    return read_abstracts(named.join(listings, "path", "left_semi"))
 
 
 def abstract_matches(base: DataFrame, abstract_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
