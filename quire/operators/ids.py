@@ -1,10 +1,9 @@
 """Dense surrogate ids in a given order, continuing a table's id counter.
 
 A global ``row_number()`` would pull every row into one task. Instead rows are
-grouped into ordered blocks (a prefix of the order plus a fixed-width bucket
-of its last column), only the small table of block sizes is ranked as a
-whole, and rows are numbered inside their block. The result depends only on
-the order, never on the partitioning.
+partitioned by range of the order and numbered inside their partition; the
+driver only adds up one row count per partition. The result depends only on the
+order, never on the partitioning.
 """
 
 from __future__ import annotations
@@ -13,14 +12,10 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-BLOCK_WIDTH = 4096
-
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+from quire.session import save_table
 
 
 def counter_value(id_counters: DataFrame, table_name: str) -> int:
@@ -30,39 +25,32 @@ def counter_value(id_counters: DataFrame, table_name: str) -> int:
 
 
 def number_rows(df: DataFrame, order: Sequence[str], start: int, id_col: str = "id",
-                block: Sequence[Column] | None = None, width: int = BLOCK_WIDTH,
                 within: Sequence[str] = ()) -> DataFrame:
-    """Add ``id_col`` = start, start + 1, ... following ``order`` (ascending).
+    """Add ``id_col`` = start, start + 1, ... following ``order`` (ascending, NULLs first).
 
     ``order`` must be a total order (unique per row) for the ids to be
-    reproducible. ``block`` overrides the ordered block columns; by default it
-    is every order column but the last plus ``last div width`` when the last
-    column is an integer (otherwise the last column itself). With ``within``,
-    numbering restarts at ``start`` for every distinct value of those columns.
+    reproducible. With ``within``, numbering restarts at ``start`` for every
+    distinct value of those columns. The rows are saved on the way, so pass the
+    keys alone when they are wide.
     """
-    order = list(order)
-    if block is None:
-        last = order[-1]
-        last_type = df.schema[last].dataType
-        tail = F.floor(F.col(last) / F.lit(width)) if isinstance(last_type, _INTEGRAL) else F.col(last)
-        block = [F.col(c) for c in order[:-1]] + [tail]
-    within = list(within)
-    names = [f"_block{i}" for i in range(len(block))]
-    keyed = df.withColumns({name: expr for name, expr in zip(names, block)})
-    sizes = keyed.groupBy(*within, *names).agg(F.count(F.lit(1)).alias("_size"))
-    # Ranking the block-size table is cheap: it has one row per block.
-    before = Window.partitionBy(*within).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*within, *names, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*within, *names).orderBy(*order)
-    # Join null-safely: an order column may be NULL, and NULLs sort first. The
-    # block table is small, so adaptive execution broadcasts it after measuring it.
-    keys = [*within, *names]
-    right = offsets.select(*[F.col(k).alias(f"_r{k}") for k in keys], "_offset")
-    cond = functools.reduce(operator.and_, [keyed[k].eqNullSafe(right[f"_r{k}"]) for k in keys])
-    numbered = keyed.join(right, cond, "inner").drop(*[f"_r{k}" for k in keys])
-    numbered = numbered.withColumn(
-        id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(inside) - F.lit(1)).cast("bigint"))
-    return numbered.drop(*names, "_offset")
+    keys = [*within, *order]
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = save_table(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                        .withColumns({"_partition": F.spark_partition_id(), "_place": place}), "numbered")
+    sizes = sorted(placed.groupBy("_partition").count().collect())
+    offsets, total = [], start
+    for partition, rows in sizes:
+        offsets.append((partition, total))
+        total += rows
+    offset_rows = df.sparkSession.createDataFrame(offsets, "_partition int, _offset bigint")
+    numbered = (placed.join(F.broadcast(offset_rows), "_partition")
+                .withColumn(id_col, F.col("_offset") + F.col("_place")).drop("_partition", "_place", "_offset"))
+    if not within:
+        return numbered
+    firsts = numbered.groupBy(*[F.col(c).alias(f"_r{c}") for c in within]).agg(F.min(id_col).alias("_first"))
+    same = functools.reduce(operator.and_, [numbered[c].eqNullSafe(firsts[f"_r{c}"]) for c in within])
+    return (numbered.join(firsts, same).withColumn(id_col, F.col(id_col) - F.col("_first") + start)
+            .drop("_first", *[f"_r{c}" for c in within]))
 
 
 def advance_counter(id_counters: DataFrame, table_name: str, next_id: int) -> DataFrame:

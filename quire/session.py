@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,25 +15,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Private work folders of local sessions that name none, by application id.
+_PRIVATE: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach. Only a
-    local-mode session without the setting gets a fresh private folder, which is
-    then recorded as the session's checkpoint folder.
+    local-mode session without the setting gets a private folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder for catalog outputs"
-        )
-    folder = tempfile.mkdtemp(prefix="quire-work-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    if not (context.master or "").startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+    if context.applicationId not in _PRIVATE:
+        _PRIVATE[context.applicationId] = tempfile.mkdtemp(prefix="quire-work-")
+    return _PRIVATE[context.applicationId]
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -45,7 +46,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     folder = work_dir(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(folder, "checkpoints"))
+        sc.setCheckpointDir(f"{folder}/checkpoints")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -62,22 +63,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per session).
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the work folder and read it back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors, but the
+    rows are computed once and stored as compressed columns.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package() -> None:
+    """Make functions of this package usable in Python workers that lack it.
 
-    Stages that run Python code (user extractors) import the package on the
-    executors, so it is zipped into the shared work folder and added to the
-    context's Python path.
+    They are then pickled with their code, not by name, so that executors need
+    no installed copy and no shared archive.
     """
-    if spark.conf.get("quire.package.shipped", "false") == "true":
-        return
-    import shutil
-
-    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = shutil.make_archive(os.path.join(work_dir(spark), f"quire-{uuid.uuid4().hex[:8]}"), "zip",
-                                  root_dir=package_root, base_dir="quire")
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("quire.package.shipped", "true")
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def whole_seconds(now: _dt.datetime) -> _dt.datetime:

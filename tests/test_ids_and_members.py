@@ -19,7 +19,7 @@ def test_number_rows_ignores_partitioning(spark):
     df = spark.createDataFrame(rows, "batch bigint, row int")
     expected = {k: i + 100 for i, k in enumerate(sorted(rows))}
     for parts in (1, 7):
-        got = number_rows(df.repartition(parts), ["batch", "row"], 100, width=64).collect()
+        got = number_rows(df.repartition(parts), ["batch", "row"], 100).collect()
         assert {(r.batch, r.row): r.id for r in got} == expected
 
 
