@@ -49,11 +49,30 @@ def utf8_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, n
         first = last
 
 
+def byte_run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each run of bytes: a polynomial taken from running sums, so that no run is cut out."""
+    powers = np.full(len(data) + 1, _ODD)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
+    backward = np.full(int(starts[-1]) + 1 if len(starts) else 1, _ODD_INVERSE)
+    backward[0] = 1
+    np.multiply.accumulate(backward, out=backward)
+    return mix((sums[ends] - sums[starts]) * backward[starts])
+
+
+def gather_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` one after another, and the position of each run's first value."""
+    sizes = ends - starts
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)], bounds
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (A-Z lower-cased) in order, and the index of each row's first word.
 
-    The second array has one entry more than there are rows. A word's hash is a
-    polynomial over its bytes, taken from running sums, so no word is cut out.
+    The second array has one entry more than there are rows.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -68,15 +87,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     stops = inside[:-1] & ~inside[1:]
     stops[row_starts[row_starts > 0] - 1] = inside[row_starts[row_starts > 0] - 1]
     ends = np.flatnonzero(stops) + 1
-    powers = np.full(len(data) + 1, _ODD)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers[:-1], out=sums[1:])
-    backward = np.full(int(starts[-1]) + 1 if len(starts) else 1, _ODD_INVERSE)
-    backward[0] = 1
-    np.multiply.accumulate(backward, out=backward)
-    hashes = mix((sums[ends] - sums[starts]) * backward[starts])
+    hashes = byte_run_hashes(_LOWER[data], starts, ends)
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from quire.llm.language import identify_language, learn_languages
 from quire.llm.pii import KINDS, personal_data, spans_text
 from quire.llm.sharding import pack_groups, part_of
 from quire.llm.similar import similar_texts
+from quire.llm.token_counts import count_after_edits, share_counter, token_tree
+from quire.llm.tokens import decode_tokens, encode_text, share_vocabulary, tokens_text
 from quire.operators.ids import number_rows
 from quire.session import save_table
 
@@ -83,3 +87,28 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(names, "component", "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def rank_file() -> str:
+    """The rank file of the multilingual 50k vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: its number of tokens, and digests of the ids and the decoded bytes."""
+    vocabulary = share_vocabulary(spark, rank_file())
+    documents = _read(spark, tables_dir, "documents").select("doc_id", encode_text(vocabulary, "text").alias("tokens"))
+    return documents.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                            F.sha2(tokens_text(F.col("tokens")), 256).alias("ids_sha256"),
+                            F.sha2(decode_tokens(vocabulary, "tokens"), 256).alias("decoded_sha256"))
+
+
+def edited_token_counts(documents: DataFrame, ranks: str) -> DataFrame:
+    """Token counts of ``documents`` (doc_id, text, edits) before and after their edits, and the characters encoded again."""
+    counter = share_counter(documents.sparkSession, ranks)
+    trees = documents.withColumn("tree", token_tree(counter, "text"))
+    after = trees.withColumn("after", count_after_edits(counter, "text", "tree", "edits"))
+    return after.select("doc_id", F.get("tree.tokens", F.lit(1)).cast("long").alias("tokens_before"),
+                        F.col("after.tokens").cast("long").alias("tokens_after"),
+                        F.length("after.text").cast("long").alias("chars_after"),
+                        F.col("after.encoded_chars").cast("long").alias("encoded_chars"))

@@ -27,10 +27,10 @@ from quire.llm.arrays import mix, shingle_sets
 from quire.llm.components import connected_components
 from quire.session import save_table
 
-# A shingle is common when this share of the texts of some batch have it. Common shingles are ordered last;
-# this moves work, never results. At most (mean set size / COMMON_SHARE) shingles per batch can be common.
-COMMON_SHARE = 0.002
-COMMON_ROWS = 16
+# A shingle counts as common when so many texts of one batch have it; the most common ones, up to this number,
+# are ordered last. The order moves work, never results, so any list of common shingles is right.
+COMMON_ROWS = 3
+COMMON_SHINGLES = 300_000
 
 
 def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,12 +40,12 @@ def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
         for batch in batches:
             sets = list(shingle_sets(batch.column(0), words))
             found, rows = np.unique(np.concatenate(sets), return_counts=True)
-            often = rows >= max(COMMON_ROWS, COMMON_SHARE * len(sets))
+            often = rows >= COMMON_ROWS
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(rows[often])],
                                              names=["shingle", "rows"])
 
     counts = texts.mapInArrow(count, "shingle long, rows long").groupBy("shingle").agg(F.sum("rows").alias("rows"))
-    found = counts.toPandas()
+    found = counts.orderBy(F.desc("rows"), "shingle").limit(COMMON_SHINGLES).toPandas()
     shingles = found["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     ranks = np.empty(len(found), np.int64)
@@ -117,12 +117,32 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_linked(overlap, F.size("set_a"), F.size("set_b"), percent)).select("a", "b"))
 
 
+def _postings(groups: DataFrame, percent: int) -> DataFrame:
+    """A row for every prefix shingle that a group shares with another of similar size, with the leader of their bucket.
+
+    A bucket holds the groups with one shingle and sizes in two neighbouring
+    bands; linked sets always meet in one. The group whose prefix is shared most widely leads.
+    """
+    posted = groups.select("prefix_group", "size", F.posexplode("prefix").alias("place", "shingle"))
+    shared = posted.groupBy("shingle").count().where("count > 1").select("shingle")
+    band = F.floor(F.log("size") / F.log(F.lit(100 / percent)))
+    banded = save_table(posted.join(shared, "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
+                        .select(F.xxhash64("shingle", "band").alias("bucket"), "prefix_group", "size", "place"), "banded")
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("groups")).where("groups > 1")
+    banded = banded.join(buckets, "bucket")
+    typical = banded.groupBy("prefix_group").agg(F.sum("groups").alias("weight"))
+    leaders = banded.join(typical, "prefix_group").groupBy("bucket").agg(
+        F.max(F.struct("weight", "prefix_group", "size", "place")).alias("leader"))
+    return save_table(banded.join(leaders, "bucket").select("bucket", "prefix_group", "size", "place", "leader"), "postings")
+
+
 def _star_pairs(postings: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a set and the leader of a group it shares a prefix shingle with, or of its own group."""
-    leaders = postings.select("prefix_group", "leader", "size", "leader_size").distinct()
-    close = F.least("size", "leader_size") * 100 >= F.greatest("size", "leader_size") * percent
+    """Pairs of a set and the leader of a bucket it is in, or the first set of its own group."""
+    reach = F.least(F.col("size") - F.col("place"), F.col("leader.size") - F.col("leader.place"))
+    close = postings.where((F.col("prefix_group") != F.col("leader.prefix_group"))
+                           & _linked(reach, F.col("size"), F.col("leader.size"), percent))
     heads = members.groupBy("prefix_group").agg(F.min("node").alias("head"))
-    to_leader = (leaders.where(close & (F.col("prefix_group") != F.col("leader"))).select("prefix_group", "leader")
+    to_leader = (close.select("prefix_group", F.col("leader.prefix_group").alias("leader")).distinct()
                  .join(heads.select(F.col("prefix_group").alias("leader"), "head"), "leader")
                  .select("prefix_group", "head"))
     pairs = members.join(to_leader.unionByName(heads), "prefix_group").where("node <> head")
@@ -131,28 +151,28 @@ def _star_pairs(postings: DataFrame, members: DataFrame, percent: int) -> DataFr
 
 def _open_pairs(postings: DataFrame, members: DataFrame, sets: DataFrame, component: DataFrame,
                 percent: int) -> DataFrame:
-    """Pairs in different components that share a prefix shingle, or a group, and could still link."""
+    """Pairs in different components that share a bucket, or a group, and could still link."""
     labelled = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    places = postings.select("shingle", "prefix_group", "place")
+    places = postings.select("bucket", "prefix_group", "place")
     own = members.groupBy("prefix_group").count().where("count > 2").select(
-        F.col("prefix_group").alias("shingle"), "prefix_group", F.lit(0).alias("place"))
+        F.col("prefix_group").alias("bucket"), "prefix_group", F.lit(0).alias("place"))
     rows = places.unionByName(own).join(labelled, "prefix_group")
-    buckets = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+    buckets = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"),
                                           F.max("component").alias("high"), F.mode("component").alias("main"))
-    rows = save_table(rows.join(buckets.where("n > 2 and low <> high").select("shingle", "main"), "shingle"), "open")
+    rows = save_table(rows.join(buckets.where("n > 2 and low <> high").select("bucket", "main"), "bucket"), "open")
     # A set can share no more than those of its shingles that some other open set has, too.
     members_open = sets.join(rows.select("node").distinct(), "node").select("node", F.explode("shingles").alias("value"))
     repeated = members_open.groupBy("value").count().where("count > 1").select("value")
     most = members_open.join(repeated, "value").groupBy("node").agg(F.count("*").alias("most"))
     rows = save_table(rows.join(most, "node").where(F.col("most") * 100 >= F.col("size") * percent), "open")
-    left = rows.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in
+    left = rows.where("component <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in
                                                               ("node", "size", "place", "component", "most")))
-    right = rows.select("shingle", "main", *(F.col(c).alias(f"{c}_b") for c in
+    right = rows.select("bucket", "main", *(F.col(c).alias(f"{c}_b") for c in
                                              ("node", "size", "place", "component", "most")))
-    reach = F.least("most_a", "most_b", F.col("size_a") - F.col("place_a") + F.least("place_a", "place_b"),
-                    F.col("size_b") - F.col("place_b") + F.least("place_a", "place_b"))
+    # In the bucket of their first common shingle, two sets share at most what follows it in either.
+    reach = F.least("most_a", "most_b", F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     once = (F.col("component_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
-    pairs = left.join(right, "shingle").where((F.col("component_a") != F.col("component_b")) & once
+    pairs = left.join(right, "bucket").where((F.col("component_a") != F.col("component_b")) & once
                                               & _linked(reach, F.col("size_a"), F.col("size_b"), percent))
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
@@ -176,16 +196,7 @@ def similar_texts(rows: DataFrame, text: str = "text", words: int = 5, percent:
                          .agg(F.min("text_hash").alias("text_hash")), "members")
 
     groups = prefixes.where("size > 0").groupBy("prefix_group", "size").agg(F.first("prefix").alias("prefix"))
-    posted = groups.select("prefix_group", "size", F.posexplode("prefix").alias("place", "shingle"))
-    shared = posted.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
-    postings = save_table(posted.join(shared, "shingle"), "postings")
-    # The most typical group of a shingle leads: the one whose prefix is shared most widely.
-    typical = postings.groupBy("prefix_group").agg(F.sum("groups").alias("weight"))
-    leaders = postings.join(typical, "prefix_group").groupBy("shingle").agg(
-        F.max(F.struct("weight", "prefix_group", "size")).alias("top"))
-    postings = save_table(postings.join(leaders, "shingle").select(
-        "shingle", "prefix_group", "size", "place", F.col("top.prefix_group").alias("leader"),
-        F.col("top.size").alias("leader_size")), "postings")
+    postings = _postings(groups, percent)
 
     candidates = members.join(postings.select("prefix_group").union(
         members.groupBy("prefix_group").count().where("count > 1").select("prefix_group")).distinct(), "prefix_group")
