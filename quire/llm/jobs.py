@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.decontaminate import benchmark_matches
+from quire.llm.fingerprints import build_lexicon, fingerprint_text, fingerprint_texts, likeness
 from quire.llm.language import identify_language, learn_languages
+from quire.llm.licenses import scan_licenses
 from quire.llm.pii import KINDS, personal_data, spans_text
 from quire.llm.sharding import pack_groups, part_of
 from quire.llm.similar import similar_texts
 from quire.llm.token_counts import count_after_edits, share_counter, token_tree
 from quire.llm.tokens import decode_tokens, encode_text, share_vocabulary, tokens_text
+from quire.llm.urls import judge_urls
 from quire.operators.ids import number_rows
 from quire.session import save_table
 
@@ -112,3 +115,60 @@ def edited_token_counts(documents: DataFrame, ranks: str) -> DataFrame:
                         F.col("after.tokens").cast("long").alias("tokens_after"),
                         F.length("after.text").cast("long").alias("chars_after"),
                         F.col("after.encoded_chars").cast("long").alias("encoded_chars"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of a document that is a license notice, with the license and the match's coefficient."""
+    return scan_licenses(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and their likeness to each other and to the next document.
+
+    Documents are in order of falling id; the first follows the last. The copy's
+    last third is replaced by as many characters from the next document's start.
+    """
+    documents = _read(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce("doc_id", F.lit(-1)).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    documents = documents.withColumn("text_hash", F.xxhash64("text"))
+    order = number_rows(documents.select("key", "text_hash", F.length("text").alias("n_chars")).distinct(),
+                        ["key", "text_hash"], 0, "place")
+    total = order.count()
+    following = order.select(F.pmod(F.col("place") + 1, F.lit(total)).alias("place"),
+                             F.col("key").alias("next_key"), F.col("text_hash").alias("next_hash"))
+    taker = order.select(F.pmod(F.col("place") - 1, F.lit(total)).alias("place"), F.col("key").alias("taker_key"),
+                         F.col("text_hash").alias("taker_hash"), F.floor(F.col("n_chars") / 3).cast("int").alias("taken"))
+    order = save_table(order.join(following, "place").join(taker, "place").drop("place"), "order")
+
+    texts = documents.join(order, ["key", "text_hash"])
+    heads = (texts.select(F.col("taker_key").alias("key"), F.col("taker_hash").alias("text_hash"),
+                          F.left("text", F.col("taken")).alias("head"))
+             .groupBy("key", "text_hash").agg(F.first("head").alias("head")))
+    kept = F.col("n_chars") - F.floor(F.col("n_chars") / 3).cast("int")
+    both = texts.join(heads, ["key", "text_hash"]).select(
+        "key", "text_hash", "text", F.concat(F.left("text", kept), "head").alias("edited"))
+    versions = both.select("key", "text_hash", F.explode(F.array(
+        F.struct(F.lit("").alias("edited_sha256"), "text"),
+        F.struct(F.sha2("edited", 256).alias("edited_sha256"), F.col("edited").alias("text")))).alias("version"))
+    found = save_table(fingerprint_texts(versions.select("key", "text_hash", "version.*"), ["key", "text_hash", "edited_sha256"],
+                                         "text", build_lexicon(documents)), "fingerprints")
+    own = found.where("edited_sha256 = ''").select("key", "text_hash", "hashes")
+    edited = found.where("edited_sha256 <> ''").withColumnRenamed("hashes", "edited_hashes")
+    after = own.select(F.col("key").alias("next_key"), F.col("text_hash").alias("next_hash"), F.col("hashes").alias("next_hashes"))
+    rows = (documents.select("doc_id", "key", "text_hash").join(order, ["key", "text_hash"])
+            .join(own, ["key", "text_hash"]).join(edited, ["key", "text_hash"]).join(after, ["next_key", "next_hash"]))
+    return rows.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
+                       fingerprint_text(F.col("hashes")).alias("fingerprint"),
+                       fingerprint_text(F.col("edited_hashes")).alias("edited_fingerprint"),
+                       likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+                       likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
+
+
+# Domains with a path's start, and what happens to their pages.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by which rule, or else by which path template."""
+    return judge_urls(_read(spark, tables_dir, "pages").select("page_id", "url"), "url", URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity")
