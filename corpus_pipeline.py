@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.decontaminate import benchmark_matches
+from quire.llm.jobs import rank_file
 from quire.llm.language import UNDETERMINED, identify_language, learn_languages
 from quire.llm.pii import redact_personal_data
 from quire.llm.similar import keep_one_of_similar
+from quire.llm.tokens import decode_tokens, encode_text, share_vocabulary
 from quire.session import save_table
 
 
@@ -38,11 +40,19 @@ def redact_pii(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.withColumn("text", redact_personal_data("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Add the text's token ids and their number; documents whose ids do not decode to the text would be lost in training and go."""
+    vocabulary = share_vocabulary(spark, rank_file())
+    encoded = docs.withColumn("tokens", encode_text(vocabulary, "text")).withColumn("n_tokens", F.size("tokens"))
+    return encoded.where(decode_tokens(vocabulary, "tokens") == F.encode("text", "utf-8"))
+
+
 STAGES = [
     ("language", keep_known_language),
     ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_benchmark_leaks),
     ("personal_data", redact_pii),
+    ("tokens", encode_tokens),
 ]
 
 
