@@ -18,8 +18,8 @@ from quire.session import save_table
 # Segments beyond this depth share one wildcard.
 LEVELS = 4
 
-# Least share of a node's URLs for a branch of its own, so that a node has at most ten.
-LEAST_SHARE = 0.1
+# Least share of a node's URLs for a branch of its own, so that a node has at most fifty.
+LEAST_SHARE = 0.02
 
 # Standard errors by which two branches' rates of blocked URLs differ.
 DIFFERENT = 1.96
@@ -59,7 +59,7 @@ def learn_templates(urls: DataFrame) -> DataFrame:
     label = F.col("label")
     paths = urls.groupBy("host", "path").agg(F.count("*").alias("urls"), F.count("label").alias("labelled"),
                                              F.count_if(label == BLOCK).alias("blocked"))
-    paths = save_table(paths.withColumns({"segments": F.split(F.ltrim(F.lit("/"), F.col("path")), "/"), "template": F.lit("")}), "paths")
+    paths = save_table(paths.withColumns({"segments": F.split(F.ltrim("path", F.lit("/")), "/"), "template": F.lit("")}), "paths")
     for level in range(LEVELS):
         here = paths.withColumn("segment", F.get("segments", F.lit(level)))
         children = here.where("segment is not null").groupBy("host", "template", "segment").agg(*_sums())
