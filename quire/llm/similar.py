@@ -25,12 +25,13 @@ from pyspark.sql.functions import arrow_udf
 
 from quire.llm.arrays import mix, shingle_sets
 from quire.llm.components import connected_components
+from quire.llm.sieve import build_sieve, may_hold
 from quire.session import save_table
 
 # A shingle counts as common when so many texts of one batch have it; the most common ones, up to this number,
 # are ordered last. The order moves work, never results, so any list of common shingles is right.
-COMMON_ROWS = 3
-COMMON_SHINGLES = 300_000
+COMMON_ROWS = 2
+COMMON_SHINGLES = 1_000_000
 
 
 def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,14 +46,19 @@ def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
                                              names=["shingle", "rows"])
 
     counts = texts.mapInArrow(count, "shingle long, rows long").groupBy("shingle").agg(F.sum("rows").alias("rows"))
-    found = counts.orderBy(F.desc("rows"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    shingles = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    found = counts.orderBy(F.desc("rows"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    shingles = found["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     ranks = np.empty(len(found), np.int64)
-    ranks[np.lexsort((shingles, found["rows"].to_numpy(np.int64)))] = np.arange(len(found))
+    ranks[np.lexsort((shingles, found["rows"].to_numpy()))] = np.arange(len(found))
     return shingles[order], ranks[order]
 
 
+# Prefixes are longer than one common shingle needs by this share of the set, so that linked sets have as many
+# in common there. A text that merely quotes another's passage has fewer and drops out early.
+SURPLUS = 0.05
+
+
 def _digest(values: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -75,7 +81,7 @@ def _prefixes(text: Column, words: int, percent: int, common: tuple[np.ndarray,
         nodes, sizes, groups, parts = [], [], [], []
         for found in shingle_sets(texts, words):
             size = len(found)
-            length = size - -(-size * percent // 100) + 1 if size else 0
+            length = min(size, size - -(-size * percent // 100) + max(1, int(size * SURPLUS)))
             if size and len(shingles):
                 slot = np.minimum(np.searchsorted(shingles, found), len(shingles) - 1)
                 late = shingles[slot] == found
@@ -124,12 +130,18 @@ def _postings(groups: DataFrame, percent: int) -> DataFrame:
     bands; linked sets always meet in one. The group whose prefix is shared most widely leads.
     """
     posted = groups.select("prefix_group", "size", F.posexplode("prefix").alias("place", "shingle"))
-    shared = posted.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared = save_table(posted.groupBy("shingle").count().where("count > 1").select("shingle"), "shared")
+    posted = posted.where(may_hold(build_sieve(shared), "shingle"))
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent)))
     banded = save_table(posted.join(shared, "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
                         .select(F.xxhash64("shingle", "band").alias("bucket"), "prefix_group", "size", "place"), "banded")
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("groups")).where("groups > 1")
     banded = banded.join(buckets, "bucket")
+    # A linked set can be smaller by the threshold, and so can the number of shingles that both prefixes hold.
+    needed = F.greatest(F.lit(1), F.floor(F.col("size") * (SURPLUS * percent / 100)) - 1)
+    enough = banded.groupBy("prefix_group", "size").agg(F.count_distinct("place").alias("places")).where(
+        F.col("places") >= needed).select("prefix_group")
+    banded = save_table(banded.join(enough, "prefix_group"), "banded")
     typical = banded.groupBy("prefix_group").agg(F.sum("groups").alias("weight"))
     leaders = banded.join(typical, "prefix_group").groupBy("bucket").agg(
         F.max(F.struct("weight", "prefix_group", "size", "place")).alias("leader"))
@@ -161,10 +173,12 @@ def _open_pairs(postings: DataFrame, members: DataFrame, sets: DataFrame, compon
                                           F.max("component").alias("high"), F.mode("component").alias("main"))
     rows = save_table(rows.join(buckets.where("n > 2 and low <> high").select("bucket", "main"), "bucket"), "open")
     # A set can share no more than those of its shingles that some other open set has, too.
-    members_open = sets.join(rows.select("node").distinct(), "node").select("node", F.explode("shingles").alias("value"))
-    repeated = members_open.groupBy("value").count().where("count > 1").select("value")
-    most = members_open.join(repeated, "value").groupBy("node").agg(F.count("*").alias("most"))
-    rows = save_table(rows.join(most, "node").where(F.col("most") * 100 >= F.col("size") * percent), "open")
+    values = sets.join(rows.select("node").distinct(), "node").select("node", F.explode("shingles").alias("value"))
+    alone = values.groupBy("value").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    alone = alone.groupBy("node").agg(F.count("*").cast("int").alias("alone"))
+    most = F.col("size") - F.coalesce("alone", F.lit(0))
+    rows = save_table(rows.join(alone, "node", "left").withColumn("most", most).drop("alone")
+                      .where(F.col("most") * 100 >= F.col("size") * percent), "open")
     left = rows.where("component <> main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in
                                                               ("node", "size", "place", "component", "most")))
     right = rows.select("bucket", "main", *(F.col(c).alias(f"{c}_b") for c in
@@ -200,8 +214,9 @@ def similar_texts(rows: DataFrame, text: str = "text", words: int = 5, percent:
 
     candidates = members.join(postings.select("prefix_group").union(
         members.groupBy("prefix_group").count().where("count > 1").select("prefix_group")).distinct(), "prefix_group")
-    wanted = candidates.select("text_hash", "node").distinct()
-    whole = (texts.withColumn("text_hash", F.xxhash64("text")).groupBy("text_hash").agg(F.first("text").alias("text"))
+    wanted = save_table(candidates.select("text_hash", "node").distinct(), "wanted")
+    whole = (texts.withColumn("text_hash", F.xxhash64("text"))
+             .where(may_hold(build_sieve(wanted.select("text_hash")), "text_hash")).groupBy("text_hash").agg(F.first("text").alias("text"))
              .join(wanted, "text_hash").select("node", _whole_sets(F.col("text"), words).alias("shingles")))
     sets = save_table(whole, "sets")
 
