@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire import schemas
+from quire.session import checkpoint
 
 # Articles are laid out by venue and year, the columns most queries filter on.
 ARTICLE_PARTITIONS = ["venue_id", "year"]
@@ -30,10 +31,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()),
 ])
 
-# A manifest has one row per (venue, year) partition; beyond this many changed
-# partitions a save simply rewrites the whole articles table.
-MAX_CHANGED_PARTITIONS = 100_000
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -87,7 +84,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame | None:
     """The partition manifest of the catalog in ``folder``, or None if it has none."""
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(folder, PARTITION_MANIFEST))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -147,25 +146,23 @@ def save_catalog(catalog: Catalog, folder: str, source: str | None = None, chang
         target, origin = _normalise(folder), _normalise(source)
         if target == origin or target.startswith(origin + "/"):
             raise ValueError(f"refusing to write the catalog over its source folder {source}")
-    pairs = None
+    articles = catalog.articles
     if changed is not None and source is not None:
-        # At most one row past the bound reaches the driver.
-        found = changed.select(*ARTICLE_PARTITIONS).distinct().limit(MAX_CHANGED_PARTITIONS + 1).collect()
-        if len(found) <= MAX_CHANGED_PARTITIONS:
-            pairs = [(r["venue_id"], r["year"]) for r in found]
-    for name, df in catalog.tables().items():
-        schema = schemas.CATALOG_TABLES[name]
-        rows = df.select(*schema.fieldNames())
-        if name == "articles" and pairs is not None:
-            rows = rows.where(partition_filter(pairs))
+        pairs = checkpoint(changed.select(*[F.col(c).alias(f"_{c}") for c in ARTICLE_PARTITIONS]).distinct())
+        held = partition_locations(articles.sparkSession, source)
+        manifest = held.join(pairs, _same_partition(held, pairs), "left_anti").select(*MANIFEST_SCHEMA.fieldNames()).unionByName(
+            pairs.select(*[F.col(f"_{c}").alias(c) for c in ARTICLE_PARTITIONS], F.lit(None).cast("string").alias("folder")))
+        # Written first, as one small file: a save that stops later lacks tables and so cannot be opened.
+        manifest.coalesce(1).write.mode("errorifexists").parquet(table_path(folder, PARTITION_MANIFEST))
+        articles = articles.join(pairs, _same_partition(articles, pairs), "left_semi")
+    for name, df in catalog.replace(articles=articles).tables().items():
+        rows = df.select(*schemas.CATALOG_TABLES[name].fieldNames())
         writer = rows.write.mode("errorifexists")
         if name == "articles":
-            writer = writer.partitionBy(*ARTICLE_PARTITIONS)
+            # Rows of a partition meet before the write, in as many tasks as their size needs.
+            writer = rows.hint("rebalance", *ARTICLE_PARTITIONS).write.mode("errorifexists").partitionBy(*ARTICLE_PARTITIONS)
         writer.parquet(table_path(folder, name))
-    if pairs is not None:
-        spark = catalog.articles.sparkSession
-        kept = partition_locations(spark, source).where(~partition_filter(pairs))
-        written = spark.createDataFrame([(v, y, None) for v, y in pairs], MANIFEST_SCHEMA)
-        manifest = kept.select(*MANIFEST_SCHEMA.fieldNames()).unionByName(written)
-        # One small file: the manifest lands whole or not at all.
-        manifest.coalesce(1).write.mode("errorifexists").parquet(table_path(folder, PARTITION_MANIFEST))
+
+
+def _same_partition(rows: DataFrame, pairs: DataFrame) -> Column:
+    return rows["venue_id"].eqNullSafe(pairs["_venue_id"]) & rows["year"].eqNullSafe(pairs["_year"])

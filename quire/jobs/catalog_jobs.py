@@ -38,7 +38,7 @@ from quire.operators.predicates import (
     retrieve,
     update_where,
 )
-from quire.session import broadcast_if_small, fresh_dir, ntz_literal
+from quire.session import fresh_dir, ntz_literal
 
 # The run time every stamping job uses, so results are reproducible.
 RUN_TIME = _dt.datetime(2030, 1, 1, 0, 0, 0)
@@ -205,7 +205,7 @@ def criteria_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = load_catalog(spark, tables_dir)
     oral_ids = catalog.article_types.where(F.col("name").isin("Oral", "Spotlight")).select(
         F.col("id").alias("article_type_id"), F.lit(True).alias("_oral"))
-    flagged = catalog.articles.join(broadcast_if_small(oral_ids), "article_type_id", "left")
+    flagged = catalog.articles.join(oral_ids, "article_type_id", "left")
     criteria = {
         "read": F.col("is_read") == F.lit(True),
         "oral_or_spotlight": F.col("_oral"),

@@ -27,7 +27,7 @@ from quire.plans.importer import (
     quarantine_summary,
 )
 from quire.plans.specs import validate_import_specs
-from quire.session import broadcast_if_small, checkpoint, fresh_dir
+from quire.session import checkpoint, fresh_dir
 from quire.sources import abstracts, documents, sheets
 
 
@@ -49,7 +49,7 @@ def _paper_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     papers = _table(spark, tables_dir, "import_groups").select(
         "workbook", F.col("papers_sheet").alias("sheet")).distinct()
     rows = sheets.data_rows(_table(spark, tables_dir, "sheet_rows"))
-    return rows.join(broadcast_if_small(papers), ["workbook", "sheet"], "left_semi")
+    return rows.join(papers, ["workbook", "sheet"], "left_semi")
 
 
 def sheet_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,9 +18,8 @@ def streamed_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     processed all available groups.
     """
     root = CatalogRoot(spark, fresh_dir(spark, "streamed-catalog"), tables_dir)
-    query = start_import_stream(spark, tables_dir, import_inputs(spark, tables_dir), root, RUN_TIME,
-                                checkpoint_location=f"{root.root}/_stream_checkpoint",
-                                glob="import_groups.parquet")
+    query = start_import_stream(spark, f"{tables_dir}/import_groups.parquet*", import_inputs(spark, tables_dir), root, RUN_TIME,
+                                checkpoint_location=f"{root.root}/_stream_checkpoint")
     query.awaitTermination()
     return root.outcomes()
 

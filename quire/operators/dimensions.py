@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.ids import advance_counter, counter_value, number_rows
-from quire.session import broadcast_if_small, checkpoint
-
-MAX_ROUNDS = 10_000
+from quire.session import checkpoint
 
 
 @dataclasses.dataclass(frozen=True)
@@ -49,12 +47,12 @@ def add_members(dimension: DataFrame, id_counters: DataFrame, table_name: str, c
     taken = {u: _taken(dimension, u) for u in unique}
     accepted_parts: list[DataFrame] = []
     clashed_parts: list[DataFrame] = []
-    for _ in range(MAX_ROUNDS):
+    while True:
         clash = F.lit(False)
         flagged = pending
         for u in unique:
             marker = taken[u].select("_value", F.lit(True).alias(f"_hit_{u}"))
-            flagged = flagged.join(broadcast_if_small(marker), flagged[u] == marker["_value"], "left").drop("_value")
+            flagged = flagged.join(marker, flagged[u] == marker["_value"], "left").drop("_value")
             clash = clash | F.col(f"_hit_{u}").isNotNull()
         flagged = checkpoint(flagged.withColumn("_clash", clash))
         clashed_parts.append(flagged.where("_clash").select("position"))
@@ -102,24 +100,26 @@ def update_members(dimension: DataFrame, changes: DataFrame) -> MemberChange:
     """
     state = checkpoint(dimension.select("id", "name"))
     known = state.select("id", F.lit(True).alias("_known"))
-    checked = changes.select("position", "id", F.col("name").alias("target")).join(broadcast_if_small(known), "id", "left")
+    checked = changes.select("position", "id", F.col("name").alias("target")).join(known, "id", "left")
     invalid = checked.where(F.col("id").isNull() | F.col("_known").isNull()).select(
         "position", "id", F.lit("rejected").alias("status"),
         F.when(F.col("id").isNull(), F.lit("missing id")).otherwise(F.lit("unknown id")).alias("reason"))
     pending = checkpoint(checked.where(F.col("_known").isNotNull()).drop("_known"))
     decided_parts: list[DataFrame] = []
-    for _ in range(MAX_ROUNDS):
-        if pending.limit(1).count() == 0:
-            break
+    # The earliest pending change is always safe, so every change gets decided.
+    while pending.limit(1).count():
         with_current = pending.join(state.withColumnRenamed("name", "current"), "id", "left")
         by_member = pending.groupBy("id").agg(F.min("position").alias("_first_member"))
         by_target = pending.groupBy("target").agg(F.min("position").alias("_first_target"))
         by_holder = with_current.groupBy(F.col("current").alias("target")).agg(F.min("position").alias("_first_holder"))
+        # A member keeps its name until earlier changes that want this name are judged.
+        by_wish = by_target.select(F.col("target").alias("current"), F.col("_first_target").alias("_first_wish"))
         holders = state.select(F.col("name").alias("target"), F.col("id").alias("_holder"))
         scored = (with_current.join(by_member, "id", "left").join(by_target, "target", "left")
-                  .join(by_holder, "target", "left").join(holders, "target", "left"))
+                  .join(by_holder, "target", "left").join(holders, "target", "left").join(by_wish, "current", "left"))
         safe = ((F.col("_first_member") == F.col("position")) & (F.col("_first_target") == F.col("position"))
-                & (F.col("_first_holder").isNull() | (F.col("_first_holder") >= F.col("position"))))
+                & (F.col("_first_holder").isNull() | (F.col("_first_holder") >= F.col("position")))
+                & (F.col("_first_wish").isNull() | (F.col("_first_wish") >= F.col("position"))))
         scored = checkpoint(scored.withColumn("_safe", safe))
         decided = scored.where("_safe").select(
             "position", "id", "target", "current",
@@ -149,7 +149,7 @@ def delete_members(dimension: DataFrame, articles: DataFrame, key: str, requests
     """
     refs = articles.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("_refs"))
     members = dimension.select("id", F.col("name").alias("_stored_name")).join(refs, "id", "left")
-    checked = requests.join(broadcast_if_small(members), "id", "left")
+    checked = requests.join(members, "id", "left")
     reason = (F.when(F.col("id").isNull(), F.lit("missing id"))
               .when(F.col("_stored_name").isNull(), F.lit("unknown id"))
               .when(~F.col("name").eqNullSafe(F.col("_stored_name")), F.lit("name mismatch"))
@@ -157,7 +157,7 @@ def delete_members(dimension: DataFrame, articles: DataFrame, key: str, requests
     outcomes = checked.select("position", "id", reason.alias("reason")).select(
         "position", "id", F.when(F.col("reason").isNull(), F.lit("deleted")).otherwise(F.lit("rejected")).alias("status"), "reason")
     deleted = outcomes.where(F.col("status") == "deleted").select("id").distinct()
-    remaining = dimension.join(broadcast_if_small(deleted), "id", "left_anti")
+    remaining = dimension.join(deleted, "id", "left_anti")
     return MemberChange(members=remaining, id_counters=None, outcomes=outcomes)
 
 
@@ -171,11 +171,10 @@ def grow_members(dimension: DataFrame, id_counters: DataFrame, table_name: str,
     """
     order = list(order)
     first_use = uses.where(F.col("name").isNotNull()).groupBy("name").agg(F.min(F.struct(*order)).alias("_first"))
-    unseen = first_use.join(broadcast_if_small(dimension.select("name")), "name", "left_anti")
+    unseen = first_use.join(dimension.select("name"), "name", "left_anti")
     unseen = unseen.select("name", *[F.col(f"_first.{c}").alias(c) for c in order])
     start = counter_value(id_counters, table_name)
-    numbered = checkpoint(number_rows(unseen, order + ["name"], start, id_col="id",
-                                      block=[F.col(c) for c in order[:-1]] if len(order) > 1 else [F.lit(0)]))
+    numbered = checkpoint(number_rows(unseen, order + ["name"], start, id_col="id"))
     added = numbered.count()
     extra = {c: F.lit(None).cast(dimension.schema[c].dataType) for c in dimension.columns if c not in ("id", "name")}
     new_members = numbered.select("id", "name").withColumns(extra).select(*dimension.columns)

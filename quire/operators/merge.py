@@ -55,36 +55,6 @@ def _null_safe(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
-# Beyond this many distinct (venue, year) values the stored side is scanned whole.
-PRUNE_MAX_VALUES = 100_000
-
-
-def candidate_filter(incoming: DataFrame) -> Column:
-    """A superset filter on stored rows: only their venue and year can match.
-
-    The distinct venue ids and years of the incoming rows are few (bounded by
-    the dimensions), so they are collected after a size check and become
-    literal IN lists. Spark pushes them into the scan, and on a catalog saved
-    partitioned by venue and year they prune whole partitions. The exact key
-    join still decides every match.
-    """
-    columns = ("venue_id", "year")
-    sizes = incoming.agg(*[F.count_distinct(c).alias(c) for c in columns]).first()
-    small = [c for c in columns if sizes[c] <= PRUNE_MAX_VALUES]
-    if not small:
-        return F.lit(True)
-    sets = incoming.agg(*[F.collect_set(c).alias(c) for c in small],
-                        *[F.bool_or(F.col(c).isNull()).alias(f"{c}_null") for c in small]).first()
-    filters = F.lit(True)
-    for column in small:
-        present = list(sets[column])
-        test = F.col(column).isin(present) if present else F.lit(False)
-        if sets[f"{column}_null"]:
-            test = test | F.col(column).isNull()
-        filters = filters & test
-    return filters
-
-
 def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataFrame, order: Sequence[str],
                     now: _dt.datetime, tags: Sequence[str] = (), batch: Sequence[str] = ()) -> MergeResult:
     """Merge ``incoming`` (user fields + ``order`` + ``tags``) into ``articles``.
@@ -101,8 +71,10 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
         F.min(F.struct(*order)).alias("_first"),
         F.max_by(payload, F.struct(*order)).alias("_last"),
     )
-    candidates = articles.where(candidate_filter(incoming))
-    stored = _keyed(candidates, F.col("normalized_title")).groupBy(*KEY).agg(
+    # Only stored rows of the incoming venues and years can match.
+    groups = incoming.select(F.col("venue_id").alias("_venue"), F.col("year").alias("_year")).distinct()
+    same = articles["venue_id"].eqNullSafe(groups["_venue"]) & articles["year"].eqNullSafe(groups["_year"])
+    stored = _keyed(articles.join(groups, same, "left_semi"), F.col("normalized_title")).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_matches"),
         F.min_by(F.struct("id", "created_at", "last_indexed_at"), "id").alias("_only"),
     )
@@ -110,12 +82,12 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
         *[per_key[k] for k in KEY], "_first", "_last", F.coalesce("_matches", F.lit(0)).alias("_matches"), "_only")
     decided = checkpoint(joined)
 
-    new_keys = decided.where(F.col("_matches") == 0).select(*KEY, "_last", *[F.col(f"_first.{c}").alias(c) for c in order])
+    new_keys = decided.where(F.col("_matches") == 0).select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in order])
     start = counter_value(id_counters, "articles")
-    numbered = checkpoint(number_rows(new_keys, order, start, id_col="id"))
+    numbered = checkpoint(number_rows(new_keys, order, start, id_col="id"))  # keys only; texts follow below
     inserted_count = numbered.count()
 
-    inserted_rows = numbered.select("id", "_last.*").withColumns({
+    inserted_rows = decided.join(numbered, _null_safe(decided, numbered)).select("id", "_last.*").withColumns({
         "created_at": F.lit(None).cast("timestamp_ntz"),
         "last_indexed_at": F.lit(None).cast("timestamp_ntz"),
     })

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.convert import article_label
 from quire.operators.predicates import criteria_column
-from quire.session import broadcast_if_small
+
 
 # Dimension argument name -> (foreign key column, member struct fields).
 DIMENSIONS = {
@@ -79,7 +79,7 @@ def filter_articles(articles: DataFrame, **criteria: Any) -> DataFrame:
         condition = condition & test
     result = articles.filter(condition)
     for key, ids in member_joins:
-        result = result.join(broadcast_if_small(ids), key, "left_semi")
+        result = result.join(ids, key, "left_semi")
     return result
 
 
@@ -100,7 +100,7 @@ def hydrate_articles(articles: DataFrame, article_types: DataFrame, categories:
     columns = columns or HYDRATED_COLUMNS
     result = articles
     for name, dim in (("article_type", article_types), ("category", categories), ("venue", venues)):
-        result = result.join(broadcast_if_small(member_structs(dim, name)), DIMENSIONS[name][0], "left")
+        result = result.join(member_structs(dim, name), DIMENSIONS[name][0], "left")
     return result.select(*columns, "article_type", "category", "venue")
 
 
@@ -122,10 +122,10 @@ def lookup_by_id(articles: DataFrame, ids: DataFrame, columns: list[str]) -> Dat
 
 def lookup_dimension(names: DataFrame, dimension: DataFrame, name_column: str = "name",
                      id_alias: str = "member_id") -> DataFrame:
-    """Each distinct name with the id of the member named exactly so, else NULL."""
-    members = dimension.select(F.col("name").alias(name_column), F.col("id").alias(id_alias))
+    """Each distinct name with the id of the member named exactly so (the lowest of several), else NULL."""
+    members = dimension.groupBy(F.col("name").alias(name_column)).agg(F.min("id").alias(id_alias))
     distinct_names = names.select(name_column).where(F.col(name_column).isNotNull()).distinct()
-    return distinct_names.join(broadcast_if_small(members), name_column, "left")
+    return distinct_names.join(members, name_column, "left")
 
 
 def count_references(articles: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -183,7 +183,7 @@ def dangling_references(articles: DataFrame, dimensions: Mapping[str, DataFrame]
     for key, dim in dimensions.items():
         part = dim.select(F.lit(key).alias("column"), F.col("id").alias("value"))
         members = part if members is None else members.unionByName(part)
-    return unpivoted.join(broadcast_if_small(members), ["column", "value"], "left_anti").select("id", "column", "value")
+    return unpivoted.join(members, ["column", "value"], "left_anti").select("id", "column", "value")
 
 
 def venue_year_overview(articles: DataFrame, venues: DataFrame) -> DataFrame:
@@ -200,7 +200,7 @@ def venue_year_overview(articles: DataFrame, venues: DataFrame) -> DataFrame:
         F.count_if(stale_condition()).alias("stale"),
     )
     names = venues.select(F.col("id").alias("venue_id"), "abbreviation")
-    joined = counts.join(broadcast_if_small(names), "venue_id", "left")
+    joined = counts.join(names, "venue_id", "left")
     return joined.select(
         "venue_id", "abbreviation", "year",
         *[F.col(c).cast("bigint").alias(c) for c in ("articles", "read", "stale")],

@@ -57,7 +57,9 @@ class CatalogRoot:
         """Committed batches; empty before the first commit."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def versions(self) -> list[str]:

@@ -18,7 +18,7 @@ from quire.operators.ids import number_rows
 from quire.sources.abstracts import dedupe_abstracts, read_abstracts
 from quire.sources.documents import extract_documents, latest_bodies
 from quire.sources.sheets import cell, cell_text, data_rows
-from quire.session import broadcast_if_small, checkpoint, in_values
+from quire.session import checkpoint
 
 GROUP_KEY = ["batch_id", "group_rank"]
 ROW_KEY = ["batch_id", "group_rank", "row_index"]
@@ -39,8 +39,7 @@ def distinct_groups(import_groups: DataFrame) -> DataFrame:
 def _sheet_rows_of(groups: DataFrame, sheet_rows: DataFrame, sheet_column: str) -> DataFrame:
     wanted = groups.where(F.col(sheet_column).isNotNull()).select(
         *GROUP_KEY, "workbook", F.col(sheet_column).alias("sheet"))
-    # Rows of other workbooks are skipped in the scan when the named ones are few.
-    delivered = sheet_rows.where(in_values(wanted, "workbook", "workbook"))
+    delivered = sheet_rows.join(wanted.select("workbook", "sheet").distinct(), ["workbook", "sheet"], "left_semi")
     return data_rows(delivered).join(wanted, ["workbook", "sheet"])
 
 
@@ -53,8 +52,7 @@ def paper_rows(groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def union_groups(groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Rows of all groups of each batch stacked, numbered by (group_rank, row_index)."""
     rows = paper_rows(groups, sheet_rows).select(*ROW_KEY, cell_text("TITLE").alias("title"))
-    numbered = number_rows(rows, ["group_rank", "row_index"], 1, id_col="order_in_batch",
-                           block=[F.col("group_rank"), F.floor(F.col("row_index") / 4096)], within=["batch_id"])
+    numbered = number_rows(rows, ["group_rank", "row_index"], 1, id_col="order_in_batch", within=["batch_id"])
     return numbered.select(*ROW_KEY, "order_in_batch", "title")
 
 
@@ -76,8 +74,7 @@ def base_fields(rows: DataFrame) -> DataFrame:
 def listing_records(groups: DataFrame, abstract_files: DataFrame) -> DataFrame:
     """Parsed records of every listing some group names (files are read once)."""
     listings = groups.where(F.col("abstracts_path").isNotNull()).select(F.col("abstracts_path").alias("path")).distinct()
-    named = abstract_files.where(in_values(listings, "path", "path"))
-    return read_abstracts(named.join(listings, "path", "left_semi"))
+    return read_abstracts(abstract_files.join(listings, "path", "left_semi"))
 
 
 def abstract_matches(base: DataFrame, abstract_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
@@ -129,9 +126,7 @@ def map_fields(groups: DataFrame, sheet_rows: DataFrame, abstract_files: DataFra
     summaries = summary_matches(base, groups, sheet_rows).select(*ROW_KEY, "summary")
     files = file_matches(base, document_files).select(*ROW_KEY, "pdf_file")
     wanted = files.where(F.col("pdf_file").isNotNull()).select(F.col("pdf_file").alias("path")).distinct()
-    # Only the wanted files' bytes are read: their paths reach the scan as a
-    # literal filter when they are few, and the semi-join decides in any case.
-    landed = document_files.where(in_values(wanted, "path", "path")).join(wanted, "path", "left_semi")
+    landed = document_files.join(wanted, "path", "left_semi")
     bodies = latest_bodies(extract_documents(landed, extractor)).select(
         F.col("path").alias("pdf_file"), F.col("body").alias("content"))
     mapped = (base.join(abstracts, ROW_KEY, "left").join(summaries, ROW_KEY, "left")
@@ -155,9 +150,9 @@ MAPPED_COLUMNS = ["batch_id", "group_rank", "row_index", "title", "priority", "d
 
 def with_venue(mapped: DataFrame, venues: DataFrame) -> DataFrame:
     """Attach the id of the venue whose abbreviation equals the group's exactly."""
-    ids = venues.where(F.col("abbreviation").isNotNull()).select(
-        F.col("abbreviation").alias("venue_abbreviation"), F.col("id").alias("venue_id"))
-    return mapped.join(broadcast_if_small(ids), "venue_abbreviation", "left")
+    ids = venues.where(F.col("abbreviation").isNotNull()).groupBy(
+        F.col("abbreviation").alias("venue_abbreviation")).agg(F.min("id").alias("venue_id"))
+    return mapped.join(ids, "venue_abbreviation", "left")
 
 
 def missing_required() -> F.Column:

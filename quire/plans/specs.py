@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.sources.abstracts import read_abstracts
-from quire.session import broadcast_if_small
+
 
 MIN_YEAR = 1500
 
@@ -28,8 +28,8 @@ def validate_import_specs(import_groups: DataFrame, venues: DataFrame, abstract_
     pass listings already parsed by ``read_abstracts``.
     """
     groups = import_groups
-    venue_ids = venues.where(F.col("abbreviation").isNotNull()).select(
-        F.col("abbreviation").alias("venue_abbreviation"), F.col("id").alias("_venue_id"))
+    venue_ids = venues.where(F.col("abbreviation").isNotNull()).groupBy(
+        F.col("abbreviation").alias("venue_abbreviation")).agg(F.min("id").alias("_venue_id"))
     listing_paths = groups.where(F.col("abstracts_path").isNotNull()).select(F.col("abstracts_path").alias("path")).distinct()
     files = abstract_files.join(listing_paths, "path", "left_semi")
     parsed = records if records is not None else read_abstracts(files)
@@ -37,7 +37,7 @@ def validate_import_specs(import_groups: DataFrame, venues: DataFrame, abstract_
         parsed.where(F.col("error").isNotNull()).select("path").distinct().withColumn("_broken", F.lit(True)),
         "path", "left")
     listing_state = listing_state.withColumnRenamed("path", "abstracts_path")
-    rows = (groups.join(broadcast_if_small(venue_ids), "venue_abbreviation", "left")
+    rows = (groups.join(venue_ids, "venue_abbreviation", "left")
             .join(listing_state, "abstracts_path", "left"))
     variants = groups.groupBy("batch_id", "group_rank").agg(
         F.count_distinct(F.struct(*[c for c in groups.columns])).alias("_variants"))

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, run-time literals, size checks."""
+"""Session-level helpers: the shared work folder, saved tables, run-time literals."""
 
 from __future__ import annotations
 
@@ -11,10 +11,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimensions are broadcast only when they hold at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 # Private work folders of local sessions that name none, by application id.
 _PRIVATE: dict[str, str] = {}
 
@@ -91,42 +87,3 @@ def whole_seconds(now: _dt.datetime) -> _dt.datetime:
 def ntz_literal(value: _dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal that does not depend on any time zone setting."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-
-
-_SMALL: dict[tuple[int, int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` is within ``max_rows``.
-
-    Larger inputs are returned unchanged so the planner falls back to a
-    shuffled join. The check is remembered per logical plan, so a dimension
-    joined many times in one session is counted once.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SMALL.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SMALL[key] = small
-    return F.broadcast(df) if small else df
-
-
-# Beyond this many distinct values a key set is not turned into a literal filter.
-IN_LIST_MAX_VALUES = 100_000
-
-
-def in_values(keys: DataFrame, column: str, target: Column | str, max_values: int = IN_LIST_MAX_VALUES) -> Column:
-    """A filter ``target IN (distinct non-NULL values of keys[column])`` when they are few.
-
-    The values are collected after a bound on their number (at most
-    ``max_values + 1`` rows reach the driver) and become a literal IN list,
-    which Spark pushes into the Parquet scan so that row groups holding none
-    of them are skipped. With more values the filter is TRUE and the caller's
-    join alone decides.
-    """
-    found = keys.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()
-    if len(found) > max_values:
-        return F.lit(True)
-    values = [r[0] for r in found]
-    column_ref = F.col(target) if isinstance(target, str) else target
-    return column_ref.isin(values) if values else F.lit(False)

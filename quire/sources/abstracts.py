@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import EDGE_SPACE_CLASS, normalize_title, strip_edges
 
 _ASCII_SPACE = "[ \\t\\n\\r\\f\\x{0b}]"
-_TITLE_LINE = f"^#[0-9]+{_ASCII_SPACE}+(?:\\[[^\\]]*\\])?{_ASCII_SPACE}*(.*)$"
+_TITLE_LINE = f"(?s)^#[0-9]+{_ASCII_SPACE}+(?:\\[[^\\]]*\\])?{_ASCII_SPACE}*(.*)$"
 _STARTS_RECORD = f"^[^{EDGE_SPACE_CLASS[1:-1]}]"
 _BLANK = f"^{EDGE_SPACE_CLASS}*$"
 

@@ -21,17 +21,14 @@ from quire.plans.importer import ImportInputs
 
 
 def start_import_stream(spark: SparkSession, landing: str, inputs: ImportInputs, root: CatalogRoot,
-                        now: _dt.datetime, checkpoint_location: str, glob: str | None = None,
-                        files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream; ``inputs.import_groups`` is ignored in favour of the stream.
+                        now: _dt.datetime, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over the files of ``landing``, a path or pattern; ``inputs.import_groups`` is ignored in favour of the stream.
 
     ``available_now`` processes what has landed and stops (a scheduled job);
     set it to False to keep the query running and poll for new files.
     """
-    reader = spark.readStream.schema(schemas.IMPORT_GROUPS).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    groups = reader.parquet(landing)
+    # All files that have landed are taken together, since a batch's groups may lie in several of them.
+    groups = spark.readStream.schema(schemas.IMPORT_GROUPS).parquet(landing)
 
     def apply(micro_batch: DataFrame, epoch_id: int) -> None:
         arrived = ImportInputs(micro_batch, inputs.sheet_rows, inputs.abstract_files, inputs.document_files)
