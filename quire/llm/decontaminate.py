@@ -97,13 +97,12 @@ def index_items(rows: list[tuple[int, str]], edit_share: float = EDIT_SHARE) ->
 def banded_distance(item: np.ndarray, text: np.ndarray, budget: int) -> int:
     """Fewest edits that turn ``item`` into some part of ``text``, or ``budget + 1`` if there are more.
 
-    Row ``i`` of the alignment holds the texts' ends within ``i`` to ``i`` plus the
-    band's width, so ``text`` begins at the band's first diagonal.
+    The band reaches ``budget`` diagonals beyond both ends of ``text``, which may be cut off there.
     """
     if item.tobytes() in text.tobytes():
         return 0
-    width = max(1, len(text) - len(item) + budget + 1)
-    padded = np.concatenate([text, np.zeros(len(item) + width, np.uint8)])
+    width = max(1, len(text) - len(item) + 2 * budget + 1)
+    padded = np.concatenate([np.zeros(budget, np.uint8), text, np.zeros(len(item) + width, np.uint8)])
     steps = np.arange(width)
     costs = np.zeros(width, np.int64)
     for i, symbol in enumerate(item):

@@ -103,12 +103,10 @@ def find_spans(text: str | None) -> list[dict]:
 _SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("score", pa.float64())]))
 
 
-@arrow_udf(SPANS_TYPE)
 def _find_all(texts: pa.Array) -> pa.Array:
     return pa.array([find_spans(t.as_py()) for t in texts], _SPANS_ARROW)
 
 
-@arrow_udf("string")
 def _redact_all(texts: pa.Array) -> pa.Array:
     out = []
     for item in texts:
@@ -125,12 +123,12 @@ def _redact_all(texts: pa.Array) -> pa.Array:
 
 def personal_data(text: Column | str) -> Column:
     """All spans of personal data in a text; none for a NULL or empty one."""
-    return _find_all(text)
+    return arrow_udf(_find_all, SPANS_TYPE)(text)
 
 
 def redact_personal_data(text: Column | str) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans the first names the gap."""
-    return _redact_all(text)
+    return arrow_udf(_redact_all, "string")(text)
 
 
 def spans_text(spans: Column) -> Column:
