@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Rows are worked on in slices of about this many bytes, which bounds memory; a longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))

@@ -15,7 +15,7 @@ from quire.llm.pii import KINDS, personal_data, spans_text
 from quire.llm.sharding import pack_groups, part_of
 from quire.llm.similar import similar_texts
 from quire.llm.token_counts import count_after_edits, share_counter, token_tree
-from quire.llm.tokens import decode_tokens, encode_text, share_vocabulary, tokens_text
+from quire.llm.tokens import encode_and_decode, share_vocabulary, tokens_text
 from quire.llm.urls import judge_urls
 from quire.operators.ids import number_rows
 from quire.session import save_table
@@ -100,10 +100,10 @@ def rank_file() -> str:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens, and digests of the ids and the decoded bytes."""
     vocabulary = share_vocabulary(spark, rank_file())
-    documents = _read(spark, tables_dir, "documents").select("doc_id", encode_text(vocabulary, "text").alias("tokens"))
-    return documents.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                            F.sha2(tokens_text(F.col("tokens")), 256).alias("ids_sha256"),
-                            F.sha2(decode_tokens(vocabulary, "tokens"), 256).alias("decoded_sha256"))
+    documents = _read(spark, tables_dir, "documents").select("doc_id", encode_and_decode(vocabulary, "text").alias("both"))
+    return documents.select("doc_id", F.size("both.tokens").cast("long").alias("n_tokens"),
+                            F.sha2(tokens_text(F.col("both.tokens")), 256).alias("ids_sha256"),
+                            F.sha2("both.decoded", 256).alias("decoded_sha256"))
 
 
 def edited_token_counts(documents: DataFrame, ranks: str) -> DataFrame:

@@ -182,4 +182,5 @@ def identify_language(model: LanguageModel, text: Column | str, spark) -> Column
     if not model.languages:
         return nothing
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(r"\p{L}"), closest(text)).otherwise(nothing)
+    # Spark repeats deterministic functions in every filter and column that uses their result.
+    return F.when(text.rlike(r"\p{L}"), closest.asNondeterministic()(text)).otherwise(nothing)

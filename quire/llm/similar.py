@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from quire.llm.arrays import mix, shingle_sets
 from quire.llm.components import connected_components
 from quire.llm.sieve import build_sieve, may_hold
-from quire.session import save_table
+from quire.session import release_shuffles, save_table
 
 # A shingle counts as common when so many texts of one batch have it; the most common ones, up to this number,
 # are ordered last. The order moves work, never results, so any list of common shingles is right.
@@ -131,6 +131,7 @@ def _postings(groups: DataFrame, percent: int) -> DataFrame:
     """
     posted = groups.select("prefix_group", "size", F.posexplode("prefix").alias("place", "shingle"))
     shared = save_table(posted.groupBy("shingle").count().where("count > 1").select("shingle"), "shared")
+    release_shuffles(groups.sparkSession)
     posted = posted.where(may_hold(build_sieve(shared), "shingle"))
     band = F.floor(F.log("size") / F.log(F.lit(100 / percent)))
     banded = save_table(posted.join(shared, "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
@@ -218,11 +219,14 @@ def similar_texts(rows: DataFrame, text: str = "text", words: int = 5, percent:
     whole = (texts.withColumn("text_hash", F.xxhash64("text"))
              .where(may_hold(build_sieve(wanted.select("text_hash")), "text_hash")).groupBy("text_hash").agg(F.first("text").alias("text"))
              .join(wanted, "text_hash").select("node", _whole_sets(F.col("text"), words).alias("shingles")))
+    release_shuffles(spark)
     sets = save_table(whole, "sets")
+    release_shuffles(spark)
 
     members = members.drop("text_hash")
     links = save_table(_verify(_star_pairs(postings, candidates.select("prefix_group", "node"), percent), sets, percent), "links")
     component = connected_components(links)
+    release_shuffles(spark)
     more = _verify(_open_pairs(postings, candidates.drop("text_hash"), sets, component, percent), sets, percent)
     component = connected_components(links.union(more))
     return (distinct.select("text_hash", "size", "node").join(component, "node", "left")

@@ -26,7 +26,10 @@ from quire.llm.arrays import byte_run_hashes, gather_runs, utf8_slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A worker forgets its encoded words when it knows this many.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_500_000
+
+# Words that one recursive query encodes; this bounds its memory.
+QUERY_WORDS = 20_000
 
 # The recursive query copies a word for every contraction, so longer words go to the tokenizer library.
 LONG_WORD_BYTES = 500
@@ -104,7 +107,7 @@ class Vocabulary:
             self._merges = pa.table({"pair": pair, "merged": merged.astype(np.int32)})
             self._pieces = pa.table({"token": pa.array(self.ranks.values(), pa.int32()),
                                      "piece": [token.decode("latin-1") for token in self.ranks]})
-            self._database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+            self._database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
             for name in ("merges", "pieces"):
                 self._database.register("given", getattr(self, f"_{name}"))
                 self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
@@ -149,16 +152,17 @@ class Vocabulary:
                 out[number] = np.array(library.encode_ordinary(word.decode()), np.int32)
             else:
                 short.append(number)
-        if short:
-            sizes = np.cumsum([0] + [len(words[n]) for n in short]).astype(np.int32)
-            singles = self.single[np.frombuffer(b"".join(words[n] for n in short), np.uint8)]
-            table = pa.table({"word": np.arange(len(short), dtype=np.int32),
+        for first in range(0, len(short), QUERY_WORDS):
+            part = short[first : first + QUERY_WORDS]
+            sizes = np.cumsum([0] + [len(words[n]) for n in part]).astype(np.int32)
+            singles = self.single[np.frombuffer(b"".join(words[n] for n in part), np.uint8)]
+            table = pa.table({"word": np.arange(len(part), dtype=np.int32),
                               "tokens": pa.ListArray.from_arrays(pa.array(sizes), pa.array(singles))})
             self.database.register("words", table)
             found = self.database.sql(MERGE_WORDS).to_arrow_table()["tokens"].combine_chunks()
             self.database.unregister("words")
             bounds, values = found.offsets.to_numpy(), found.values.to_numpy()
-            for k, number in enumerate(short):
+            for k, number in enumerate(part):
                 out[number] = values[bounds[k] : bounds[k + 1]]
         return out
 
@@ -231,6 +235,22 @@ def encode_text(vocabulary: Broadcast, text: Column | str) -> Column:
     return encode(text)
 
 
+def encode_and_decode(vocabulary: Broadcast, text: Column | str) -> Column:
+    """A struct of a text's ``tokens`` and the bytes ``decoded`` from them, worked out side by side in one worker."""
+
+    @arrow_udf("struct<tokens:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoded, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.binary())]
+        for _, _, data, offsets in utf8_slices(texts):
+            tokens, bounds = vocabulary.value.encode(data, offsets)
+            encoded.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens)))
+            decoded.append(pa.array(vocabulary.value.decode(tokens, bounds), pa.binary()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(encoded), pa.concat_arrays(decoded)], names=["tokens", "decoded"])
+
+    # Spark repeats deterministic functions in every filter and column that uses their result.
+    return both.asNondeterministic()(text)
+
+
 def decode_tokens(vocabulary: Broadcast, tokens: Column | str) -> Column:
     """The bytes that token ids stand for."""
 
