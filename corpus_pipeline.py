@@ -14,7 +14,7 @@ from quire.llm.jobs import rank_file
 from quire.llm.language import UNDETERMINED, identify_language, learn_languages
 from quire.llm.pii import redact_personal_data
 from quire.llm.similar import keep_one_of_similar
-from quire.llm.tokens import decode_tokens, encode_text, share_vocabulary
+from quire.llm.tokens import encode_and_decode, share_vocabulary
 from quire.session import save_table
 
 
@@ -41,10 +41,11 @@ def redact_pii(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the text's token ids and their number; documents whose ids do not decode to the text would be lost in training and go."""
+    """Add the text's token ids and their number; the text becomes what the ids decode to."""
     vocabulary = share_vocabulary(spark, rank_file())
-    encoded = docs.withColumn("tokens", encode_text(vocabulary, "text")).withColumn("n_tokens", F.size("tokens"))
-    return encoded.where(decode_tokens(vocabulary, "tokens") == F.encode("text", "utf-8"))
+    both = docs.withColumn("both", encode_and_decode(vocabulary, "text"))
+    return both.withColumns({"text": F.decode("both.decoded", "utf-8"), "tokens": F.col("both.tokens"),
+                             "n_tokens": F.size("both.tokens")}).drop("both")
 
 
 STAGES = [

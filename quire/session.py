@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import gc
 import sys
 import tempfile
 import uuid
@@ -70,6 +71,16 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so when the driver's garbage collector finds them unused, which by
+    itself may take half an hour; call this after a step that shuffled much.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def ship_package() -> None:
     """Make functions of this package usable in Python workers that lack it.
 
