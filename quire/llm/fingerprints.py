@@ -2,7 +2,7 @@
 
 The lexicon holds the terms whose share of texts lies in a band: rarer ones are
 often misspelt, more frequent ones say little. Each random subset of it gives one
-hash over a text's sorted distinct terms. Small subsets often escape an edit, so
+hash over a text's distinct terms, whatever their order. Small subsets often escape an edit, so
 the share of equal hashes tells how much two texts have in common.
 """
 
@@ -43,18 +43,19 @@ def fingerprint_texts(rows: DataFrame, keys: list[str], text: str, lexicon: Data
     lexicon, NULL and empty ones included, the first hash is that of the whole text.
     """
     every = F.xxhash64(F.lit(""))
-    known = lexicon.where(F.col("term") != every).union(rows.sparkSession.range(1).select(every))
-    known = known.withColumn("subset", subset_of(F.col("term")))
-    words = rows.select(*keys, F.xxhash64(F.coalesce(text, F.lit(""))).alias("whole"), F.explode_outer(terms(F.col(text))).alias("word"))
+    known = lexicon.where(F.col("term") != every).select("term", subset_of(F.col("term")).alias("subset"))
+    known = known.union(rows.sparkSession.range(1).select(every, F.lit(SUBSETS + 1)))
+    rows = rows.select(*keys, F.col(text).alias("content"), F.monotonically_increasing_id().alias("row"))
+    words = rows.select(*keys, "row", F.xxhash64(F.coalesce("content", F.lit(""))).alias("whole"),
+                        F.explode_outer(terms(F.col("content"))).alias("word"))
     met = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(known), "term")
-    sets = met.groupBy(*keys).agg(F.first("whole").alias("whole"),
-                                  F.array_sort(F.collect_set(F.when(F.col("term") != every, F.struct("subset", "term")))).alias("terms"))
-    chosen = F.explode_outer(F.array(F.filter("terms", lambda t: t["subset"] < SUBSETS))).alias("chosen")
-    sets = sets.select(*keys, F.when(F.size("terms") == 0, F.col("whole")).otherwise(F.xxhash64("terms")).alias("all"), chosen)
-    nothing = F.xxhash64(F.array())
-    hashes = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda number: F.nullif(
-        F.xxhash64(F.filter("chosen", lambda t: t["subset"] == number)), nothing))
-    return sets.select(*keys, F.concat(F.array("all"), hashes).alias("hashes"))
+    # One number for a subset's terms in any order. It fits Spark's hash aggregation, where lists of terms would be sorted by row.
+    parts = met.groupBy(*keys, "row", "whole", "subset").agg(F.bit_xor("term").alias("terms"))
+    sets = parts.groupBy(*keys).agg(F.first("whole").alias("whole"), F.array_sort(F.collect_set(
+        F.when(F.col("subset") <= SUBSETS, F.struct("subset", "terms")))).alias("parts"))
+    by_subset = F.map_from_entries("parts")
+    hashes = [F.element_at(by_subset, F.lit(number)) for number in range(SUBSETS)]
+    return sets.select(*keys, F.array(F.when(F.size("parts") == 0, F.col("whole")).otherwise(F.xxhash64("parts")), *hashes).alias("hashes"))
 
 
 def subset_of(term: Column) -> Column:
