@@ -140,7 +140,8 @@ def save_catalog(catalog: Catalog, folder: str, source: str | None = None, chang
     With ``changed`` (the (venue_id, year) pairs whose rows differ from the
     catalog in ``source``), only those partitions are written; the others are
     listed in the partition manifest as shared with the folders already holding
-    them, so a small merge into a large catalog writes little.
+    them, so a small merge into a large catalog writes little. No pairs at all
+    mean that only the other tables are new.
     """
     if source is not None:
         target, origin = _normalise(folder), _normalise(source)

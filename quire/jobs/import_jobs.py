@@ -20,10 +20,10 @@ from quire.operators.ids import counter_value, number_rows
 from quire.plans import mapping
 from quire.plans.importer import (
     ImportInputs,
+    check_rows,
     import_batches,
     import_counts,
     member_uses,
-    prepare_rows,
     quarantine_summary,
 )
 from quire.plans.specs import validate_import_specs
@@ -196,7 +196,7 @@ def spec_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of valid batches that fail a check; writes the quarantine table."""
     catalog = load_catalog(spark, tables_dir)
-    rows = prepare_rows(catalog, import_inputs(spark, tables_dir))
+    rows = check_rows(catalog, import_inputs(spark, tables_dir))
     quarantine = rows.where(F.col("_batch_valid") & F.col("field").isNotNull()).select(
         "batch_id", "group_rank", "sheet", "row_index", "field", "reason")
     target = fresh_dir(spark, "quarantine")
@@ -211,20 +211,21 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     the rows one by one.
     """
     catalog = load_catalog(spark, tables_dir)
-    return quarantine_summary(prepare_rows(catalog, import_inputs(spark, tables_dir)))
+    return quarantine_summary(check_rows(catalog, import_inputs(spark, tables_dir)))
 
 
 def grown_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type and category members after adding every unseen name the import uses."""
     catalog = load_catalog(spark, tables_dir)
-    rows = checkpoint(prepare_rows(catalog, import_inputs(spark, tables_dir)))
+    rows = checkpoint(check_rows(catalog, import_inputs(spark, tables_dir)))
     types = grow_members(catalog.article_types, catalog.id_counters, "article_types",
                          member_uses(rows, "type_name"), mapping.IMPORT_ORDER)
     categories = grow_members(catalog.categories, types.id_counters, "categories",
                               member_uses(rows, "category_name"), mapping.IMPORT_ORDER)
     target = fresh_dir(spark, "members")
     save_catalog(catalog.replace(article_types=types.members, categories=categories.members,
-                                 id_counters=categories.id_counters), target, source=tables_dir)
+                                 id_counters=categories.id_counters),
+                 target, source=tables_dir, changed=catalog.articles.limit(0))
     return types.outcomes.select(F.lit("article_types").alias("table_name"), "id", "name", "new").unionByName(
         categories.outcomes.select(F.lit("categories").alias("table_name"), "id", "name", "new"))
 

@@ -77,29 +77,37 @@ def listing_records(groups: DataFrame, abstract_files: DataFrame) -> DataFrame:
     return read_abstracts(abstract_files.join(listings, "path", "left_semi"))
 
 
-def abstract_matches(base: DataFrame, abstract_files: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """Per row: the deduplicated listing body whose key equals the row title's key."""
-    if records is None:
-        records = listing_records(base, abstract_files)
+def with_abstracts(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``abstract``, the deduplicated listing body whose key equals the title's key, and ``abstract_matched``."""
     bodies = dedupe_abstracts(records).select(
-        F.col("path").alias("abstracts_path"), F.col("normalized_title").alias("_key"), "body",
-        F.lit(True).alias("_abstract_matched"))
-    keyed = base.select(*ROW_KEY, "abstracts_path", normalize_title("title").alias("_key"))
-    joined = keyed.join(bodies, ["abstracts_path", "_key"], "left")
-    return joined.select(*ROW_KEY, F.coalesce("body", F.lit("")).alias("abstract"),
-                         F.coalesce("_abstract_matched", F.lit(False)).alias("matched"))
+        F.col("path").alias("abstracts_path"), F.col("normalized_title").alias("_key"), F.col("body").alias("_body"),
+        F.lit(True).alias("_found"))
+    joined = rows.withColumn("_key", normalize_title("title")).join(bodies, ["abstracts_path", "_key"], "left")
+    return joined.withColumns({"abstract": F.coalesce("_body", F.lit("")),
+                               "abstract_matched": F.coalesce("_found", F.lit(False))}).drop("_key", "_body", "_found")
 
 
-def summary_matches(base: DataFrame, groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Per row: the SUMMARY of the highest summary-sheet row whose title key matches."""
+def abstract_matches(base: DataFrame, abstract_files: DataFrame) -> DataFrame:
+    """Per row: its abstract, and whether the listing has its title."""
+    found = with_abstracts(base, listing_records(base, abstract_files))
+    return found.select(*ROW_KEY, "abstract", F.col("abstract_matched").alias("matched"))
+
+
+def with_summaries(rows: DataFrame, groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Add ``summary``, that of the highest summary-sheet row whose title key matches, and ``summary_matched``."""
     summaries = _sheet_rows_of(groups, sheet_rows, "summaries_sheet").select(
-        *GROUP_KEY, "row_index", normalize_title(cell_text("TITLE")).alias("_key"), cell_text("SUMMARY").alias("summary"))
+        *GROUP_KEY, "row_index", normalize_title(cell_text("TITLE")).alias("_key"), cell_text("SUMMARY").alias("_summary"))
     best = summaries.where(F.col("_key").isNotNull()).groupBy(*GROUP_KEY, "_key").agg(
-        F.max_by("summary", "row_index").alias("summary"), F.lit(True).alias("_summary_matched"))
-    keyed = base.select(*ROW_KEY, normalize_title("title").alias("_key"))
-    joined = keyed.join(best, [*GROUP_KEY, "_key"], "left")
-    return joined.select(*ROW_KEY, F.coalesce("summary", F.lit("")).alias("summary"),
-                         F.coalesce("_summary_matched", F.lit(False)).alias("matched"))
+        F.max_by("_summary", "row_index").alias("_summary"), F.lit(True).alias("_found"))
+    joined = rows.withColumn("_key", normalize_title("title")).join(best, [*GROUP_KEY, "_key"], "left")
+    return joined.withColumns({"summary": F.coalesce("_summary", F.lit("")),
+                               "summary_matched": F.coalesce("_found", F.lit(False))}).drop("_key", "_summary", "_found")
+
+
+def summary_matches(base: DataFrame, groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Per row: its summary, and whether the summaries sheet has its title."""
+    found = with_summaries(base, groups, sheet_rows)
+    return found.select(*ROW_KEY, "summary", F.col("summary_matched").alias("matched"))
 
 
 def file_matches(base: DataFrame, document_files: DataFrame) -> DataFrame:
@@ -119,18 +127,20 @@ def map_fields(groups: DataFrame, sheet_rows: DataFrame, abstract_files: DataFra
                extractor=None, records: DataFrame | None = None) -> DataFrame:
     """Every paper row with its raw fields, abstract, summary, file and content.
 
-    The paper rows feed four lookups, so they are materialised once.
+    Abstracts and summaries are looked up on the rows themselves. Files are
+    found on the side, since a row may have several candidates, so the paper
+    rows are materialised once.
     """
     base = checkpoint(base_fields(paper_rows(groups, sheet_rows)))
-    abstracts = abstract_matches(base, abstract_files, records).select(*ROW_KEY, "abstract")
-    summaries = summary_matches(base, groups, sheet_rows).select(*ROW_KEY, "summary")
+    if records is None:
+        records = listing_records(base, abstract_files)
     files = file_matches(base, document_files).select(*ROW_KEY, "pdf_file")
     wanted = files.where(F.col("pdf_file").isNotNull()).select(F.col("pdf_file").alias("path")).distinct()
     landed = document_files.join(wanted, "path", "left_semi")
     bodies = latest_bodies(extract_documents(landed, extractor)).select(
         F.col("path").alias("pdf_file"), F.col("body").alias("content"))
-    mapped = (base.join(abstracts, ROW_KEY, "left").join(summaries, ROW_KEY, "left")
-              .join(files, ROW_KEY, "left").join(bodies, "pdf_file", "left"))
+    described = with_summaries(with_abstracts(base, records), groups, sheet_rows).drop("abstract_matched", "summary_matched")
+    mapped = described.join(files, ROW_KEY, "left").join(bodies, "pdf_file", "left")
     return mapped.withColumn("content", F.coalesce("content", F.lit("")))
 
 

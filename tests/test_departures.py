@@ -69,3 +69,14 @@ def test_work_folder_without_setting(spark):
     fresh = spark.newSession()
     fresh.conf.unset("spark.checkpoint.dir") if fresh.conf.isModifiable("spark.checkpoint.dir") else None
     assert work_dir(fresh)
+
+
+def test_new_members_leave_article_files_alone(spark, sf0001, tmp_path):
+    catalog = load_catalog(spark, sf0001)
+    target = str(tmp_path / "catalog")
+    venues = catalog.venues.where("id = 1")
+    save_catalog(catalog.replace(venues=venues), target, source=sf0001, changed=catalog.articles.limit(0))
+    assert not list((tmp_path / "catalog" / "articles.parquet").rglob("*.parquet"))
+    saved = load_catalog(spark, target)
+    assert saved.venues.count() == 1
+    assert sorted(r.id for r in saved.articles.select("id").collect()) == sorted(r.id for r in catalog.articles.select("id").collect())
