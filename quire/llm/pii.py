@@ -34,7 +34,15 @@ _EMAIL_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+# Looks ahead only, since an account may begin inside words that look like one.
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)\b)")
+# Characters of an IBAN by country, with the countries that use IBANs without being in the registry.
+_IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _LOCAL_PHONE = re.compile(r"(?<![0-9+)\x20-])\x20?\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
@@ -53,6 +61,19 @@ def mod_97(account: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _accounts(text: str):
+    free = 0
+    for m in _IBAN.finditer(text):
+        # Words in capitals may follow the account, so it can end at any blank.
+        account = m[1] if m.start() >= free else ""
+        while account:
+            if len(account) - account.count(" ") == _IBAN_SIZES.get(account[:2]) and mod_97(account):
+                free = m.start() + len(account)
+                yield m.start(), free
+                break
+            account = account.rpartition(" ")[0]
+
+
 def _emails(text: str):
     free = 0
     at = text.find("@")
@@ -82,9 +103,8 @@ def _spans(text: str):
         for m in _PHONE.finditer(text):
             if 10 <= len(_NOT_DIGITS.sub("", m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0]):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _LOCAL_PHONE.finditer(text):
         yield "local_phone", m.start() + (m[0][0] == " "), m.end()
 

@@ -15,7 +15,7 @@ from quire.llm.decontaminate import benchmark_matches
 from quire.llm.fingerprints import build_lexicon, fingerprint_texts
 from quire.llm.language import build_model, identify_language
 from quire.llm.licenses import scan_licenses
-from quire.llm.pii import personal_data, redact_personal_data
+from quire.llm.pii import find_spans, personal_data, redact_personal_data
 from quire.llm.sharding import pack_groups, part_of
 from quire.llm.similar import keep_one_of_similar, similar_texts
 from quire.llm.token_counts import count_after_edits, share_counter, token_tree
@@ -121,6 +121,15 @@ def test_personal_data(spark):
     assert "@" not in first.clean and [r.clean for r in rest] == ODD and not any(r.spans for r in rest)
 
 
+@pytest.mark.parametrize("after", ["BIC", "SWIFT", "BANK CODE", "DE89 3704 0044 0532 0130 00", ""])
+def test_accounts_end_before_words_in_capitals(after):
+    # Account numbers made up for the documentation of IBANs, and a reference made up here.
+    for account in ("ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034"):
+        text = f"REF AB12 3456 7890 {account} {after}"
+        found = [text[s["start"]:s["stop"]] for s in find_spans(text) if s["kind"] == "iban"]
+        assert found == [account] + [after] * after.startswith("DE89")
+
+
 def test_license_notices(spark):
     found = scan_licenses(frame(spark, ["Text\nReleased under the MIT license!\nMore", "MIT", *ODD])).collect()
     assert [(r.doc_id, r.line, r.license, r.dice) for r in found] == [(0, 1, "MIT", 1.0)]
