@@ -164,6 +164,12 @@ def test_url_verdicts(spark):
     assert (got[None].host, got["no scheme"].path, got["http://com"].verdict) == ("", "", "allow")
 
 
+def test_a_rare_blocked_segment_leaves_its_siblings_allowed(spark):
+    urls = [f"http://example.com/{'de' if k < 10 else 'en' if k % 2 else 'fr'}/{k}" for k in range(1000)]
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), "url", {"example.com/de/": "block"})
+    assert {(r.verdict, r.template) for r in got.collect()} == {("block", "/de/*"), ("allow", "/*/*")}
+
+
 @pytest.mark.parametrize("job", [jobs.document_languages, jobs.document_personal_data, jobs.benchmark_leaks, jobs.document_shards,
                                  jobs.similar_documents, jobs.document_tokens, jobs.license_notices, jobs.document_fingerprints, jobs.page_verdicts])
 def test_jobs_take_odd_tables(spark, job):
