@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 
 import pytest
 import tiktoken
@@ -14,7 +15,7 @@ from quire.llm import jobs
 from quire.llm.decontaminate import benchmark_matches
 from quire.llm.fingerprints import build_lexicon, fingerprint_texts
 from quire.llm.language import build_model, identify_language
-from quire.llm.licenses import scan_licenses
+from quire.llm.licenses import NOTICES, scan_licenses
 from quire.llm.pii import find_spans, personal_data, redact_personal_data
 from quire.llm.sharding import pack_groups, part_of
 from quire.llm.similar import keep_one_of_similar, similar_texts
@@ -135,6 +136,15 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.line, r.license, r.dice) for r in found] == [(0, 1, "MIT", 1.0)]
 
 
+def test_license_notices_among_other_words_and_over_lines(spark):
+    mit, gpl = (max((t for name, t in NOTICES if name == license), key=len) for license in ("MIT", "GPL-3.0"))
+    texts = ["Copyright 2020 Foo Bar. Released under the MIT License. Licensed under CC BY 4.0, too.", "Title\n\n" + textwrap.fill(mit, 70), f"See: {gpl} End.",
+             "Released under\nthe BSD License", "Released by them under a license"]
+    found = scan_licenses(frame(spark, texts)).collect()
+    assert sorted((r.doc_id, r.line, r.license, r.dice) for r in found) == [
+        (0, 0, "CC-BY-4.0", 1.0), (0, 0, "MIT", 1.0), (1, 2, "MIT", 1.0), (2, 0, "GPL-3.0", 1.0), (3, 0, "BSD", 1.0)]
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     rows = frame(spark, [*ODD, "one two three four", "one two five six", "one two five six"])
     found = {r.doc_id: r.hashes for r in fingerprint_texts(rows, ["doc_id"], "text", build_lexicon(rows, most=0.9)).collect()}
