@@ -4,6 +4,9 @@ The lexicon holds the terms whose share of texts lies in a band: rarer ones are
 often misspelt, more frequent ones say little. Each random subset of it gives one
 hash over a text's distinct terms, whatever their order. Small subsets often escape an edit, so
 the share of equal hashes tells how much two texts have in common.
+
+The terms of a large group of near copies are all too frequent for the band. A text
+with few terms in the band therefore uses its other terms in subsets where it has none.
 """
 
 from __future__ import annotations
@@ -15,6 +18,9 @@ from pyspark.sql import functions as F
 LEAST_SHARE = 0.002
 MOST_SHARE = 0.1
 
+# A text has few terms in the band when they are less than this part of its distinct terms.
+FEW = 1 / 3
+
 # Random subsets of the lexicon by the terms' places on a wheel: six of 16 places, twelve of 4, and twelve of 1.
 WHEEL = 512
 SUBSETS = 30
@@ -29,30 +35,39 @@ def terms(text: Column) -> Column:
 
 
 def build_lexicon(texts: DataFrame, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> DataFrame:
-    """Hashes of the terms in the band, over all rows, as one column ``term``."""
-    total = texts.count()
-    counts = (texts.select(F.explode_outer(terms(F.col(text))).alias("word")).select(F.xxhash64("word").alias("term"))
-              .groupBy("term").count())
-    return counts.where(F.col("count").between(max(2, total * least), total * most)).select("term")
+    """Hashes of the terms in the band, as one column ``term``.
+
+    Copies count towards the least share, as a repeated term is not misspelt, but
+    not towards the most: a large group of copies does not make its terms common.
+    """
+    texts = texts.groupBy(F.col(text).alias("content")).agg(F.count("*").alias("copies"))
+    rows, distinct = texts.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")).first()
+    counts = (texts.select("copies", F.explode_outer(terms(F.col("content"))).alias("word"))
+              .groupBy(F.xxhash64("word").alias("term")).agg(F.sum("copies").alias("copies"), F.count("*").alias("texts")))
+    return counts.where((F.col("copies") >= max(2, rows * least)) & (F.col("texts") <= distinct * most)).select("term")
 
 
 def fingerprint_texts(rows: DataFrame, keys: list[str], text: str, lexicon: DataFrame) -> DataFrame:
     """``keys`` and ``hashes``, one row per distinct key: a hash of all terms, then one per subset, NULL without a term.
 
-    Rows with equal keys must have equal texts. When a text has no term of the
-    lexicon, NULL and empty ones included, the first hash is that of the whole text.
+    Rows with equal keys must have equal texts. When a text has no term at all,
+    NULL and empty ones included, the first hash is that of the whole text.
     """
-    every = F.xxhash64(F.lit(""))
-    known = lexicon.where(F.col("term") != every).select("term", subset_of(F.col("term")).alias("subset"))
-    known = known.union(rows.sparkSession.range(1).select(every, F.lit(SUBSETS + 1)))
     rows = rows.select(*keys, F.col(text).alias("content"), F.monotonically_increasing_id().alias("row"))
     words = rows.select(*keys, "row", F.xxhash64(F.coalesce("content", F.lit(""))).alias("whole"),
                         F.explode_outer(terms(F.col("content"))).alias("word"))
-    met = words.withColumn("term", F.xxhash64("word")).join(F.broadcast(known), "term")
+    met = words.select(*keys, "row", "whole", F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).join(
+        F.broadcast(lexicon.select("term", F.col("term").alias("telling"))), "term", "left")
     # One number for a subset's terms in any order. It fits Spark's hash aggregation, where lists of terms would be sorted by row.
-    parts = met.groupBy(*keys, "row", "whole", "subset").agg(F.bit_xor("term").alias("terms"))
-    sets = parts.groupBy(*keys).agg(F.first("whole").alias("whole"), F.array_sort(F.collect_set(
-        F.when(F.col("subset") <= SUBSETS, F.struct("subset", "terms")))).alias("parts"))
+    parts = met.groupBy(*keys, "row", "whole", subset_of(F.col("term")).alias("subset")).agg(
+        F.bit_xor("telling").alias("telling"), F.bit_xor("term").alias("terms"),
+        F.count("telling").alias("n_telling"), F.count("term").alias("n_terms"))
+    sets = parts.groupBy(*keys).agg(
+        F.first("whole").alias("whole"), (F.sum("n_telling") < F.sum("n_terms") * FEW).alias("few"),
+        F.array_sort(F.collect_set(F.when(F.col("n_terms") > 0, F.struct("subset", "telling", "terms")))).alias("parts"))
+    used = F.transform("parts", lambda p: F.struct(p["subset"].alias("subset"), F.coalesce(
+        p["telling"], F.when(F.col("few"), p["terms"])).alias("terms")))
+    sets = sets.withColumn("parts", F.filter(used, lambda p: p["terms"].isNotNull()))
     by_subset = F.map_from_entries("parts")
     hashes = [F.element_at(by_subset, F.lit(number)) for number in range(SUBSETS)]
     return sets.select(*keys, F.array(F.when(F.size("parts") == 0, F.col("whole")).otherwise(F.xxhash64("parts")), *hashes).alias("hashes"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import jobs
 from quire.llm.decontaminate import benchmark_matches
-from quire.llm.fingerprints import build_lexicon, fingerprint_texts
+from quire.llm.fingerprints import build_lexicon, fingerprint_texts, likeness
 from quire.llm.language import build_model, identify_language
 from quire.llm.licenses import NOTICES, scan_licenses
 from quire.llm.pii import find_spans, personal_data, redact_personal_data
@@ -152,6 +152,19 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert found[0] == found[1] and found[4] == found[5] and found[10] == found[11] and found[9] != found[10]
 
 
+def test_near_copies_in_a_large_group_are_alike(spark):
+    draw = random.Random(3)
+    words = [f"w{k}" for k in range(2000)]
+    base = draw.sample(words, 200)
+    copies = [" ".join([*base[:k], draw.choice(words), *base[k + 1:]]) for k in range(40)]
+    rows = frame(spark, [*copies, *[" ".join(base)] * 20, *(" ".join(draw.sample(words, 100)) for _ in range(80))])
+    found = fingerprint_texts(rows, ["doc_id"], "text", build_lexicon(rows)).where("doc_id in (0, 1, 50, 100, 101)")
+    pairs = found.alias("a").join(found.alias("b"), F.col("a.doc_id") < F.col("b.doc_id"))
+    alike = {(r.a, r.b): r.l for r in pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"),
+                                                  likeness(F.col("a.hashes"), F.col("b.hashes")).alias("l")).collect()}
+    assert min(alike[0, 1], alike[0, 50], alike[1, 50]) > 0.5 and alike[100, 101] < 0.1
+
+
 def test_shards_are_even_and_keep_groups(spark):
     draw = random.Random(2)
     sizes = {group: draw.randint(1, 500) for group in range(400)}
