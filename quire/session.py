@@ -7,8 +7,9 @@ import gc
 import sys
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +91,22 @@ def ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+class _Packed:
+    """A value that broadcasts carry with the code of its class, where plain pickling would only name the class."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast ``value``, which may be of a class of this package, to workers that lack the package."""
+    ship_package()
+    return spark.sparkContext.broadcast(_Packed(value))
+
+
 def whole_seconds(now: _dt.datetime) -> _dt.datetime:
     """A run time cut to whole seconds, as every write stamp is."""
     return now.replace(microsecond=0)
