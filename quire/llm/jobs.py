@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.clusters import cluster_vectors
 from quire.llm.decontaminate import benchmark_matches
 from quire.llm.fingerprints import build_lexicon, fingerprint_text, fingerprint_texts, likeness
 from quire.llm.language import identify_language, learn_languages
@@ -17,8 +20,11 @@ from quire.llm.similar import similar_texts
 from quire.llm.token_counts import count_after_edits, share_counter, token_tree
 from quire.llm.tokens import encode_and_decode, share_vocabulary, tokens_text
 from quire.llm.urls import judge_urls
+from quire.llm.vector_codes import compress_vectors
+from quire.llm.vectors import joined_numbers
+from quire.llm.warc import header_value, read_archive, write_archive
 from quire.operators.ids import number_rows
-from quire.session import save_table
+from quire.session import fresh_dir, save_table
 
 
 def _read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -172,3 +178,44 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by which rule, or else by which path template."""
     return judge_urls(_read(spark, tables_dir, "pages").select("page_id", "url"), "url", URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with its error, that of its label, and a digest of the codebooks.
+
+    A NULL label counts as a label of its own.
+    """
+    embeddings = _read(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    found = compress_vectors(embeddings, "vec_id", "embedding", parts=16, entries=64, rounds=2)
+    rows = save_table(found.rows, "codes")
+    labels = rows.groupBy(F.col("label").alias("name")).agg(F.sum(F.col("error").cast("decimal(38,0)")).cast("long").alias("label_error"))
+    digest = hashlib.sha256(joined_numbers(found.codebooks.reshape(-1)).encode()).hexdigest()
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster of 16, its squared distance, the sums of these, and a digest of its centroid."""
+    found = cluster_vectors(_read(spark, tables_dir, "embeddings").select("vec_id", "embedding"), "vec_id", "embedding", clusters=16, rounds=3)
+    sums = {row["cluster"]: int(row["inertia"]) for row in
+            found.rows.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()}
+    digests = [hashlib.sha256(joined_numbers(centroid).encode()).hexdigest() for centroid in found.centroids]
+    clusters = spark.createDataFrame([(number, inertia, sum(sums.values()), digests[number]) for number, inertia in sums.items()],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.rows.select("vec_id", "cluster", "distance").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+# The capture time that archived pages carry, as the table of pages has none.
+CAPTURED_AT = _dt.datetime(2030, 1, 1)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it comes back from a new archive: its payload's size and digest, and the page that it revisits, if any."""
+    folder = fresh_dir(spark, "archive")
+    write_archive(_read(spark, tables_dir, "pages").select("page_id", "url", "html"), folder, "page_id", "url", "html", CAPTURED_AT)
+    page_id = header_value("header", "WARC-Record-ID")
+    return read_archive(spark, folder).select(
+        F.when(page_id != "", page_id).cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.regexp_replace(header_value("header", "WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
+        header_value("header", "WARC-Type").alias("record_type"), header_value("header", "WARC-Refers-To").cast("long").alias("refers_to"))
