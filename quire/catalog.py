@@ -7,6 +7,7 @@ saving it to a new folder is the commit and dropping it the rollback.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import os
 from urllib.parse import urlparse
 
@@ -165,5 +166,22 @@ def save_catalog(catalog: Catalog, folder: str, source: str | None = None, chang
         writer.parquet(table_path(folder, name))
 
 
+def compact_catalog(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Write the catalog in ``folder`` to the new folder ``target`` so that it shares no files with others.
+
+    Afterwards ``target`` can be read alone, and older folders may go once no other
+    catalog names them; they are left as they are. Returns table_name, rows_before and rows_after.
+    """
+    before = load_catalog(spark, folder)
+    save_catalog(before, target, source=folder)
+    counts = [_row_count(rows, name, "rows_before").join(_row_count(read_table(spark, target, name), name, "rows_after"), "table_name")
+              for name, rows in before.tables().items()]
+    return checkpoint(functools.reduce(DataFrame.unionByName, counts))
+
+
+def _row_count(rows: DataFrame, table_name: str, column: str) -> DataFrame:
+    return rows.agg(F.count(F.lit(1)).alias(column)).select(F.lit(table_name).alias("table_name"), column)
+
+
 def _same_partition(rows: DataFrame, pairs: DataFrame) -> Column:
     return rows["venue_id"].eqNullSafe(pairs["_venue_id"]) & rows["year"].eqNullSafe(pairs["_year"])

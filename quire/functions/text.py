@@ -50,6 +50,11 @@ def normalize_title(c: Column | str) -> Column:
     return F.lower(compress_whitespace(strip_punctuation(strip_edges(c))))
 
 
+def terms(c: Column | str) -> Column:
+    """The search terms of a text in order: runs of letters and decimal digits, in lower case; none for NULL."""
+    return F.transform(F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
+
+
 def truncate_quote(c: Column) -> Column:
     """Text quoted in an error message: over 20 characters become 17 plus '...'."""
     return F.when(F.length(c) > 20, F.concat(F.substring(c, 1, 17), F.lit("..."))).otherwise(c)

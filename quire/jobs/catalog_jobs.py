@@ -25,6 +25,7 @@ from quire.functions import (
 from quire.operators import query
 from quire.operators.audit import empty_key_titles, find_duplicate_keys
 from quire.operators.maintain import refresh_normalized_titles, stamp_for_write
+from quire.operators.merge import merge_duplicate_articles
 from quire.operators.predicates import (
     GreaterEqual,
     GreaterThan,
@@ -38,6 +39,7 @@ from quire.operators.predicates import (
     retrieve,
     update_where,
 )
+from quire.operators.search import rising_terms
 from quire.session import fresh_dir, ntz_literal
 
 # The run time every stamping job uses, so results are reproducible.
@@ -446,9 +448,10 @@ SELECT id, title, count(*) OVER (PARTITION BY year, venue_id) AS colliding FROM
 
 def refreshed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles whose stored key disagrees with the rule; writes the refreshed table."""
-    report, rewritten = refresh_normalized_titles(articles(spark, tables_dir))
-    target = fresh_dir(spark, "refreshed-articles")
-    rewritten.write.partitionBy("venue_id", "year").parquet(target)
+    catalog = load_catalog(spark, tables_dir)
+    report, rewritten = refresh_normalized_titles(catalog.articles)
+    changed = catalog.articles.join(report.select("id"), "id", "left_semi")
+    save_catalog(catalog.replace(articles=rewritten), fresh_dir(spark, "refreshed"), source=tables_dir, changed=changed)
     return report
 
 
@@ -479,3 +482,68 @@ UNION ALL SELECT 'venues', count(*) FROM venues
 UNION ALL SELECT 'id_counters', count(*) FROM id_counters
 """
 
+
+
+def requested_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The venue behind every id that articles use and every abbreviation that import groups use."""
+    ids = articles(spark, tables_dir).where("venue_id is not null").select(F.lit("id").alias("by"), F.col("venue_id").cast("string").alias("value"))
+    names = read_table(spark, tables_dir, "import_groups").select(F.lit("abbreviation").alias("by"), F.col("venue_abbreviation").alias("value"))
+    return query.lookup_venues(ids.unionByName(names), read_table(spark, tables_dir, "venues"))
+
+
+LOOKUP_VENUES_SQL = """
+WITH requests AS (SELECT DISTINCT 'id' AS by, CAST(venue_id AS VARCHAR) AS value FROM articles WHERE venue_id IS NOT NULL
+                  UNION SELECT DISTINCT 'abbreviation', venue_abbreviation FROM import_groups)
+SELECT r.by, r.value,
+       (SELECT {'id': v.id, 'name': v.name, 'abbreviation': v.abbreviation} FROM venues v
+        WHERE CASE WHEN r.by = 'id' THEN CAST(v.id AS VARCHAR) ELSE v.abbreviation END = r.value ORDER BY v.id LIMIT 1) AS venue
+FROM requests r
+"""
+
+
+def merged_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every article that shares its natural key, with the one that stays and the one whose fields it takes; writes the catalog."""
+    catalog = load_catalog(spark, tables_dir)
+    report, merged = merge_duplicate_articles(catalog.articles, RUN_TIME)
+    changed = catalog.articles.join(report.select("id"), "id", "left_semi")
+    save_catalog(catalog.replace(articles=merged), fresh_dir(spark, "deduplicated"), source=tables_dir, changed=changed)
+    return report
+
+
+MERGE_DUPLICATE_ARTICLES_SQL = f"""
+WITH keyed AS (SELECT id, last_updated_at, year, venue_id, {normalize_sql('title')} AS k FROM articles
+               WHERE year IS NOT NULL AND venue_id IS NOT NULL AND {normalize_sql('title')} <> '')
+SELECT id, min(id) OVER key AS kept_id, first_value(id) OVER latest AS source_id
+FROM keyed
+WINDOW key AS (PARTITION BY k, year, venue_id),
+       latest AS (PARTITION BY k, year, venue_id ORDER BY last_updated_at DESC, id DESC)
+QUALIFY count(*) OVER key > 1
+"""
+
+
+def yearly_rising_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty terms of each year whose share of articles rose most clearly over the year before."""
+    return rising_terms(articles(spark, tables_dir))
+
+
+# Every term of every article, and how often the article holds it.
+INDEX_SQL = """
+words AS (SELECT id, year, unnest(list_transform(regexp_extract_all(
+              coalesce(title, '') || ' ' || coalesce(abstract, '') || ' ' || coalesce(content, '') || ' ' || coalesce(summary, ''),
+              '[\\p{L}\\p{Nd}]+'), lambda t: lower(t))) AS term FROM articles),
+postings AS (SELECT term, id, count(*) AS n FROM words GROUP BY ALL)
+"""
+
+RISING_TERMS_SQL = f"""
+WITH {INDEX_SQL},
+totals AS (SELECT year, count(*) AS total FROM articles WHERE year IS NOT NULL GROUP BY year),
+held AS (SELECT year, term, count(DISTINCT id) AS n FROM words WHERE year IS NOT NULL GROUP BY ALL),
+met AS (SELECT h.year, h.term, h.n, t.total, coalesce(e.n, 0) AS m, b.total AS before
+         FROM held h JOIN totals t USING (year) JOIN totals b ON b.year = h.year - 1
+         LEFT JOIN held e ON e.year = h.year - 1 AND e.term = h.term),
+grown AS (SELECT *, round((n / total - m / before)
+                          / sqrt((n + m) / (total + before) * (1 - (n + m) / (total + before)) * (1 / total + 1 / before)), 6) AS growth
+          FROM met WHERE n / total > m / before)
+SELECT year, row_number() OVER (PARTITION BY year ORDER BY growth DESC, term) AS rank, term, n AS articles, m AS before, growth
+FROM grown QUALIFY rank <= 20
+"""

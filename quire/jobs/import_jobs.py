@@ -26,6 +26,7 @@ from quire.plans.importer import (
     member_uses,
     quarantine_summary,
 )
+from quire.plans.leftovers import unused_material
 from quire.plans.specs import validate_import_specs
 from quire.session import checkpoint, fresh_dir
 from quire.sources import abstracts, documents, sheets
@@ -165,16 +166,19 @@ def documented_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Two examples of custom fields: an abstract that falls back to the
     document's first 300 characters when the listing has none, and a
-    ``word_count`` of the document body.
+    ``word_count`` of the document body. ``remarks`` shows a field taken from the sheet row itself: the
+    texts of all cells beyond the header, which no named field holds.
     """
     inputs = import_inputs(spark, tables_dir)
     mapped = mapping.map_fields(mapping.distinct_groups(inputs.import_groups), inputs.sheet_rows,
-                                inputs.abstract_files, inputs.document_files)
+                                inputs.abstract_files, inputs.document_files, keep_cells=True)
+    beyond = F.slice("cells", F.size("header") + 1, F.greatest(F.size("cells") - F.size("header"), F.lit(0)))
     custom = {
+        "remarks": F.array_join(F.transform(beyond, lambda c: c["text"]), " "),
         "abstract": F.when(F.col("abstract") == "", F.substring("content", 1, 300)).otherwise(F.col("abstract")),
         "word_count": F.size(F.filter(F.split(F.col("content"), "\\s+"), lambda w: w != "")),
     }
-    return mapping.with_fields(mapped, custom).select(*mapping.ROW_KEY, "title", "abstract", "word_count", "pdf_file")
+    return mapping.with_fields(mapped, custom).select(*mapping.ROW_KEY, "title", "abstract", "word_count", "remarks", "pdf_file")
 
 
 def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +192,11 @@ def stacked_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mapping.union_groups(_groups(spark, tables_dir), _table(spark, tables_dir, "sheet_rows"))
 
 
+def unused_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries, abstracts and document files that were delivered but that no paper row uses."""
+    return unused_material(import_inputs(spark, tables_dir))
+
+
 def spec_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_import_specs(_table(spark, tables_dir, "import_groups"), _table(spark, tables_dir, "venues"),
                                  _table(spark, tables_dir, "abstract_files"))
@@ -702,3 +711,23 @@ READ_SHEET_ROWS_SQL = f"""
 WITH r AS ({_ROWS_SQL})
 SELECT workbook, sheet, sheet_index, row_index, {_row_map_sql('text')} AS fields, {_row_map_sql('kind')} AS kinds FROM r
 """
+
+UNUSED_MATERIAL_SQL = f"""
+WITH {_RECORDS_SQL},
+r AS ({_ROWS_SQL}),
+t AS (SELECT DISTINCT workbook, sheet, {normalize_sql(_cell_sql('TITLE') + '.text')} AS item FROM r
+      WHERE {_cell_sql('TITLE')}.text IS NOT NULL),
+resolved AS ({RESOLVE_FILES_SQL})
+SELECT DISTINCT 'summary' AS kind, t.workbook || '#' || t.sheet AS source, t.item
+FROM t JOIN import_groups g ON g.workbook = t.workbook AND g.summaries_sheet = t.sheet
+WHERE NOT EXISTS (SELECT 1 FROM import_groups h JOIN t p ON p.workbook = h.workbook AND p.sheet = h.papers_sheet
+                  WHERE h.workbook = t.workbook AND h.summaries_sheet = t.sheet AND p.item = t.item)
+UNION ALL
+SELECT DISTINCT 'abstract', a.path, a.item
+FROM (SELECT path, {normalize_sql('title')} AS item FROM records WHERE error IS NULL) a
+WHERE NOT EXISTS (SELECT 1 FROM import_groups h JOIN t p ON p.workbook = h.workbook AND p.sheet = h.papers_sheet
+                  WHERE h.abstracts_path = a.path AND p.item = a.item)
+UNION ALL
+SELECT DISTINCT 'file', content_dir, path FROM document_files
+WHERE path NOT IN (SELECT pdf_file FROM resolved WHERE pdf_file IS NOT NULL)
+"""

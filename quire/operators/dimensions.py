@@ -114,7 +114,8 @@ def update_members(dimension: DataFrame, changes: DataFrame) -> MemberChange:
         by_holder = with_current.groupBy(F.col("current").alias("target")).agg(F.min("position").alias("_first_holder"))
         # A member keeps its name until earlier changes that want this name are judged.
         by_wish = by_target.select(F.col("target").alias("current"), F.col("_first_target").alias("_first_wish"))
-        holders = state.select(F.col("name").alias("target"), F.col("id").alias("_holder"))
+        # Several members may share a name; the lowest and highest of them tell whether another one holds it.
+        holders = state.groupBy(F.col("name").alias("target")).agg(F.min("id").alias("_lowest"), F.max("id").alias("_highest"))
         scored = (with_current.join(by_member, "id", "left").join(by_target, "target", "left")
                   .join(by_holder, "target", "left").join(holders, "target", "left").join(by_wish, "current", "left"))
         safe = ((F.col("_first_member") == F.col("position")) & (F.col("_first_target") == F.col("position"))
@@ -123,7 +124,7 @@ def update_members(dimension: DataFrame, changes: DataFrame) -> MemberChange:
         scored = checkpoint(scored.withColumn("_safe", safe))
         decided = scored.where("_safe").select(
             "position", "id", "target", "current",
-            F.when(F.col("_holder").isNotNull() & (F.col("_holder") != F.col("id")), F.lit("rejected"))
+            F.when((F.col("_lowest") != F.col("id")) | (F.col("_highest") != F.col("id")), F.lit("rejected"))
             .when(F.col("target") == F.col("current"), F.lit("unchanged"))
             .otherwise(F.lit("renamed")).alias("status"))
         decided_parts.append(decided)
@@ -166,18 +167,20 @@ def grow_members(dimension: DataFrame, id_counters: DataFrame, table_name: str,
     """Get-or-create by exact name: every unseen name in ``uses`` becomes a member.
 
     ``uses`` holds a ``name`` column and the ``order`` columns of each use.
-    Unseen names are numbered from the table's counter in order of first use.
+    Unseen names are numbered from the table's counter in order of first use. Their
+    other columns come from that use if ``uses`` has them, else they are NULL.
     Outcomes list every member afterwards with ``new`` marking the added ones.
     """
     order = list(order)
-    first_use = uses.where(F.col("name").isNotNull()).groupBy("name").agg(F.min(F.struct(*order)).alias("_first"))
+    described = [c for c in dimension.columns if c not in ("id", "name", *order) and c in uses.columns]
+    first_use = uses.where(F.col("name").isNotNull()).groupBy("name").agg(F.min(F.struct(*order, *described)).alias("_first"))
     unseen = first_use.join(dimension.select("name"), "name", "left_anti")
-    unseen = unseen.select("name", *[F.col(f"_first.{c}").alias(c) for c in order])
+    unseen = unseen.select("name", *[F.col(f"_first.{c}").alias(c) for c in order + described])
     start = counter_value(id_counters, table_name)
     numbered = checkpoint(number_rows(unseen, order + ["name"], start, id_col="id"))
     added = numbered.count()
-    extra = {c: F.lit(None).cast(dimension.schema[c].dataType) for c in dimension.columns if c not in ("id", "name")}
-    new_members = numbered.select("id", "name").withColumns(extra).select(*dimension.columns)
+    extra = {c: F.lit(None).cast(dimension.schema[c].dataType) for c in dimension.columns if c not in ("id", "name", *described)}
+    new_members = numbered.select("id", "name", *described).withColumns(extra).select(*dimension.columns)
     members = dimension.unionByName(new_members)
     outcomes = dimension.select("id", "name", F.lit(False).alias("new")).unionByName(
         new_members.select("id", "name", F.lit(True).alias("new")))

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as _dt
-from collections.abc import Sequence
+import functools
+import operator
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire import schemas
@@ -22,12 +24,14 @@ from quire.session import ntz_literal, whole_seconds
 ARTICLE_COLUMNS = schemas.ARTICLES.fieldNames()
 
 
-def stamp_for_write(df: DataFrame, now: _dt.datetime) -> DataFrame:
+def stamp_for_write(df: DataFrame, now: _dt.datetime, defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """Write defaults: fresh normalized_title, created_at filled, last_updated_at = now.
 
     ``now`` is cut to whole seconds. last_updated_at moves even if nothing changed.
+    ``defaults`` fill further fields where they are NULL, from expressions over the row as it came.
     """
     stamp = ntz_literal(whole_seconds(now))
+    df = df.withColumns({field: F.coalesce(F.col(field), value) for field, value in (defaults or {}).items()})
     return df.withColumns({
         "normalized_title": normalize_title("title"),
         "created_at": F.coalesce(F.col("created_at"), stamp),
@@ -40,6 +44,18 @@ def as_articles(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ARTICLES.fields])
 
 
+def rows_at(rows: DataFrame, places: DataFrame, order: Sequence[str], place: str = "_last") -> DataFrame:
+    """The rows whose ``order`` columns equal the struct ``place`` of some row of ``places``, with its other columns.
+
+    So the last row of a key is found from its order columns alone, and its texts
+    are read only once it has won.
+    """
+    others = [c for c in places.columns if c != place]
+    wanted = places.select(*[F.col(place)[c].alias(f"_at_{c}") for c in order], *[F.col(c).alias(f"_to_{c}") for c in others])
+    same = functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in order])
+    return rows.join(wanted, same).select(*[c for c in rows.columns if c not in others], *[F.col(f"_to_{c}").alias(c) for c in others])
+
+
 @dataclasses.dataclass(frozen=True)
 class WriteResult:
     articles: DataFrame
@@ -90,10 +106,9 @@ def update_by_id(articles: DataFrame, changes: DataFrame, order: Sequence[str],
     outcomes = checked.select(*tags, F.when(F.col("_reason").isNull(), F.lit("updated")).otherwise(F.lit("rejected")).alias("status"),
                               F.col("_reason").alias("reason"))
     valid = checked.where(F.col("_reason").isNull())
-    payload = [c for c in ARTICLE_COLUMNS if c != "id"] + ["_stored_created_at"]
-    order_key = F.struct(*order)
-    winners = valid.groupBy("id").agg(F.max_by(F.struct(*payload), order_key).alias("_row")).select("id", "_row.*")
-    winners = winners.withColumn("created_at", F.col("_stored_created_at")).drop("_stored_created_at")
+    order = [c for c in order if c != "id"]
+    last = valid.groupBy("id").agg(F.max(F.struct("id", *order)).alias("_last"), F.first("_stored_created_at").alias("created_at"))
+    winners = rows_at(changes, last, ["id", *order])
     updated = as_articles(stamp_for_write(winners, now))
     kept = articles.join(updated.select("id"), "id", "left_anti")
     return kept.unionByName(updated), outcomes

@@ -13,7 +13,8 @@ keys never interact, and that row-by-row outcome is reproduced per key:
 
 Both sides are aggregated to one row per key before they meet (partial
 aggregation absorbs hot keys), so no key ever ships all of its rows to one
-task. NULL key parts match each other, so a repeat run never re-inserts.
+task. Only keys and order columns are aggregated; the texts of a key's last row are
+fetched afterwards. NULL key parts match each other, so a repeat run never re-inserts.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import normalize_title
 from quire.operators.ids import advance_counter, counter_value, number_rows
-from quire.operators.maintain import as_articles, stamp_for_write
+from quire.operators.maintain import as_articles, rows_at, stamp_for_write
 from quire.schemas import ARTICLE_USER_FIELDS
 from quire.session import checkpoint
 
 KEY = ["_key_title", "_key_year", "_key_venue"]
 
 
+def _distinct(columns: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(columns))
+
+
 @dataclasses.dataclass(frozen=True)
 class MergeResult:
     articles: DataFrame
@@ -66,11 +71,8 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
     """
     order = list(order)
     keyed = _keyed(incoming, normalize_title("title"))
-    payload = F.struct(*ARTICLE_USER_FIELDS)
-    per_key = keyed.groupBy(*KEY).agg(
-        F.min(F.struct(*order)).alias("_first"),
-        F.max_by(payload, F.struct(*order)).alias("_last"),
-    )
+    place = F.struct(*order)
+    per_key = keyed.groupBy(*KEY).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
     # Only stored rows of the incoming venues and years can match.
     groups = incoming.select(F.col("venue_id").alias("_venue"), F.col("year").alias("_year")).distinct()
     same = articles["venue_id"].eqNullSafe(groups["_venue"]) & articles["year"].eqNullSafe(groups["_year"])
@@ -87,19 +89,15 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
     numbered = checkpoint(number_rows(new_keys, order, start, id_col="id"))  # keys only; texts follow below
     inserted_count = numbered.count()
 
-    inserted_rows = decided.join(numbered, _null_safe(decided, numbered)).select("id", "_last.*").withColumns({
-        "created_at": F.lit(None).cast("timestamp_ntz"),
-        "last_indexed_at": F.lit(None).cast("timestamp_ntz"),
-    })
-    updated_rows = decided.where(F.col("_matches") == 1).select(
-        F.col("_only.id").alias("id"), "_last.*",
-        F.col("_only.created_at").alias("created_at"), F.col("_only.last_indexed_at").alias("last_indexed_at"))
-    inserted_rows = as_articles(stamp_for_write(inserted_rows, now))
-    updated_rows = as_articles(stamp_for_write(updated_rows, now))
+    no_time = F.lit(None).cast("timestamp_ntz")
+    written = decided.join(numbered, _null_safe(decided, numbered)).select(
+        "_last", numbered["id"], no_time.alias("created_at"), no_time.alias("last_indexed_at"))
+    written = written.unionByName(decided.where(F.col("_matches") == 1).select("_last", "_only.*"))
+    stored_rows = as_articles(stamp_for_write(rows_at(incoming.select(*_distinct(order + ARTICLE_USER_FIELDS)), written, order), now))
     # The updated ids and per-key verdicts grow with the batch: adaptive execution
     # broadcasts them when their measured size is small and shuffles otherwise.
-    kept = articles.join(updated_rows.select("id"), "id", "left_anti")
-    merged = kept.unionByName(updated_rows).unionByName(inserted_rows)
+    kept = articles.join(decided.where(F.col("_matches") == 1).select("_only.id"), "id", "left_anti")
+    merged = kept.unionByName(stored_rows)
 
     new_ids = numbered.select(*KEY, F.col("id").alias("_new_id"))
     verdicts = decided.select(*KEY, "_matches", F.col("_only.id").alias("_old_id"),
@@ -127,3 +125,24 @@ def upsert_articles(articles: DataFrame, id_counters: DataFrame, incoming: DataF
         inserted=inserted_count,
         touched=touched,
     )
+
+
+def merge_duplicate_articles(articles: DataFrame, now: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """(report, articles) after every natural key is held by one article only.
+
+    Keys are computed afresh. Articles without a year or venue, or whose title has an
+    empty key, are never merged. The lowest id of a key stays, with its created_at
+    and last_indexed_at; all other fields come from the holder updated last (the highest id of
+    several), and the article is stamped. The report lists every holder of such a key: id,
+    kept_id, and the source_id whose fields it takes.
+    """
+    keyed = _keyed(articles.select("id", "title", "year", "venue_id", "last_updated_at"), normalize_title("title")).where(
+        (F.col("_key_title") != "") & F.col("year").isNotNull() & F.col("venue_id").isNotNull())
+    held = keyed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_holders"), F.min("id").alias("kept_id"),
+                                   F.max(F.struct("last_updated_at", "id"))["id"].alias("source_id"))
+    report = checkpoint(keyed.join(held.where("_holders > 1"), KEY).select("id", "kept_id", "source_id"))
+    pairs = report.where(F.col("id") == F.col("kept_id"))
+    stamps = articles.join(pairs, "id").select("source_id", F.col("id").alias("kept_id"), "created_at", "last_indexed_at")
+    values = articles.select(F.col("id").alias("source_id"), *ARTICLE_USER_FIELDS)
+    merged = stamp_for_write(values.join(stamps, "source_id").withColumnRenamed("kept_id", "id"), now)
+    return report, articles.join(report.select("id"), "id", "left_anti").unionByName(as_articles(merged))

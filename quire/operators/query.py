@@ -128,6 +128,19 @@ def lookup_dimension(names: DataFrame, dimension: DataFrame, name_column: str =
     return distinct_names.join(members, name_column, "left")
 
 
+def lookup_venues(requests: DataFrame, venues: DataFrame) -> DataFrame:
+    """The venue that each request (by, value) names, as a struct; NULL when there is none.
+
+    ``by`` is 'id' or 'abbreviation' and ``value`` the id or abbreviation as text, which must match
+    exactly. Of several venues with one abbreviation the lowest id is found.
+    """
+    member = F.struct(*DIMENSIONS["venue"][1])
+    by_id = venues.select(F.lit("id").alias("by"), F.col("id").cast("string").alias("value"), member.alias("venue"))
+    by_abbreviation = venues.where("abbreviation is not null").groupBy(F.col("abbreviation").alias("value")).agg(
+        F.min_by(member, "id").alias("venue")).select(F.lit("abbreviation").alias("by"), "value", "venue")
+    return requests.select("by", "value").distinct().join(by_id.unionByName(by_abbreviation), ["by", "value"], "left")
+
+
 def count_references(articles: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """For every member of every dimension, how many articles refer to it (0 included).
 

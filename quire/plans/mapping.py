@@ -4,11 +4,16 @@ An import group names a workbook, its papers sheet (and optionally a
 summaries sheet), a venue, a year, content directories searched in order and
 an abstracts listing. Each distinct data row of a papers sheet becomes one
 mapped row. Everything here is joins on small keys plus per-row expressions.
+
+A group may say where its fields come from, in an array ``field_sources`` of (field,
+kind, value): a sheet COLUMN under another header, a CONSTANT, a LINE of the document, or,
+for the summary, the summaries sheet's ROW at the same position. Fields it does not
+name come from their usual headers. All groups are mapped in one plan whatever their sources.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.coerce import coerce_boolean, coerce_integer
@@ -24,6 +29,9 @@ GROUP_KEY = ["batch_id", "group_rank"]
 ROW_KEY = ["batch_id", "group_rank", "row_index"]
 IMPORT_ORDER = ["batch_received_at", "batch_id", "group_rank", "row_index"]
 
+COLUMN, CONSTANT, LINE, ROW = "column", "constant", "line", "row"
+FIELD_SOURCES = "array<struct<field:string,kind:string,value:string>>"
+
 
 def distinct_groups(import_groups: DataFrame) -> DataFrame:
     """One row per (batch_id, group_rank), with the batch's arrival time.
@@ -32,6 +40,8 @@ def distinct_groups(import_groups: DataFrame) -> DataFrame:
     batch arrives when its first group does.
     """
     groups = import_groups.dropDuplicates(GROUP_KEY)
+    if "field_sources" not in groups.columns:
+        groups = groups.withColumn("field_sources", F.lit(None).cast(FIELD_SOURCES))
     arrivals = groups.groupBy("batch_id").agg(F.min("received_at").alias("batch_received_at"))
     return groups.join(arrivals, "batch_id")
 
@@ -56,18 +66,46 @@ def union_groups(groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return numbered.select(*ROW_KEY, "order_in_batch", "title")
 
 
-def base_fields(rows: DataFrame) -> DataFrame:
-    """Raw field values picked by header name from each paper row."""
-    downloaded = cell_text("DOWNLOADED_AS")
+def field_source(field: str) -> Column:
+    """The group's own source of a field; NULL where it names none."""
+    return F.get(F.filter("field_sources", lambda s: s["field"] == field), F.lit(0))
+
+
+def source_value(field: str, kind: str) -> Column:
+    """What the group's source of a field names, if it is of this kind; else NULL."""
+    source = field_source(field)
+    return F.when(source["kind"] == kind, source["value"])
+
+
+def sourced_cell(field: str, header: str | None = None) -> Column:
+    """A field's cell: the group's constant as a text cell, or the cell under its own or the usual header."""
+    constant = source_value(field, CONSTANT)
+    return F.when(constant.isNotNull(), F.struct(F.lit("string").alias("kind"), constant.alias("text"))).otherwise(
+        cell(F.coalesce(source_value(field, COLUMN), F.lit(header))))
+
+
+def given_text(field: str) -> Column:
+    """A text that the group takes from a constant or a sheet column ('' where a row has none); else NULL."""
+    return F.when(field_source(field)["kind"].isin(CONSTANT, COLUMN), F.coalesce(sourced_cell(field)["text"], F.lit("")))
+
+
+def base_fields(rows: DataFrame, keep_cells: bool = False) -> DataFrame:
+    """Raw field values of each paper row, with the row's ``header`` and ``cells`` if they are to be kept.
+
+    ``given_abstract`` and ``given_summary`` are those that the group takes from the sheet itself.
+    """
+    downloaded = sourced_cell("downloaded_as", "DOWNLOADED_AS")["text"]
     return rows.select(
         *ROW_KEY, "sheet", "batch_received_at", "workbook", "year", "venue_abbreviation", "content_dirs",
-        "abstracts_path",
-        cell_text("TITLE").alias("title"),
-        cell("PRIORITY").alias("priority"),
+        "abstracts_path", "field_sources", *(["header", "cells"] if keep_cells else []),
+        sourced_cell("title", "TITLE")["text"].alias("title"),
+        sourced_cell("priority", "PRIORITY").alias("priority"),
         F.when(downloaded != "", downloaded).alias("downloaded_as"),
-        F.coalesce(cell_text("TYPE"), F.lit("")).alias("type_name"),
-        F.coalesce(cell_text("AREA"), F.lit("")).alias("category_name"),
-        cell("IS_READ").alias("is_read"),
+        F.coalesce(sourced_cell("type_name", "TYPE")["text"], F.lit("")).alias("type_name"),
+        F.coalesce(sourced_cell("category_name", "AREA")["text"], F.lit("")).alias("category_name"),
+        sourced_cell("is_read", "IS_READ").alias("is_read"),
+        given_text("abstract").alias("given_abstract"),
+        given_text("summary").alias("given_summary"),
     )
 
 
@@ -104,52 +142,90 @@ def with_summaries(rows: DataFrame, groups: DataFrame, sheet_rows: DataFrame) ->
                                "summary_matched": F.coalesce("_found", F.lit(False))}).drop("_key", "_summary", "_found")
 
 
+def summaries_by_row(rows: DataFrame, groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Add ``summary_at_row``: the text in the summaries sheet's row of the same number, for groups that ask for it."""
+    asking = groups.where(field_source("summary")["kind"] == ROW)
+    found = _sheet_rows_of(asking, sheet_rows, "summaries_sheet").select(*ROW_KEY, cell_text("SUMMARY").alias("summary_at_row"))
+    return rows.join(found, ROW_KEY, "left")
+
+
 def summary_matches(base: DataFrame, groups: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Per row: its summary, and whether the summaries sheet has its title."""
     found = with_summaries(base, groups, sheet_rows)
     return found.select(*ROW_KEY, "summary", F.col("summary_matched").alias("matched"))
 
 
+def with_files(rows: DataFrame, document_files: DataFrame) -> DataFrame:
+    """Add ``file_name``, from the stem, and ``pdf_file``, its path in the first content directory that holds it.
+
+    A row is tried once for each of its directories and comes back as one, so
+    nothing is joined back to it.
+    """
+    stem = F.col("downloaded_as")
+    name = F.when(stem != "", pdf_file_name(stem))
+    tries = rows.withColumn("file_name", name).select("*", F.posexplode_outer(F.when(
+        F.col("file_name").isNotNull(), F.col("content_dirs"))).alias("_rank", "_dir"))
+    tries = _spread(tries.withColumn("_path", F.concat("_dir", F.lit("/"), "file_name")), "_path")
+    present = document_files.select(F.col("path").alias("_path"), F.lit(False).alias("_spread")).distinct().withColumn("_present", F.lit(True))
+    tries = tries.join(present, ["_path", "_spread"], "left")
+    others = [c for c in [*rows.columns, "file_name"] if c not in ROW_KEY]
+    found = tries.groupBy(*ROW_KEY).agg(F.first(F.struct(*others)).alias("_row"),
+                                        F.min(F.when(F.col("_present"), F.struct("_rank", "_path"))).alias("_best"))
+    return found.select(*ROW_KEY, "_row.*", F.col("_best._path").alias("pdf_file"))
+
+
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Put the row's own key where ``key`` is NULL, marked by ``_spread``, so that such rows do not meet in one task of a join."""
+    return rows.withColumn("_spread", F.col(key).isNull()).withColumn(key, F.coalesce(key, F.concat_ws(" ", *ROW_KEY)))
+
+
 def file_matches(base: DataFrame, document_files: DataFrame) -> DataFrame:
     """Per row: file name from the stem and the first content directory holding it."""
-    stem = F.col("downloaded_as")
-    named = base.select(*ROW_KEY, "content_dirs",
-                        F.when(stem.isNotNull() & (stem != ""), pdf_file_name(stem)).alias("file_name"))
-    candidates = named.where(F.col("file_name").isNotNull()).select(
-        *ROW_KEY, F.posexplode("content_dirs").alias("_rank", "_dir"), "file_name")
-    candidates = candidates.withColumn("path", F.concat(F.col("_dir"), F.lit("/"), F.col("file_name")))
-    present = document_files.select("path").distinct().withColumn("_present", F.lit(True))
-    found = candidates.join(present, "path", "inner").groupBy(*ROW_KEY).agg(F.min_by("path", "_rank").alias("pdf_file"))
-    return named.join(found, ROW_KEY, "left").select(*ROW_KEY, "file_name", "pdf_file", "content_dirs")
+    rows = base.select(*ROW_KEY, "downloaded_as", "content_dirs")
+    return with_files(rows, document_files).select(*ROW_KEY, "file_name", "pdf_file", "content_dirs")
 
 
 def map_fields(groups: DataFrame, sheet_rows: DataFrame, abstract_files: DataFrame, document_files: DataFrame,
-               extractor=None, records: DataFrame | None = None) -> DataFrame:
+               extractor=None, records: DataFrame | None = None, keep_cells: bool = False) -> DataFrame:
     """Every paper row with its raw fields, abstract, summary, file and content.
 
-    Abstracts and summaries are looked up on the rows themselves. Files are
-    found on the side, since a row may have several candidates, so the paper
-    rows are materialised once.
+    Everything is looked up on the rows themselves. They are materialised once, with their
+    files, so that only documents which some row names are extracted.
     """
-    base = checkpoint(base_fields(paper_rows(groups, sheet_rows)))
+    base = checkpoint(with_files(base_fields(paper_rows(groups, sheet_rows), keep_cells), document_files))
     if records is None:
         records = listing_records(base, abstract_files)
-    files = file_matches(base, document_files).select(*ROW_KEY, "pdf_file")
-    wanted = files.where(F.col("pdf_file").isNotNull()).select(F.col("pdf_file").alias("path")).distinct()
+    wanted = base.where(F.col("pdf_file").isNotNull()).select(F.col("pdf_file").alias("path")).distinct()
     landed = document_files.join(wanted, "path", "left_semi")
     bodies = latest_bodies(extract_documents(landed, extractor)).select(
-        F.col("path").alias("pdf_file"), F.col("body").alias("content"))
-    described = with_summaries(with_abstracts(base, records), groups, sheet_rows).drop("abstract_matched", "summary_matched")
-    mapped = described.join(files, ROW_KEY, "left").join(bodies, "pdf_file", "left")
-    return mapped.withColumn("content", F.coalesce("content", F.lit("")))
+        F.col("path").alias("_file"), F.lit(False).alias("_spread"), F.col("body").alias("content"))
+    described = with_summaries(with_abstracts(base, records), groups, sheet_rows)
+    described = _spread(summaries_by_row(described, groups, sheet_rows).withColumn("_file", F.col("pdf_file")), "_file")
+    mapped = described.join(bodies, ["_file", "_spread"], "left").withColumn("content", F.coalesce("content", F.lit("")))
+    return mapped.withColumns(_final_texts()).drop(
+        "_file", "_spread", "abstract_matched", "summary_matched", "given_abstract", "given_summary", "summary_at_row")
+
+
+def _final_texts() -> dict[str, Column]:
+    """Title, abstract and summary from the group's own sources, where it names any."""
+
+    def line(field: str) -> Column:
+        number = source_value(field, LINE).cast("int")
+        return F.when(number.isNotNull(), F.coalesce(F.get(F.split("content", "\n", -1), number - 1), F.lit("")))
+
+    at_row = F.when(field_source("summary")["kind"] == ROW, F.coalesce("summary_at_row", F.lit("")))
+    return {"title": F.coalesce(line("title"), "title"),
+            "abstract": F.coalesce(line("abstract"), "given_abstract", "abstract"),
+            "summary": F.coalesce(at_row, line("summary"), "given_summary", "summary")}
 
 
-def with_fields(mapped: DataFrame, fields: dict[str, F.Column]) -> DataFrame:
+def with_fields(mapped: DataFrame, fields: dict[str, Column]) -> DataFrame:
     """Fill article fields from user expressions over the mapped row.
 
-    Each expression may use the sheet row (``cells``, ``header`` are not kept,
-    but every mapped column is) and the document (``content``, ``pdf_file``);
-    all are evaluated against the row before any of them is applied.
+    Each expression may use every mapped column, the document (``content``, ``pdf_file``) and,
+    if the rows were mapped with ``keep_cells``, the sheet row (``header``, ``cells``). All are
+    evaluated against the row before any of them is applied. For values to be set
+    only when an article is written without them, see ``stamp_for_write``.
     """
     return mapped.withColumns(fields)
 
@@ -165,7 +241,7 @@ def with_venue(mapped: DataFrame, venues: DataFrame) -> DataFrame:
     return mapped.join(ids, "venue_abbreviation", "left")
 
 
-def missing_required() -> F.Column:
+def missing_required() -> Column:
     """Names of the missing required fields (NULL, '' or 0), in order title, year, venue."""
     title = F.col("title")
     return F.array_compact(F.array(

@@ -28,7 +28,7 @@ def header_position(name: str | Column, header: str = "header") -> Column:
     return F.when(from_end > 0, (F.size(F.col(header)) - from_end).cast("int"))
 
 
-def cell(name: str, cells: str = "cells", header: str = "header") -> Column:
+def cell(name: str | Column, cells: str = "cells", header: str = "header") -> Column:
     """The cell under header ``name`` (last duplicate wins); NULL for a short row."""
     return F.get(F.col(cells), header_position(name, header))
 
