@@ -51,7 +51,7 @@ def update_index(index: DataFrame, articles: DataFrame, now: _dt.datetime) -> tu
     stale = stale_condition()
     # One id per article and file of the index is compared; its entries themselves stay in place.
     outdated = index.select("id").distinct().join(articles.where(~stale).select("id"), "id", "left_anti")
-    kept = index.join(outdated, "id", "left_anti")
+    kept = index.join(outdated, "id", "left_anti").select(*index.columns)
     return (kept.unionByName(index_articles(articles.where(stale))),
             update_where(articles, stale, {"last_indexed_at": now.replace(microsecond=0)}))
 

@@ -98,8 +98,11 @@ def parse_listing(text: str):
     return records, False
 
 
-def run_import(folder: str, now: _dt.datetime):
-    """Outcomes {(batch, group, row): (status, article_id, reason)} and the final catalog."""
+def run_import(folder: str, now: _dt.datetime, sources: dict | None = None):
+    """Outcomes {(batch, group, row): (status, article_id, reason)} and the final catalog.
+
+    ``sources`` gives the field sources {field: (kind, value)} of groups by their rank.
+    """
     articles = {a["id"]: dict(a) for a in read(folder, "articles")}
     types = {t["name"]: t["id"] for t in read(folder, "article_types")}
     cats = {c["name"]: c["id"] for c in read(folder, "categories")}
@@ -136,6 +139,16 @@ def run_import(folder: str, now: _dt.datetime):
         accepted = []
         for rank in sorted(gs):
             g = gs[rank]
+            chosen = (sources or {}).get(rank, {})
+
+            def sourced(row, field, header):
+                kind, value = chosen.get(field, ("column", header))
+                return {"kind": "string", "text": value} if kind == "constant" else cell(row, value if kind == "column" else header)
+
+            def sourced_text(row, field, header):
+                found = sourced(row, field, header)
+                return None if found is None else found["text"]
+
             rows = sheets.get((g["workbook"], g["papers_sheet"]), {})
             summaries = sheets.get((g["workbook"], g["summaries_sheet"]), {}) if g["summaries_sheet"] else {}
             best_summary = {}
@@ -153,23 +166,7 @@ def run_import(folder: str, now: _dt.datetime):
                 if reason:
                     outcomes[key] = ("failed_batch", None, reason)
                     continue
-                title = text_of(row, "TITLE")
-                priority, perr = to_int(cell(row, "PRIORITY"))
-                is_read, berr = to_bool(cell(row, "IS_READ"))
-                type_name = text_of(row, "TYPE") or ""
-                cat_name = text_of(row, "AREA") or ""
-                if title not in (None, "") and perr is None:
-                    for table, names in (("article_types", types), ("categories", cats)):
-                        name = type_name if table == "article_types" else cat_name
-                        if name not in names:
-                            names[name] = counters[table]
-                            counters[table] += 1
-                missing = [f for f, bad in (("title", title in (None, "")), ("year", not g["year"]),
-                                            ("venue", not venues.get(g["venue_abbreviation"]))) if bad]
-                if perr or berr or missing:
-                    outcomes[key] = ("rejected", None, perr or berr or ", ".join(missing))
-                    continue
-                stem = text_of(row, "DOWNLOADED_AS") or None
+                stem = sourced_text(row, "downloaded_as", "DOWNLOADED_AS") or None
                 pdf = None
                 if stem:
                     name = stem if stem.endswith(".pdf") else stem + ".pdf"
@@ -181,11 +178,39 @@ def run_import(folder: str, now: _dt.datetime):
                         content = data.decode("utf-8") if data else ""
                     except UnicodeDecodeError:
                         content = ""
-                tkey = normalize(title)
+                title = sourced_text(row, "title", "TITLE")
+                tkey = None if title is None else normalize(title)
+                abstract, summary = bodies.get(tkey, ""), best_summary.get(tkey, "")
+                if chosen.get("summary", ("",))[0] == "row":
+                    summary = (text_of(summaries[idx], "SUMMARY") if idx in summaries else None) or ""
+                lines = content.split("\n")
+                for field, (kind, value) in chosen.items():
+                    if kind == "line":
+                        line = lines[int(value) - 1] if int(value) <= len(lines) else ""
+                        title, abstract, summary = (line if field == f else old for f, old in
+                                                    (("title", title), ("abstract", abstract), ("summary", summary)))
+                    elif field in ("abstract", "summary") and kind in ("constant", "column"):
+                        given = sourced_text(row, field, value) or ""
+                        abstract, summary = (given if field == f else old for f, old in (("abstract", abstract), ("summary", summary)))
+                priority, perr = to_int(sourced(row, "priority", "PRIORITY"))
+                is_read, berr = to_bool(sourced(row, "is_read", "IS_READ"))
+                type_name = sourced_text(row, "type_name", "TYPE") or ""
+                cat_name = sourced_text(row, "category_name", "AREA") or ""
+                if title not in (None, "") and perr is None:
+                    for table, names in (("article_types", types), ("categories", cats)):
+                        name = type_name if table == "article_types" else cat_name
+                        if name not in names:
+                            names[name] = counters[table]
+                            counters[table] += 1
+                missing = [f for f, bad in (("title", title in (None, "")), ("year", not g["year"]),
+                                            ("venue", not venues.get(g["venue_abbreviation"]))) if bad]
+                if perr or berr or missing:
+                    outcomes[key] = ("rejected", None, perr or berr or ", ".join(missing))
+                    continue
                 accepted.append((key, {
-                    "title": title, "abstract": bodies.get(tkey, ""), "content": content, "year": g["year"],
+                    "title": title, "abstract": abstract, "content": content, "year": g["year"],
                     "priority": priority, "downloaded_as": stem, "pdf_file": pdf,
-                    "summary": best_summary.get(tkey, ""), "is_read": is_read,
+                    "summary": summary, "is_read": is_read,
                     "article_type_id": types[type_name], "category_id": cats[cat_name],
                     "venue_id": venues[g["venue_abbreviation"]],
                 }))

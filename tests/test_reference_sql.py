@@ -70,6 +70,10 @@ CASES = [
     (ij.sheet_records, ij.READ_SHEET_ROWS_SQL),
     (cj.venue_year_report, cj.VENUE_YEAR_OVERVIEW_SQL),
     (ij.quarantine_report, ij.QUARANTINE_SUMMARY_SQL),
+    (cj.merged_duplicates, cj.MERGE_DUPLICATE_ARTICLES_SQL),
+    (cj.requested_venues, cj.LOOKUP_VENUES_SQL),
+    (cj.yearly_rising_terms, cj.RISING_TERMS_SQL),
+    (ij.unused_deliveries, ij.UNUSED_MATERIAL_SQL),
 ]
 
 
