@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,8 +50,12 @@ def utf8_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, n
         first = last
 
 
+# Polynomials modulo a power of two have known collisions, which need long runs; these get a digest instead.
+LONG_RUN = 32
+
+
 def byte_run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash for each run of bytes: a polynomial taken from running sums, so that no run is cut out."""
+    """A hash for each run of bytes: a polynomial taken from running sums, so that only long runs are cut out."""
     powers = np.full(len(data) + 1, _ODD)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
@@ -59,7 +64,11 @@ def byte_run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     backward = np.full(int(starts[-1]) + 1 if len(starts) else 1, _ODD_INVERSE)
     backward[0] = 1
     np.multiply.accumulate(backward, out=backward)
-    return mix((sums[ends] - sums[starts]) * backward[starts])
+    hashes = mix((sums[ends] - sums[starts]) * backward[starts])
+    for place in np.flatnonzero(ends - starts > LONG_RUN):
+        run = data[starts[place] : ends[place]].tobytes()
+        hashes[place] = int.from_bytes(hashlib.blake2b(run, digest_size=8).digest(), "little")
+    return hashes
 
 
 def gather_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

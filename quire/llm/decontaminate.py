@@ -1,9 +1,10 @@
 """Benchmark decontamination by q-gram filtering and banded alignment.
 
-A text that holds a benchmark item of ``m`` bytes with at most ``k`` edits
+A text that holds a benchmark item of ``m`` characters with at most ``k`` edits
 shares at least ``m + 1 - q * (k + 1)`` of the item's q-grams with it, all near
 one diagonal. Shared q-grams are counted in overlapping diagonal bands; bands
-that reach that number are verified by a banded alignment.
+that reach that number are verified by a banded alignment. Items shorter than a
+q-gram leave no room for edits and are found as whole words, unchanged.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from quire.llm.arrays import mix, utf8_slices
+from quire.session import save_table, share
 
-# Length of a q-gram in bytes, and the share of an item's bytes that may be edited.
+# Length of a q-gram in characters, and the share of an item's characters that may be edited.
 Q = 12
 EDIT_SHARE = 0.05
 
@@ -29,12 +31,14 @@ FILTER_BITS = 22
 MATCHES_TYPE = "array<struct<item_id:bigint,edits:int,shared:int>>"
 _MATCHES_ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("shared", pa.int32())]))
 
-# Letters A-Z become small, other ASCII characters but digits become blanks.
-_FOLDED = np.full(256, 32, dtype=np.uint8)
+# Letters A-Z become small, other ASCII characters but digits become blanks; all others stay.
+BLANK = 32
+_FOLDED = np.full(128, BLANK, dtype=np.uint32)
 _FOLDED[48:58] = np.arange(48, 58)
 _FOLDED[97:123] = np.arange(97, 123)
 _FOLDED[65:91] = np.arange(97, 123)
-_FOLDED[128:] = np.arange(128, 256)
+
+_MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
 @dataclass(frozen=True)
@@ -50,36 +54,44 @@ class ItemIndex:
     firsts: np.ndarray
     items: np.ndarray
     places: np.ndarray
+    short: dict[bytes, list[int]]
 
 
 def fold_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Folded bytes with runs of blanks cut to one, and the rows' new offsets."""
-    folded = _FOLDED[data]
-    keep = folded != 32
+    """Folded characters with runs of blanks cut to one, and the rows' offsets among them."""
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    folded = np.where(points < 128, _FOLDED[np.minimum(points, 127)], points)
+    keep = folded != BLANK
     keep[1:] |= keep[:-1]
     sizes = np.concatenate([[0], np.cumsum(keep)])
-    return folded[keep], sizes[offsets]
+    return folded[keep], sizes[characters[offsets]]
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
-    """A hash of the 12 bytes at every position that has so many after it."""
+    """A hash of the 12 characters at every position that has so many after it."""
     if len(text) < Q:
         return np.zeros(0, np.uint64)
-    pairs = text[:-1].astype(np.uint32) | text[1:].astype(np.uint32) << np.uint32(8)
-    fours = (pairs[:-2] | pairs[2:] << np.uint32(16)).astype(np.uint64)
-    return mix((fours[:-8] | fours[4:-4] << np.uint64(32)) + fours[8:] * np.uint64(0x9E3779B97F4A7C15))
+    wide = text.astype(np.uint64)
+    # A character has 21 bits, so three of them fit a number as they are.
+    threes = mix(wide[:-2] | wide[1:-1] << np.uint64(21) | wide[2:] << np.uint64(42))
+    first, second, third = (np.uint64(m) for m in _MIXERS)
+    return mix(threes[:-9] + threes[3:-6] * first + threes[6:-3] * second + threes[9:] * third)
 
 
 def index_items(rows: list[tuple[int, str]], edit_share: float = EDIT_SHARE) -> ItemIndex:
-    """Index of benchmark items. Items under 12 folded bytes are too short to prove anything and are left out."""
-    ids, texts = [], []
+    """Index of benchmark items. Only items without any letter, digit or other sign left after folding are left out."""
+    ids, texts, short = [], [], {}
     for item_id, text in rows:
         data = np.frombuffer((text or "").encode(), np.uint8)
         folded, _ = fold_words(data, np.array([0, len(data)]))
-        folded = np.frombuffer(folded.tobytes().strip(), np.uint8)
+        signs = np.flatnonzero(folded != BLANK)
+        folded = folded[signs[0] : signs[-1] + 1] if len(signs) else folded[:0]
         if len(folded) >= Q:
             ids.append(item_id)
             texts.append(folded)
+        elif len(folded):
+            short.setdefault(folded.tobytes(), []).append(item_id)
     sizes = np.array([len(t) for t in texts], np.int64)
     budgets = np.maximum(0, np.minimum((sizes * edit_share).astype(np.int64), sizes // Q - 1))
     hashes = np.concatenate([gram_hashes(t) for t in texts]) if texts else np.zeros(0, np.uint64)
@@ -91,7 +103,7 @@ def index_items(rows: list[tuple[int, str]], edit_share: float = EDIT_SHARE) ->
     seen = np.zeros(1 << FILTER_BITS, dtype=bool)
     seen[grams >> np.uint64(64 - FILTER_BITS)] = True
     return ItemIndex(np.array(ids, np.int64), tuple(texts), budgets, sizes + 1 - Q * (budgets + 1), seen,
-                     grams, np.append(firsts, len(hashes)), items[order], places[order])
+                     grams, np.append(firsts, len(hashes)), items[order], places[order], short)
 
 
 def banded_distance(item: np.ndarray, text: np.ndarray, budget: int) -> int:
@@ -99,10 +111,11 @@ def banded_distance(item: np.ndarray, text: np.ndarray, budget: int) -> int:
 
     The band reaches ``budget`` diagonals beyond both ends of ``text``, which may be cut off there.
     """
-    if item.tobytes() in text.tobytes():
+    at = text.tobytes().find(item.tobytes())
+    if at >= 0 and at % item.itemsize == 0:
         return 0
     width = max(1, len(text) - len(item) + 2 * budget + 1)
-    padded = np.concatenate([np.zeros(budget, np.uint8), text, np.zeros(len(item) + width, np.uint8)])
+    padded = np.concatenate([np.zeros(budget, text.dtype), text, np.zeros(len(item) + width, text.dtype)])
     steps = np.arange(width)
     costs = np.zeros(width, np.int64)
     for i, symbol in enumerate(item):
@@ -115,9 +128,38 @@ def banded_distance(item: np.ndarray, text: np.ndarray, budget: int) -> int:
     return int(costs.min())
 
 
+def find_short_items(short: dict[bytes, list[int]], text: np.ndarray, bounds: np.ndarray) -> dict[int, list[dict]]:
+    """Items shorter than a q-gram that stand in a row as whole words."""
+    found: dict[int, set[int]] = {}
+    edge = np.zeros(len(text) + 1, bool)  # between two words, or at a row's end
+    edge[bounds] = True
+    edge[:-1] |= text == BLANK
+    edge[1:] |= text == BLANK
+    starts = np.flatnonzero(edge[:-1] & (text != BLANK))
+    for length in sorted({len(item) // text.itemsize for item in short}):
+        at = starts[starts + length <= len(text)]
+        at = at[edge[at + length]]
+        wanted = np.array([np.frombuffer(item, text.dtype) for item in short if len(item) == length * text.itemsize])
+        for place in range(length):
+            at = at[np.isin(text[at + place], wanted[:, place])]
+        rows = np.searchsorted(bounds, at, side="right") - 1
+        for start, row in zip(at.tolist(), rows.tolist()):
+            if start + length <= bounds[row + 1]:
+                found.setdefault(row, set()).update(short.get(text[start : start + length].tobytes(), ()))
+    return {row: [{"item_id": int(i), "edits": 0, "shared": 0} for i in sorted(items)] for row, items in found.items() if items}
+
+
 def find_items(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> dict[int, list[dict]]:
     """Matched items by row; rows without a match are absent."""
     text, bounds = fold_words(data, offsets)
+    found = find_short_items(index.short, text, bounds) if index.short else {}
+    for row, matches in find_long_items(index, text, bounds).items():
+        found.setdefault(row, []).extend(matches)
+    return found
+
+
+def find_long_items(index: ItemIndex, text: np.ndarray, bounds: np.ndarray) -> dict[int, list[dict]]:
+    """Matched items of at least a q-gram by row."""
     hashes = gram_hashes(text)
     hits = np.flatnonzero(index.seen[hashes >> np.uint64(64 - FILTER_BITS)])
     if not len(hits) or not len(index.grams):
@@ -167,7 +209,7 @@ def find_items(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> dict[
 
 
 def _matches_in(index: ItemIndex, text: Column | str, spark) -> Column:
-    shared = spark.sparkContext.broadcast(index)
+    shared = share(spark, index)
 
     @arrow_udf(MATCHES_TYPE)
     def matches(texts: pa.Array) -> pa.Array:
@@ -180,20 +222,24 @@ def _matches_in(index: ItemIndex, text: Column | str, spark) -> Column:
     return matches(text)
 
 
-def benchmark_matches(benchmark: DataFrame, text: Column | str, item_id: str = "item_id", item_text: str = "text",
-                      edit_share: float = EDIT_SHARE) -> Column:
-    """The benchmark items that a whole text contains, each with its edits and shared q-grams.
+def with_benchmark_matches(rows: DataFrame, benchmark: DataFrame, text: str = "text", matches: str = "matches",
+                           item_id: str = "item_id", item_text: str = "text", edit_share: float = EDIT_SHARE) -> DataFrame:
+    """``rows`` with the benchmark items that each whole text contains, with their edits and shared q-grams, as ``matches``.
 
     Case, punctuation and runs of blanks do not count. NULL and empty texts match
     nothing; repeated items are each reported; NULL items are ignored. The
-    benchmark is the query set: it goes to the tasks in blocks of bounded size.
+    benchmark is the query set: it goes to the tasks in blocks of bounded size, one
+    after another, so that a worker holds one of them at a time.
     """
     spark = benchmark.sparkSession
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
-    found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id").collect()
-        found.append(_matches_in(index_items([tuple(r) for r in rows], edit_share), text, spark))
-    return F.concat(*found) if blocks > 1 else found[0]
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id").collect()
+        found = _matches_in(index_items([tuple(r) for r in part], edit_share), text, spark)
+        if block:
+            rows = save_table(rows.withColumn(matches, F.concat(F.col(matches), found)), "matches")
+        else:
+            rows = rows.withColumn(matches, found)
+    return rows

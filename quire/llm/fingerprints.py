@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import save_table
+
 # The band of document frequency. A lexicon has at most (mean distinct terms of a text / LEAST_SHARE) terms.
 LEAST_SHARE = 0.002
 MOST_SHARE = 0.1
@@ -40,10 +42,14 @@ def build_lexicon(texts: DataFrame, text: str = "text", least: float = LEAST_SHA
     Copies count towards the least share, as a repeated term is not misspelt, but
     not towards the most: a large group of copies does not make its terms common.
     """
-    texts = texts.groupBy(F.col(text).alias("content")).agg(F.count("*").alias("copies"))
-    rows, distinct = texts.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")).first()
-    counts = (texts.select("copies", F.explode_outer(terms(F.col("content"))).alias("word"))
-              .groupBy(F.xxhash64("word").alias("term")).agg(F.sum("copies").alias("copies"), F.count("*").alias("texts")))
+    texts = texts.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("content"))
+    copies = save_table(texts.groupBy("text_hash").agg(F.count("*").alias("copies")), "copies")
+    rows, distinct = copies.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")).first()
+    # Each of n copies counts as the n-th part of a text, so that no text has to meet its copies.
+    part = F.coalesce(1 / F.col("copies"), F.lit(1.0))
+    counts = (texts.join(copies.where("copies > 1"), "text_hash", "left")
+              .select(part.alias("part"), F.explode_outer(terms(F.col("content"))).alias("word"))
+              .groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("copies"), F.round(F.sum("part")).alias("texts")))
     return counts.where((F.col("copies") >= max(2, rows * least)) & (F.col("texts") <= distinct * most)).select("term")
 
 

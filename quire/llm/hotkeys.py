@@ -12,7 +12,7 @@ HOT_KEYS = 1000
 ROWS_OF_A_PART = 10_000
 
 
-def join_counted(rows: DataFrame, found: DataFrame, key: str, count: str) -> DataFrame:
+def join_counted(rows: DataFrame, found: DataFrame, key: str | list[str], count: str) -> DataFrame:
     """``rows`` with the columns of ``found``, which has one small row per key and the key's number of rows in ``count``.
 
     Keys with many rows are few and go to the tasks, so their rows stay where they are; all
@@ -21,7 +21,7 @@ def join_counted(rows: DataFrame, found: DataFrame, key: str, count: str) -> Dat
     total = found.agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
     hot = F.col(count) * HOT_KEYS > total
     few = F.broadcast(found.where(hot))
-    rest = rows.join(F.broadcast(found.where(hot).select(key)), key, "left_anti")
+    rest = rows.join(F.broadcast(found.where(hot).select(*([key] if isinstance(key, str) else key))), key, "left_anti")
     return rows.join(few, key).unionByName(rest.join(found.where(~hot), key))
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.clusters import cluster_vectors
-from quire.llm.decontaminate import benchmark_matches
+from quire.llm.decontaminate import with_benchmark_matches
 from quire.llm.fingerprints import build_lexicon, fingerprint_text, fingerprint_texts, likeness
 from quire.llm.language import identify_language, learn_languages
 from quire.llm.licenses import scan_licenses
 from quire.llm.pii import KINDS, personal_data, spans_text
-from quire.llm.sharding import pack_groups, part_of
+from quire.llm.sharding import place_rows
 from quire.llm.similar import similar_texts
-from quire.llm.token_counts import count_after_edits, share_counter, token_tree
+from quire.llm.token_counts import count_edited, share_counter
 from quire.llm.tokens import encode_and_decode, share_vocabulary, tokens_text
 from quire.llm.urls import judge_urls
 from quire.llm.vector_codes import compress_vectors
@@ -57,8 +57,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, its edits and the q-grams they share."""
-    matches = benchmark_matches(_read(spark, tables_dir, "benchmark"), "text")
-    documents = _read(spark, tables_dir, "documents").select("doc_id", matches.alias("matches"))
+    documents = with_benchmark_matches(_read(spark, tables_dir, "documents").select("doc_id", "text"), _read(spark, tables_dir, "benchmark"))
     return documents.select("doc_id", F.inline("matches"))
 
 
@@ -77,10 +76,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
         F.monotonically_increasing_id().alias("row_number")), "sizes")
-    group = ["text_hash", "text_crc32", "size"]
-    packed = pack_groups(rows, group, SHARDS)
-    placed = rows.join(packed, group).where(F.col("part") == part_of(F.col("parts")))
-    placed = placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "row_number")
+    placed = place_rows(rows, ["text_hash", "text_crc32", "size"], SHARDS).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "row_number")
     return number_rows(placed, ["doc_id", "row_number"], 0, "slot", within=["shard"]).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
@@ -113,14 +109,12 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edited_token_counts(documents: DataFrame, ranks: str) -> DataFrame:
-    """Token counts of ``documents`` (doc_id, text, edits) before and after their edits, and the characters encoded again."""
+    """Token counts of ``documents`` (doc_id, text, edits) before and after their edits, and the characters encoded again.
+
+    Every row counts, repeated ones too; ``count_edited`` says what NULLs and places beyond a text's end mean.
+    """
     counter = share_counter(documents.sparkSession, ranks)
-    trees = documents.withColumn("tree", token_tree(counter, "text"))
-    after = trees.withColumn("after", count_after_edits(counter, "text", "tree", "edits"))
-    return after.select("doc_id", F.get("tree.tokens", F.lit(1)).cast("long").alias("tokens_before"),
-                        F.col("after.tokens").cast("long").alias("tokens_after"),
-                        F.length("after.text").cast("long").alias("chars_after"),
-                        F.col("after.encoded_chars").cast("long").alias("encoded_chars"))
+    return documents.select("doc_id", count_edited(counter, "text", "edits").alias("counts")).select("doc_id", "counts.*")
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +139,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     taker = order.select(F.pmod(F.col("place") - 1, F.lit(total)).alias("place"), F.col("key").alias("taker_key"),
                          F.col("text_hash").alias("taker_hash"), F.floor(F.col("n_chars") / 3).cast("int").alias("taken"))
     order = save_table(order.join(following, "place").join(taker, "place").drop("place"), "order")
+    lexicon = save_table(build_lexicon(documents), "lexicon")
 
     texts = documents.join(order, ["key", "text_hash"])
     heads = (texts.select(F.col("taker_key").alias("key"), F.col("taker_hash").alias("text_hash"),
@@ -157,7 +152,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("").alias("edited_sha256"), "text"),
         F.struct(F.sha2("edited", 256).alias("edited_sha256"), F.col("edited").alias("text")))).alias("version"))
     found = save_table(fingerprint_texts(versions.select("key", "text_hash", "version.*"), ["key", "text_hash", "edited_sha256"],
-                                         "text", build_lexicon(documents)), "fingerprints")
+                                         "text", lexicon), "fingerprints")
     own = found.where("edited_sha256 = ''").select("key", "text_hash", "hashes")
     edited = found.where("edited_sha256 <> ''").withColumnRenamed("hashes", "edited_hashes")
     after = own.select(F.col("key").alias("next_key"), F.col("text_hash").alias("next_hash"), F.col("hashes").alias("next_hashes"))

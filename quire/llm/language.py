@@ -17,6 +17,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.window import Window
 
 from quire.llm.arrays import utf8_slices
+from quire.session import share
 
 UNDETERMINED = "und"
 
@@ -120,11 +121,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """
     texts = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     middle = F.greatest(F.lit(1), ((F.length("text") - passage_chars) / 2).cast("int"))
-    passage = texts.select("lang", F.xxhash64("text").alias("pick"),
-                           F.substring("text", middle, F.lit(passage_chars)).alias("passage"))
-    order = Window.partitionBy("lang").orderBy("pick", "passage")
-    found = (passage.withColumn("place", F.row_number().over(order)).where(F.col("place") <= passages)
-             .orderBy("lang", "place").collect())
+    texts = texts.withColumn("pick", F.xxhash64("text"))
+    # Picked among distinct texts, so that copies of one text do not take the places of others.
+    order = Window.partitionBy("lang").orderBy("pick")
+    picked = texts.select("lang", "pick").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= passages)
+    found = (texts.join(F.broadcast(picked), ["lang", "pick"])
+             .select("lang", "place", F.substring("text", middle, F.lit(passage_chars)).alias("passage"))
+             .dropDuplicates(["lang", "place"]).orderBy("lang", "place").collect())
     samples: dict[str, list[str]] = {}
     for row in found:
         samples.setdefault(row["lang"], []).append(row["passage"])
@@ -161,7 +164,7 @@ def identify_language(model: LanguageModel, text: Column | str, spark) -> Column
     letter, and all texts when nothing was learned, give ('und', 0). Ties go to
     the first language in alphabetical order.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     @arrow_udf("struct<lang:string,score:double>")
     def closest(texts: pa.Array) -> pa.Array:

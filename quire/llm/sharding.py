@@ -12,10 +12,11 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quire.llm.hotkeys import join_counted
 from quire.session import save_table
 
 # A group is large from this share of all bytes on, so that there are at most 1 / LARGE_SHARE of them.
@@ -43,42 +44,48 @@ def best_fit(sizes: Iterable[int], room: list[float]) -> list[int]:
     return chosen
 
 
-def pack_groups(rows: DataFrame, group: list[str], shards: int, size: str = "size") -> DataFrame:
-    """One row per part of a group: the group's columns, ``part``, ``parts``, and its ``shard``.
+def place_rows(rows: DataFrame, group: list[str], shards: int, size: str = "size", row: str = "row_number") -> DataFrame:
+    """``rows`` with their ``shard``, so that all shards have nearly equal sizes.
 
     Rows of a group stay together unless the group exceeds a shard's capacity;
-    then its rows are dealt over parts of about a quarter of that capacity
-    (column ``row_number`` of ``rows`` decides). An empty input gives no rows.
+    then its rows are dealt over parts of about a quarter of that capacity, by the
+    column ``row``. NULL group columns are not allowed; an empty input gives no rows, and
+    repeated rows each count. A column ``shard`` is replaced, all others stay.
     """
-    spark = rows.sparkSession
-    groups = save_table(rows.groupBy(*group).agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")), "groups")
+    kept = [c for c in rows.columns if c != "shard"]
+    named = rows.select(F.struct(*kept).alias("own"), *[F.col(c).alias(f"group_{k}") for k, c in enumerate(group)],
+                        F.col(size).alias("size"), F.col(row).alias("row_number"))
+    key = [f"group_{k}" for k in range(len(group))]
+    groups = save_table(named.groupBy(*key).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")), "groups")
     total, count = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
     capacity = max(1.0, total / shards)
-    parts = F.when(F.col("bytes") > capacity, F.least(F.ceil(F.col("bytes") * 4 / capacity), F.col("rows"))).otherwise(1)
-    groups = groups.withColumn("parts", parts.cast("int"))
-    whole = groups.where("parts = 1").select(*group, "parts", F.lit(0).alias("part"), "bytes")
-    split = (rows.join(F.broadcast(groups.where("parts > 1").select(*group, "parts")), group)
-             .groupBy(*group, "parts", part_of(F.col("parts")).alias("part")).agg(F.sum(size).alias("bytes")))
-    pieces = save_table(whole.unionByName(split), "pieces")
+    # Fewer groups than shards can exceed a shard, so these are broadcast whatever the number of rows.
+    parts = F.least(F.ceil(F.col("bytes") * 4 / capacity), F.col("rows")).cast("int")
+    split = F.broadcast(groups.where(F.col("bytes") > capacity).select(*key, parts.alias("parts")))
+    dealt = named.join(split, key, "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("row_number"), F.col("parts")).cast("int"), F.lit(0)))
+    pieces = groups.where(F.col("bytes") <= capacity).select(*key, F.lit(0).alias("part"), "bytes", "rows").unionByName(
+        dealt.where("parts is not null").groupBy(*key, "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
+    packed = save_table(pack_pieces(save_table(pieces, "pieces"), key, total, count, shards), "packed")
+    placed = join_counted(dealt.drop("parts", "size", "row_number"), packed.drop("bytes"), [*key, "part"], "rows")
+    return placed.select("own.*", "shard")
+
+
+def pack_pieces(pieces: DataFrame, key: list[str], total: int, count: int, shards: int) -> DataFrame:
+    """``pieces`` (key, part, bytes, rows) with the shard of each."""
     large = F.col("bytes") > total * LARGE_SHARE
-    first = pieces.where(large).orderBy(F.desc("bytes"), *group, "part").toPandas()
-    room = [capacity] * shards
+    first = pieces.where(large).orderBy(F.desc("bytes"), *key, "part").toPandas()
+    room = [max(1.0, total / shards)] * shards
     first["shard"] = best_fit(first["bytes"].tolist(), room)
     room_left = sum(max(0.0, r) for r in room) or 1.0
     shares = [max(0.0, r) / room_left for r in room]
     fields = T.StructType([*pieces.schema, T.StructField("shard", T.IntegerType())])
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["bytes", *group, "part"], ascending=[False, *[True] * (len(group) + 1)])
+        block = block.sort_values(["bytes", *key, "part"], ascending=[False, *[True] * (len(key) + 1)])
         own = [share * float(block["bytes"].sum()) for share in shares]
         return block.drop(columns="block").assign(shard=best_fit(block["bytes"].tolist(), own))
 
     blocks = int(count // BLOCK_GROUPS) + 1
-    rest = (pieces.where(~large).withColumn("block", F.pmod(F.xxhash64(*group, "part"), F.lit(blocks)))
+    rest = (pieces.where(~large).withColumn("block", F.pmod(F.xxhash64(*key, "part"), F.lit(blocks)))
             .groupBy("block").applyInPandas(pack, fields))
-    return rest.unionByName(spark.createDataFrame(first, fields)).drop("bytes")
-
-
-def part_of(parts: Column) -> Column:
-    """The part of its group that a row belongs to, by ``row_number``."""
-    return F.pmod(F.xxhash64("row_number"), parts).cast("int")
+    return rest.unionByName(pieces.sparkSession.createDataFrame(first, fields))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from quire.session import share
+
 BITS = 27
 
 
@@ -23,7 +25,7 @@ def build_sieve(keys: DataFrame) -> Broadcast:
              .agg(F.bit_or(bit).alias("bits")).toArrow())
     bitmap = np.zeros(1 << (BITS - 6), np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return keys.sparkSession.sparkContext.broadcast(bitmap)
+    return share(keys.sparkSession, bitmap)
 
 
 def may_hold(sieve: Broadcast, key: Column | str) -> Column:

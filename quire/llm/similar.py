@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from quire.llm.arrays import mix, shingle_sets
 from quire.llm.components import connected_components
 from quire.llm.sieve import build_sieve, may_hold
-from quire.session import release_shuffles, save_table
+from quire.session import release_shuffles, save_table, share
 
 # A shingle counts as common when so many texts of one batch have it; the most common ones, up to this number,
 # are ordered last. The order moves work, never results, so any list of common shingles is right.
@@ -73,7 +73,7 @@ def _linked(overlap: Column, size_a: Column, size_b: Column, percent: int) -> Co
 
 
 def _prefixes(text: Column, words: int, percent: int, common: tuple[np.ndarray, np.ndarray], spark) -> Column:
-    shared = spark.sparkContext.broadcast(common)
+    shared = share(spark, common)
 
     @arrow_udf("struct<node:long,size:int,prefix_group:long,prefix:array<long>>")
     def prefix(texts: pa.Array) -> pa.Array:

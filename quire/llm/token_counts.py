@@ -8,6 +8,7 @@ pre-token's end, and updates the sums on the way up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql.functions import arrow_udf
 
 from quire.llm.arrays import utf8_slices
 from quire.llm.tokens import PATTERN, Vocabulary, read_ranks
+from quire.session import share
 
 # Leaves begin at the first pre-token in each stretch of so many characters.
 LEAF_CHARS = 64
@@ -27,9 +29,7 @@ LEAF_CHARS = 64
 # Where a pre-token ends depends on at most this many characters behind its end.
 CONTEXT = 2
 
-TREE_TYPE = "struct<chars:array<int>,tokens:array<int>>"
-EDITS_TYPE = "array<struct<start:int,stop:int,replacement:string>>"
-COUNTS_TYPE = f"struct<text:string,tree:{TREE_TYPE},tokens:int,encoded_chars:int>"
+COUNTS_TYPE = "struct<tokens_before:long,tokens_after:long,chars_after:long,encoded_chars:long>"
 
 _WORDS = regex.compile(PATTERN)
 
@@ -110,55 +110,47 @@ def apply_edit(library: tiktoken.Encoding, text: str, chars: list[int], tokens:
 
 
 def share_counter(spark: SparkSession, path: str) -> Broadcast:
-    """The vocabulary of a rank file for the column functions below."""
-    return spark.sparkContext.broadcast(Counter(read_ranks(path)))
+    """The vocabulary of a rank file for the column function below."""
+    return share(spark, Counter(read_ranks(path)))
 
 
-def token_tree(counter: Broadcast, text: Column | str) -> Column:
-    """The tree of a whole text; ``tokens[1]`` (from 0) is its token count. A NULL text counts as an empty one."""
+def token_trees(counter: Counter, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[list[int], list[int]]]:
+    """Characters and tokens of every subtree, for each text in turn; entry 1 counts the whole text."""
+    starts, counts = counter.count(data, offsets)
+    leads = (data & 0xC0) != 0x80
+    places = np.cumsum(leads)[starts] - 1 if len(data) else starts
+    lengths = np.diff(np.append(places, leads.sum()))
+    firsts = np.searchsorted(starts, offsets)
+    for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
+        if a == b:
+            yield [0, 0], [0, 0]
+            continue
+        stretch = (places[a:b] - places[a]) // LEAF_CHARS
+        leaves = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1]))
+        yield build_tree(np.add.reduceat(lengths[a:b], leaves).tolist()), build_tree(np.add.reduceat(counts[a:b], leaves).tolist())
 
-    @arrow_udf(TREE_TYPE)
-    def build(texts: pa.Array) -> pa.Array:
-        out = []
-        for _, _, data, offsets in utf8_slices(texts):
-            starts, counts = counter.value.count(data, offsets)
-            places = np.cumsum((data & 0xC0) != 0x80)[starts] - 1 if len(data) else starts
-            lengths = np.diff(np.append(places, ((data & 0xC0) != 0x80).sum()))
-            firsts = np.searchsorted(starts, offsets)
-            for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
-                if a == b:
-                    out.append({"chars": [0, 0], "tokens": [0, 0]})
-                    continue
-                stretch = (places[a:b] - places[a]) // LEAF_CHARS
-                leaves = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1]))
-                out.append({"chars": build_tree(np.add.reduceat(lengths[a:b], leaves).tolist()),
-                            "tokens": build_tree(np.add.reduceat(counts[a:b], leaves).tolist())})
-        return pa.array(out, pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))]))
 
-    return build(text)
-
-
-def count_after_edits(counter: Broadcast, text: Column | str, tree: Column | str, edits: Column | str) -> Column:
-    """The edited text, its tree and token count, and how many characters were encoded again.
+def count_edited(counter: Broadcast, text: Column | str, edits: Column | str) -> Column:
+    """A text's tokens before and after its edits, its characters after them, and how many of these were encoded again.
 
     Edits apply in order; each replaces characters ``start`` to ``stop`` (exclusive, both cut to the
-    text's ends) of the text as it then stands. A NULL replacement deletes; NULL edits change nothing.
+    text's ends) of the text as it then stands. A NULL replacement deletes; NULL edits change
+    nothing. A NULL text counts as an empty one. Texts are taken in slices of bounded
+    size, and of each only these numbers are kept.
     """
 
     @arrow_udf(COUNTS_TYPE)
-    def follow(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
-        library = counter.value.library
-        out = []
-        for old, sums, steps in zip(texts, trees, changes):
-            current, again = old.as_py() or "", 0
-            sums = sums.as_py()
-            for step in steps.as_py() or []:
-                current, encoded = apply_edit(library, current, sums["chars"], sums["tokens"],
-                                              step["start"], step["stop"], step["replacement"] or "")
-                again += encoded
-            out.append({"text": current, "tree": sums, "tokens": sums["tokens"][1], "encoded_chars": again})
-        tree_type = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
-        return pa.array(out, pa.struct([("text", pa.string()), ("tree", tree_type), ("tokens", pa.int32()),
-                                        ("encoded_chars", pa.int32())]))
-
-    return follow(text, tree, edits)
+    def follow(texts: pa.Array, changes: pa.Array) -> pa.Array:
+        library, out = counter.value.library, []
+        for first, last, data, offsets in utf8_slices(texts):
+            for row, (chars, tokens) in zip(range(first, last), token_trees(counter.value, data, offsets)):
+                before, again, current = tokens[1], 0, texts[row].as_py() or ""
+                for step in changes[row].as_py() or []:
+                    current, encoded = apply_edit(library, current, chars, tokens, step["start"], step["stop"], step["replacement"] or "")
+                    again += encoded
+                out.append((before, tokens[1], len(current), again))
+        names = ["tokens_before", "tokens_after", "chars_after", "encoded_chars"]
+        columns = np.array(out, np.int64).reshape(-1, len(names)).T
+        return pa.StructArray.from_arrays([pa.array(column) for column in columns], names=names)
+
+    return follow(text, edits)

@@ -9,7 +9,6 @@ Encoded words are kept for later texts of the same worker.
 from __future__ import annotations
 
 import base64
-import unicodedata
 
 import duckdb
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from quire.llm.arrays import byte_run_hashes, gather_runs, utf8_slices
+from quire.session import share
 
 # The split pattern of the rank files: contractions, words, numbers and signs with a blank before them, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,8 +28,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A worker forgets its encoded words when it knows this many.
 KNOWN_WORDS = 1_500_000
 
-# Words that one recursive query encodes; this bounds its memory.
+# Words that one recursive query encodes, and tokens that one query decodes; this bounds their memory.
 QUERY_WORDS = 20_000
+QUERY_TOKENS = 500_000
 
 # The recursive query copies a word for every contraction, so longer words go to the tokenizer library.
 LONG_WORD_BYTES = 500
@@ -62,9 +63,14 @@ FROM texts JOIN pieces USING (token) GROUP BY number
 
 
 def character_classes() -> np.ndarray:
-    """The pattern's class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    classes = np.array([kinds.get(unicodedata.category(chr(c))[0], SIGN) for c in range(0x110000)], np.uint8)
+    """The pattern's class of every code point, as the tokenizer library itself tells letters and numbers."""
+    classes = np.full(0x110000, SIGN, np.uint8)
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    singles = {bytes([b]): b for b in range(256)}
+    for name, kind in (("L", LETTER), ("N", NUMBER)):
+        library = tiktoken.Encoding(name, pat_str=rf"\p{{{name}}}", mergeable_ranks=singles, special_tokens={})
+        found = bytes(library.encode_ordinary(everything)).decode()
+        classes[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     classes[WHITE_SPACE] = SPACE
     return classes
 
@@ -107,7 +113,7 @@ class Vocabulary:
             self._merges = pa.table({"pair": pair, "merged": merged.astype(np.int32)})
             self._pieces = pa.table({"token": pa.array(self.ranks.values(), pa.int32()),
                                      "piece": [token.decode("latin-1") for token in self.ranks]})
-            self._database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+            self._database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
             for name in ("merges", "pieces"):
                 self._database.register("given", getattr(self, f"_{name}"))
                 self._database.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
@@ -204,21 +210,23 @@ class Vocabulary:
 
     def decode(self, tokens: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The bytes of each text's tokens; a token without a piece has none."""
-        sizes = np.diff(offsets)
-        table = pa.table({"number": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), "token": tokens,
-                          "place": np.arange(len(tokens), dtype=np.int32)})
-        self.database.register("texts", table)
-        rows = self.database.execute(DECODE_TEXTS).fetchall()
-        self.database.unregister("texts")
-        out = [b""] * len(sizes)
-        for text, number in rows:
-            out[number] = text.encode("latin-1")
-        return out
+        numbers = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+        out: list[list[bytes]] = [[] for _ in range(len(offsets) - 1)]
+        for first in range(0, len(tokens), QUERY_TOKENS):
+            part = slice(first, first + QUERY_TOKENS)
+            table = pa.table({"number": numbers[part], "token": tokens[part],
+                              "place": np.arange(len(tokens[part]), dtype=np.int32)})
+            self.database.register("texts", table)
+            rows = self.database.execute(DECODE_TEXTS).fetchall()
+            self.database.unregister("texts")
+            for text, number in rows:
+                out[number].append(text.encode("latin-1"))
+        return [b"".join(pieces) for pieces in out]
 
 
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """The vocabulary of a rank file, ready for the column functions below."""
-    return spark.sparkContext.broadcast(Vocabulary(read_ranks(path)))
+    return share(spark, Vocabulary(read_ranks(path)))
 
 
 def encode_text(vocabulary: Broadcast, text: Column | str) -> Column:
@@ -252,7 +260,7 @@ def encode_and_decode(vocabulary: Broadcast, text: Column | str) -> Column:
 
 
 def decode_tokens(vocabulary: Broadcast, tokens: Column | str) -> Column:
-    """The bytes that token ids stand for."""
+    """The bytes that token ids stand for; none for NULL or an empty list. Ids that no token has are left out."""
 
     @arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:

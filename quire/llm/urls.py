@@ -1,9 +1,11 @@
 """URL filtering by rules and, where none fits, by path templates learned from the ruled URLs.
 
 The paths of each host form a tree of segments. From the top down, a segment keeps
-its own branch only when it has labels and they differ from those of its siblings,
-however rare it is; all other siblings merge into a wildcard. A template is rejected when
-the share of blocked URLs among its labelled ones, smoothed towards none, is high.
+its own branch when it is a fixed part of the site, which many URLs share and none of
+which has a label, or when its labels differ from those of its siblings, however rare it
+is. All other siblings are values that vary, such as numbers and names, and merge into a
+wildcard. A template is rejected when the share of blocked URLs among its labelled ones,
+smoothed towards none, is high; so it also speaks for URLs that no rule covers.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from quire.session import save_table
 # Segments beyond this depth share one wildcard.
 LEVELS = 4
 
+# A segment is fixed when it begins this share of its siblings' URLs, and at least so many.
+FIXED_SHARE = 0.02
+FIXED_URLS = 5
+
 # Standard errors by which two branches' rates of blocked URLs differ.
 DIFFERENT = 1.96
 
@@ -47,25 +53,29 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
+SUMS = ["urls", "labelled", "blocked"]
+
+
 def _sums() -> list[Column]:
-    return [F.sum(c).alias(c) for c in ("labelled", "blocked")]
+    return [F.sum(c).alias(c) for c in SUMS]
 
 
 def learn_templates(urls: DataFrame) -> DataFrame:
     """(host, path, template, purity) of the distinct (host, path) in ``urls``, whose ``label`` is block, allow or NULL."""
     label = F.col("label")
-    paths = urls.groupBy("host", "path").agg(F.count("label").alias("labelled"), F.count_if(label == BLOCK).alias("blocked"))
+    paths = urls.groupBy("host", "path").agg(F.count("*").alias("urls"), F.count("label").alias("labelled"), F.count_if(label == BLOCK).alias("blocked"))
     paths = save_table(paths.withColumns({"segments": F.split(F.ltrim("path", F.lit("/")), "/"), "template": F.lit("")}), "paths")
     for level in range(LEVELS):
         here = paths.withColumn("segment", F.get("segments", F.lit(level)))
         children = here.where("segment is not null").groupBy("host", "template", "segment").agg(*_sums())
         parents = children.groupBy("host", "template").agg(*_sums()).select(
-            "host", "template", *(F.col(c).alias(f"all_{c}") for c in ("labelled", "blocked")))
+            "host", "template", *(F.col(c).alias(f"all_{c}") for c in SUMS))
         others = F.col("all_labelled") - F.col("labelled")
         rate = F.col("all_blocked") / F.col("all_labelled")
         error = F.sqrt(rate * (1 - rate) * (1 / F.col("labelled") + 1 / others))
         apart = F.abs(F.col("blocked") / F.col("labelled") - (F.col("all_blocked") - F.col("blocked")) / others)
-        own = F.when(F.col("labelled") == 0, False).when(others == 0, True).otherwise(apart > DIFFERENT * error)
+        fixed = (F.col("urls") >= FIXED_URLS) & (F.col("urls") >= F.col("all_urls") * FIXED_SHARE)
+        own = F.when(F.col("labelled") == 0, fixed).when(others == 0, True).otherwise(apart > DIFFERENT * error)
         branches = children.join(parents, ["host", "template"]).where(own).select(
             "host", "template", "segment", F.lit(True).alias("own"))
         step = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")

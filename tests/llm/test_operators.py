@@ -12,15 +12,15 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from quire.llm import jobs
-from quire.llm.decontaminate import benchmark_matches
+from quire.llm.decontaminate import with_benchmark_matches
 from quire.llm.fingerprints import build_lexicon, fingerprint_texts, likeness
 from quire.llm.language import build_model, identify_language
 from quire.llm.licenses import NOTICES, scan_licenses
 from quire.llm.pii import find_spans, personal_data, redact_personal_data
-from quire.llm.sharding import pack_groups, part_of
+from quire.llm.sharding import best_fit, place_rows
 from quire.llm.similar import keep_one_of_similar, similar_texts
-from quire.llm.token_counts import count_after_edits, share_counter, token_tree
-from quire.llm.tokens import PATTERN, decode_tokens, encode_text, read_ranks, share_vocabulary
+from quire.llm.token_counts import count_edited, share_counter
+from quire.llm.tokens import PATTERN, decode_tokens, encode_and_decode, encode_text, read_ranks, share_vocabulary
 from quire.llm.urls import judge_urls
 
 # Odd texts: NULL, empty, blank, marks only, repeated, one very long word, many scripts.
@@ -43,6 +43,25 @@ def test_tokens_equal_the_library_and_decode(spark):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_tokens_of_unusual_texts_equal_the_library(spark):
+    # Two words whose letters alternate by the Thue-Morse sequence: polynomial hashes modulo 2**64 cannot tell them apart.
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    draw = random.Random(1)
+    newer = [chr(c) for c in [*range(0x1C80, 0x1C90), *range(0xA7C0, 0xA7E0), *range(0x16D40, 0x16D7A), *range(0x10D40, 0x10D66), *range(0x31350, 0x31360)]]
+    texts = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]
+    texts += ["".join(draw.choices([*newer, "a", "1", " ", "."], k=60)) for _ in range(300)]
+    vocabulary = share_vocabulary(spark, jobs.rank_file())
+    for row in frame(spark, texts).coalesce(1).withColumn("tokens", encode_text(vocabulary, "text")).collect():
+        assert row.tokens == library().encode_ordinary(row.text)
+
+
+def test_a_very_long_text_returns_from_its_tokens(spark):
+    vocabulary = share_vocabulary(spark, jobs.rank_file())
+    rows = spark.range(1).select(F.repeat(F.lit("some words, "), F.lit(1_700_000)).alias("text"))
+    both = rows.select("text", encode_and_decode(vocabulary, "text").alias("both"))
+    assert both.select(F.octet_length("text"), F.col("both.decoded") == F.encode("text", "utf-8")).first()[:] == (20_400_000, True)
+
+
 def test_counts_follow_edits(spark):
     draw = random.Random(7)
     pieces = ["'", " ", "\n", "ll", "re", "é", "12", "word", "  ", "'s"]
@@ -50,12 +69,12 @@ def test_counts_follow_edits(spark):
     edits = [[(draw.randint(0, 200), draw.randint(0, 200), draw.choice([*pieces, None])) for _ in range(4)] for _ in texts]
     counter = share_counter(spark, jobs.rank_file())
     rows = spark.createDataFrame(list(zip(texts, edits)), "text string, edits array<struct<start:int,stop:int,replacement:string>>")
-    rows = rows.withColumn("tree", token_tree(counter, "text")).withColumn("after", count_after_edits(counter, "text", "tree", "edits"))
-    for row in rows.collect():
+    for row in rows.withColumn("counts", count_edited(counter, "text", "edits")).collect():
         text = row.text or ""
+        assert row.counts.tokens_before == len(library().encode_ordinary(text))
         for start, stop, replacement in row.edits:
             text = text[:start] + (replacement or "") + text[max(min(start, len(text)), stop):]
-        assert (row.after.text, row.after.tokens) == (text, len(library().encode_ordinary(text)))
+        assert (row.counts.chars_after, row.counts.tokens_after) == (len(text), len(library().encode_ordinary(text)))
 
 
 def shingles(text, words):
@@ -97,11 +116,48 @@ def test_benchmark_items_with_few_edits_are_found(spark):
     texts = [f"Before it. {item.upper()} And after.", item.replace("seven", "sevn").replace("green", "grxen"), item[:40], *ODD]
     benchmark = spark.createDataFrame([(5, item), (6, None), (7, "short")], "item_id bigint, text string")
     found = {r.doc_id: [(m.item_id, m.edits) for m in r.found]
-             for r in frame(spark, texts).select("doc_id", benchmark_matches(benchmark, "text").alias("found")).collect()}
+             for r in with_benchmark_matches(frame(spark, texts), benchmark, matches="found").collect()}
     assert found.pop(0) == [(5, 0)] and found.pop(1) == [(5, 2)]
     assert not any(found.values())
 
 
+def edits_of_best_part(item, text):
+    """Fewest character edits that turn the item into some part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, x in enumerate(item, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(text, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return min(row)
+
+
+def folded(text):
+    return " ".join("".join(c.lower() if c.isascii() and c.isalnum() or ord(c) > 127 else " " for c in text).split())
+
+
+def test_all_items_within_the_budget_are_found(spark):
+    draw = random.Random(8)
+    letters = "abcdefg éß中 hij"
+    items = ["".join(draw.choices(letters, k=draw.randint(40, 200))).strip() for _ in range(30)] + ["E = mc2 x", "ñu", "a-b", "!?"]
+
+    def edit(text):
+        for _ in range(draw.randint(0, 1 + len(text) // 20)):
+            at = draw.randrange(len(text))
+            text = text[:at] + draw.choice(["", "z", "中"]) + text[at + draw.randint(0, 1):]
+        return text
+
+    texts = [f"{'zz yy ' * draw.randint(0, 5)}{edit(draw.choice(items))} {'xx ' * draw.randint(0, 3)}" for _ in range(150)]
+    want = set()
+    for i, text in enumerate(texts):
+        for k, item in enumerate(map(folded, items)):
+            budget = max(0, min(int(len(item) * 0.05), len(item) // 12 - 1))
+            if item and (edits_of_best_part(item, folded(text)) <= budget if len(item) >= 12 else f" {item} " in f" {folded(text)} "):
+                want.add((i, k))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, m.item_id) for r in with_benchmark_matches(frame(spark, texts), benchmark).collect() for m in r.matches}
+    assert found == want and len(want) > 80
+
+
 def test_language_of_mixed_rows(spark):
     model = build_model({"en": "the cat and the dog were in the house with that man " * 4, "de": "der hund und die katze waren in dem haus mit dem mann " * 4})
     rows = frame(spark, ["The man and the cat", "Die Katze und der Mann", *ODD]).select("doc_id", identify_language(model, "text", spark).alias("f"))
@@ -169,13 +225,34 @@ def test_shards_are_even_and_keep_groups(spark):
     draw = random.Random(2)
     sizes = {group: draw.randint(1, 500) for group in range(400)}
     data = [(k, k % 400, sizes[k % 400]) for k in range(600)] + [(1000 + k, 999, 100) for k in range(600)]
-    rows = spark.createDataFrame(data, "row_number bigint, name int, size bigint")
-    placed = rows.join(pack_groups(rows, ["name"], 8), "name").where(F.col("part") == part_of(F.col("parts"))).collect()
+    # Columns named like the operator's own come through unchanged.
+    rows = spark.createDataFrame([(*row, k) for k, row in enumerate(data)], "row_number bigint, name int, size bigint, part int").withColumns(
+        {name: F.col("part") for name in ("bytes", "rows", "parts", "block", "own", "group_0")})
+    placed = place_rows(rows, ["name"], 8).collect()
+    assert sorted(placed, key=lambda r: r.part)[7].asDict() == {**dict.fromkeys(("part", "bytes", "rows", "parts", "block", "own", "group_0"), 7), "row_number": 7,
+                                                                "name": 7, "size": sizes[7], "shard": next(r.shard for r in placed if r.part == 7)}
     assert len(placed) == len(data)
     loads = [sum(r.size for r in placed if r.shard == s) for s in range(8)]
     assert max(loads) - min(loads) <= 0.02 * sum(loads) / 8
     assert all(len({r.shard for r in placed if r.name == name}) == 1 for name in sizes)
-    assert pack_groups(rows.limit(0), ["name"], 8).count() == 0
+    assert place_rows(rows.limit(0), ["name"], 8).count() == 0
+
+
+def test_packing_equals_a_plain_search_for_the_tightest_bin():
+    draw = random.Random(6)
+    sizes = sorted((draw.randint(1, 90) for _ in range(200)), reverse=True)
+    room, plain = [1000.0] * 7, [1000.0] * 7
+    for size, chosen in zip(sizes, best_fit(sizes, room)):
+        fitting = [r for r in plain if r >= size]
+        assert plain[chosen] == (min(fitting) if fitting else max(plain))
+        plain[chosen] -= size
+    assert room == plain
+
+
+def test_one_group_with_half_of_all_rows(spark):
+    rows = spark.range(20_000).selectExpr("id AS row_number", "IF(id % 2 = 0, 0, id) AS name", "10L AS size")
+    loads = [r["count"] for r in place_rows(rows, ["name"], 10).groupBy("shard").count().collect()]
+    assert sum(loads) == 20_000 and len(loads) == 10 and max(loads) - min(loads) < 60
 
 
 def test_url_verdicts(spark):
@@ -190,7 +267,16 @@ def test_url_verdicts(spark):
 def test_a_rare_blocked_segment_leaves_its_siblings_allowed(spark):
     urls = [f"http://example.com/{'de' if k < 10 else 'en' if k % 2 else 'fr'}/{k}" for k in range(1000)]
     got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), "url", {"example.com/de/": "block"})
-    assert {(r.verdict, r.template) for r in got.collect()} == {("block", "/de/*"), ("allow", "/*/*")}
+    assert {(r.verdict, r.template) for r in got.collect()} == {("block", "/de/*"), ("allow", "/en/*"), ("allow", "/fr/*")}
+
+
+def test_templates_speak_for_urls_without_a_rule(spark):
+    # The rule covers members whose number begins with 1 to 3; the others have the same kind of page.
+    urls = [f"http://example.com/{k}/wall" for k in range(100, 500)] + [f"http://example.com/help/{k}" for k in range(40)]
+    rules = {f"example.com/{k}": "block" for k in (1, 2, 3)}
+    got = {r.url: (r.rule, r.verdict) for r in judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), "url", rules).collect()}
+    assert got["http://example.com/450/wall"] == (None, "block") and got["http://example.com/150/wall"] == ("example.com/1", "block")
+    assert all(got[u] == (None, "allow") for u in urls if "help" in u)
 
 
 @pytest.mark.parametrize("job", [jobs.document_languages, jobs.document_personal_data, jobs.benchmark_leaks, jobs.document_shards,
