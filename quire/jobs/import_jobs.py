@@ -399,7 +399,7 @@ def _quote_sql(expr: str) -> str:
     return f"CASE WHEN length({expr}) > 20 THEN left({expr}, 17) || '...' ELSE {expr} END"
 
 
-def _strip_sql(expr: str) -> str:
+def strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '\\A{EDGE}+|{EDGE}+\\z', '', 'g')"
 
 
@@ -409,7 +409,7 @@ _FALSE_WORDS_SQL = "('', 'n', 'no', 'false', 'f')"
 
 def _boolean_sql(c: str) -> tuple[str, str]:
     """(value, error) of a cell coerced to boolean, as SQL expressions over cell ``c``."""
-    word = f"lower({_strip_sql(f'{c}.text')})"
+    word = f"lower({strip_sql(f'{c}.text')})"
     num = f"TRY_CAST({c}.text AS DOUBLE)"
     error = f"""CASE WHEN {c} IS NULL OR {c}.kind IS NULL THEN 'Cannot convert a missing cell to a boolean'
              WHEN {c}.kind IN ('int', 'float') AND {num} IS NULL
@@ -433,7 +433,7 @@ def _integer_sql(c: str) -> tuple[str, str]:
              WHEN {c}.kind = 'bool' THEN CASE WHEN {c}.text = 'true' THEN 1 ELSE 0 END
              WHEN {c}.kind = 'float' AND {num} = floor({num}) THEN CAST({num} AS BIGINT)
              WHEN {c}.kind = 'string' AND regexp_matches({c}.text, '\\A{EDGE}*[+-]?[0-9]+{EDGE}*\\z')
-                  THEN TRY_CAST({_strip_sql(f'{c}.text')} AS BIGINT) END"""
+                  THEN TRY_CAST({strip_sql(f'{c}.text')} AS BIGINT) END"""
     error = f"""CASE WHEN {c} IS NULL OR {c}.kind IS NULL THEN 'Cannot convert a missing cell to an integer'
              WHEN ({value}) IS NOT NULL THEN NULL
              WHEN {c}.kind = 'float' THEN 'Cannot convert floating-point number to integer - it would lose precision'
@@ -460,7 +460,7 @@ SELECT workbook, sheet_index, row_index, {_integer_sql('c')[0]} AS value, {_inte
 _ASCII_SPACE_SQL = "[ \\t\\n\\r\\f\\x{0b}]"
 _TITLE_LINE_SQL = f"^#[0-9]+{_ASCII_SPACE_SQL}+(?:\\[[^\\]]*\\])?{_ASCII_SPACE_SQL}*(.*)$"
 
-_RECORDS_SQL = f"""
+RECORDS_SQL = f"""
 lines AS (SELECT path, regexp_replace(unnest(string_split(text, chr(10))), '\\r\\z', '') AS line,
                  unnest(range(1, len(string_split(text, chr(10))) + 1)) AS i
           FROM abstract_files),
@@ -471,37 +471,37 @@ heads AS (SELECT l.path, l.i AS start, l.line, f.n FROM lines l JOIN firsts f US
             AND (l.i = f.first OR (l.i > f.first AND regexp_matches(l.line, '^[^{EDGE[1:-1]}]')))),
 spans AS (SELECT *, coalesce(lead(start) OVER (PARTITION BY path ORDER BY start), n + 1) AS stop,
                  regexp_matches(line, '{_TITLE_LINE_SQL}') AS matched,
-                 {_strip_sql(f"regexp_extract(line, '{_TITLE_LINE_SQL}', 1)")} AS title
+                 {strip_sql(f"regexp_extract(line, '{_TITLE_LINE_SQL}', 1)")} AS title
           FROM heads),
 checked AS (SELECT *, NOT matched OR title = '' AS bad FROM spans),
 records AS (
   SELECT c.path, c.start::INT AS start, CASE WHEN NOT c.bad THEN c.title END AS title,
-         CASE WHEN NOT c.bad THEN {_strip_sql("coalesce((SELECT string_agg(x.line, chr(10) ORDER BY x.i) FROM lines x WHERE x.path = c.path AND x.i >= c.start + 2 AND x.i < c.stop), '')")} END AS body,
+         CASE WHEN NOT c.bad THEN {strip_sql("coalesce((SELECT string_agg(x.line, chr(10) ORDER BY x.i) FROM lines x WHERE x.path = c.path AND x.i >= c.start + 2 AND x.i < c.stop), '')")} END AS body,
          CASE WHEN c.bad THEN 'Error on line ' || c.start || ' of ' || c.path || ': Abstract title is missing' END AS error
   FROM checked c
   WHERE c.start <= coalesce((SELECT min(y.start) FROM checked y WHERE y.path = c.path AND y.bad), c.start))
 """
 
 READ_ABSTRACTS_SQL = f"""
-WITH {_RECORDS_SQL}
+WITH {RECORDS_SQL}
 SELECT path, start, title, []::VARCHAR[] AS authors, body, error FROM records
 """
 
 DEDUPE_ABSTRACTS_SQL = f"""
-WITH {_RECORDS_SQL}
+WITH {RECORDS_SQL}
 SELECT path, {normalize_sql('title')} AS normalized_title, max(start) AS start, arg_max(body, start) AS body
 FROM records WHERE error IS NULL GROUP BY ALL
 """
 
 NORMALIZE_TITLE_SQL = f"""
-WITH {_RECORDS_SQL},
+WITH {RECORDS_SQL},
 r AS ({_ROWS_SQL}),
 t AS (SELECT {_cell_sql('TITLE')}.text AS title FROM r UNION SELECT title FROM records)
 SELECT title, {normalize_sql('title')} AS normalized_title FROM t WHERE title IS NOT NULL
 """
 
 ATTACH_ABSTRACTS_SQL = f"""
-WITH {_RECORDS_SQL},
+WITH {RECORDS_SQL},
 {_PAPERS_SQL},
 best AS (SELECT path, {normalize_sql('title')} AS k, arg_max(body, start) AS body
          FROM records WHERE error IS NULL GROUP BY ALL)
@@ -529,14 +529,14 @@ verdict AS (SELECT per.batch_id, per.venue_id,
 """
 
 VALIDATE_IMPORT_SPECS_SQL = f"""
-WITH {_RECORDS_SQL}, {_SPEC_VERDICT_SQL}
+WITH {RECORDS_SQL}, {_SPEC_VERDICT_SQL}
 SELECT batch_id, reason IS NULL AS valid, reason, venue_id FROM verdict
 """
 
 
 # Every paper row with its raw fields, abstract, summary, file and content.
 _MAPPED_SQL = f"""
-{_RECORDS_SQL},
+{RECORDS_SQL},
 {_PAPERS_SQL},
 cells AS (SELECT g.batch_id, g.group_rank, r.row_index, {_cell_sql('TITLE')}.text AS title,
                  {_cell_sql('PRIORITY')} AS priority, nullif({_cell_sql('DOWNLOADED_AS')}.text, '') AS downloaded_as,
@@ -713,7 +713,7 @@ SELECT workbook, sheet, sheet_index, row_index, {_row_map_sql('text')} AS fields
 """
 
 UNUSED_MATERIAL_SQL = f"""
-WITH {_RECORDS_SQL},
+WITH {RECORDS_SQL},
 r AS ({_ROWS_SQL}),
 t AS (SELECT DISTINCT workbook, sheet, {normalize_sql(_cell_sql('TITLE') + '.text')} AS item FROM r
       WHERE {_cell_sql('TITLE')}.text IS NOT NULL),

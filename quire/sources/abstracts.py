@@ -6,8 +6,8 @@ shuffle, and each file is parsed by exactly one task.
 
 Format: a record starts at each line whose first character is not white
 space. Its first line is '#', digits, white space, an optional '[tag]', then
-the title. The next line (authors) is dropped; the remaining lines, joined
-with LF and stripped, are the body. Leading blank lines are skipped.
+the title. The next line names the authors, with a middle dot between them; the
+remaining lines, joined with LF and stripped, are the body. Leading blank lines are skipped.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ _ASCII_SPACE = "[ \\t\\n\\r\\f\\x{0b}]"
 _TITLE_LINE = f"(?s)^#[0-9]+{_ASCII_SPACE}+(?:\\[[^\\]]*\\])?{_ASCII_SPACE}*(.*)$"
 _STARTS_RECORD = f"^[^{EDGE_SPACE_CLASS[1:-1]}]"
 _BLANK = f"^{EDGE_SPACE_CLASS}*$"
+_BETWEEN_AUTHORS = "\u00b7"
 
 
-def _record(lines: Column, count: Column, starts: Column, path: Column) -> Column:
+def _record(lines: Column, count: Column, starts: Column, path: Column, with_authors: bool) -> Column:
     def build(start: Column, k: Column) -> Column:
         end = F.coalesce(F.get(starts, k + 1), count)
         head = F.get(lines, start)
@@ -33,11 +34,16 @@ def _record(lines: Column, count: Column, starts: Column, path: Column) -> Colum
         title = strip_edges(F.regexp_extract(head, _TITLE_LINE, 1))
         body_lines = F.slice(lines, start + 3, F.greatest(end - start - 2, F.lit(0)))
         bad = ~matched | (title == "")
+        authors = F.array().cast("array<string>")
+        if with_authors:
+            names = F.transform(F.split(F.get(lines, start + 1), _BETWEEN_AUTHORS), strip_edges)
+            authors = F.when(~bad & (start + 1 < end), F.filter(names, lambda name: name != "")).otherwise(authors)
         line_no = (start + 1).cast("int")
         error = F.when(bad, F.format_string("Error on line %d of %s: Abstract title is missing", line_no, path))
         return F.struct(
             line_no.alias("start"),
             F.when(~bad, title).alias("title"),
+            authors.alias("authors"),
             F.when(~bad, strip_edges(F.array_join(body_lines, "\n"))).alias("body"),
             error.alias("error"),
         )
@@ -45,12 +51,12 @@ def _record(lines: Column, count: Column, starts: Column, path: Column) -> Colum
     return F.transform(starts, build)
 
 
-def read_abstracts(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
+def read_abstracts(files: DataFrame, path: str = "path", text: str = "text", with_authors: bool = False) -> DataFrame:
     """Parse every listing into (path, start, title, authors, body, error) records.
 
     A malformed title line gives a record with NULL title and body and an
     ``error`` naming the line; parsing of that file stops there. An empty
-    file gives no records.
+    file gives no records. ``authors`` is filled only on request, in the order of the listing.
     """
     lines = F.transform(F.split(F.col(text), "\n", -1), lambda l: F.regexp_replace(l, "\r\\z", ""))
     parsed = files.select(F.col(path).alias("path"), lines.alias("lines"))
@@ -64,12 +70,11 @@ def read_abstracts(files: DataFrame, path: str = "path", text: str = "text") ->
     # Each array is computed once per file and then referenced, so parsing
     # stays linear in the number of lines.
     parsed = parsed.withColumn("starts", starts)
-    parsed = parsed.withColumn("records", _record(F.col("lines"), F.col("n"), F.col("starts"), F.col("path")))
+    parsed = parsed.withColumn("records", _record(F.col("lines"), F.col("n"), F.col("starts"), F.col("path"), with_authors))
     parsed = parsed.withColumn(
         "failed_at", F.array_position(F.transform("records", lambda r: r["error"].isNotNull()), F.lit(True)))
     kept = F.filter("records", lambda r, k: (F.col("failed_at") == 0) | (k < F.col("failed_at")))
-    return parsed.select("path", F.inline(kept)).select(
-        "path", "start", "title", F.array().cast("array<string>").alias("authors"), "body", "error")
+    return parsed.select("path", F.inline(kept))
 
 
 def dedupe_abstracts(records: DataFrame) -> DataFrame:

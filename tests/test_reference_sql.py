@@ -7,6 +7,7 @@ import pytest
 from quire.jobs import catalog_jobs as cj
 from quire.jobs import import_jobs as ij
 from quire.jobs import resume_jobs as rj
+from quire.jobs import upkeep_jobs as uj
 from tests.helpers import duckdb_rows, spark_rows
 
 CASES = [
@@ -74,6 +75,10 @@ CASES = [
     (cj.requested_venues, cj.LOOKUP_VENUES_SQL),
     (cj.yearly_rising_terms, cj.RISING_TERMS_SQL),
     (ij.unused_deliveries, ij.UNUSED_MATERIAL_SQL),
+    (uj.listed_authors, uj.AUTHOR_NETWORK_SQL),
+    (uj.exported_sheets, uj.EXPORT_SHEETS_SQL),
+    (uj.refreshed_documents, uj.REFRESH_DOCUMENTS_SQL),
+    (uj.suggested_categories, uj.SUGGEST_CATEGORIES_SQL),
 ]
 
 
