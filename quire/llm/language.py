@@ -25,8 +25,9 @@ UNDETERMINED = "und"
 PASSAGE_CHARS = 400
 PASSAGES = 40
 
-# A text is parsed in blocks of this many letters side by side; a phrase ends with its block.
+# A text is parsed in blocks of this many letters side by side, at most so many times.
 BLOCK = 256
+ROUNDS = 4
 
 # UTF-8 bytes folded to letters: a-z, any byte of a non-ASCII character, and one blank for all else.
 _FOLDED = np.full(256, 32, dtype=np.uint8)
@@ -134,24 +135,58 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return build_model({language: "\n".join(parts) for language, parts in samples.items()})
 
 
+def _parse(table: np.ndarray, steps: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states after all ``steps`` of blocks that begin in ``state``, and the phrases that begin in each block."""
+    phrases = np.zeros(len(state), dtype=np.int32)
+    for step in steps:
+        state = table.take(state + step)
+        ended = state >> 31
+        phrases -= ended
+        state ^= ended
+    return state, phrases
+
+
 def count_phrases(model: LanguageModel, letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Phrases needed per row and language."""
+    """Phrases needed per row and language.
+
+    Blocks are first parsed as if a phrase began with each, then again from the phrase in which the
+    block before ended. Two parses of a text soon fall into step, so few blocks need a third round. What
+    never does, such as one word repeated on and on, is finished block after block.
+    """
     sizes = np.diff(offsets)
     blocks = -(-sizes // BLOCK)
     firsts = np.concatenate([[0], np.cumsum(blocks)])
-    padded = np.zeros(int(firsts[-1]) * BLOCK, dtype=np.int32)
+    total = int(firsts[-1])
+    padded = np.zeros(total * BLOCK, dtype=np.int32)
     padded[np.arange(len(letters)) + np.repeat(firsts[:-1] * BLOCK - offsets[:-1], sizes)] = model.symbols[letters]
-    steps = np.ascontiguousarray(padded.reshape(-1, BLOCK).T)
+    padded = padded.reshape(-1, BLOCK)
+    steps = np.ascontiguousarray(padded.T)
+    opens_text = np.zeros(total + 1, dtype=bool)
+    opens_text[firsts] = True
     counts = np.zeros((len(sizes), len(model.languages)), dtype=np.int64)
     for number, table in enumerate(model.tables):
-        state = np.zeros(steps.shape[1], dtype=np.int32)
-        phrases = np.zeros(steps.shape[1], dtype=np.int32)
-        for step in steps:
-            state = table.take(state + step)
-            ended = state >> 31
-            phrases -= ended
-            state ^= ended
-        running = np.concatenate([[0], np.cumsum(phrases)])
+        start = np.zeros(total, dtype=np.int32)
+        end, phrases = _parse(table, steps, start)
+        changed = np.arange(total)
+        for _ in range(ROUNDS):
+            after = changed[~opens_text[changed + 1]] + 1
+            changed = after[start[after] != end[after - 1]]
+            start[changed] = end[changed - 1]
+            if not len(changed):
+                break
+            end[changed], phrases[changed] = _parse(table, steps[:, changed], start[changed])
+        cells = memoryview(table)
+        for block in changed.tolist():
+            while not opens_text[block + 1] and start[block + 1] != end[block]:
+                block += 1
+                state, begun = int(end[block - 1]), 0
+                start[block] = state
+                for symbol in padded[block].tolist():
+                    state = cells[state + symbol]
+                    if state < 0:
+                        state, begun = ~state, begun + 1
+                end[block], phrases[block] = state, begun
+        running = np.concatenate([[0], np.cumsum(phrases, dtype=np.int64)])
         counts[:, number] = running[firsts[1:]] - running[firsts[:-1]]
     return counts
 

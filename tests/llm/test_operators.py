@@ -7,6 +7,7 @@ import os
 import random
 import textwrap
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from quire.llm import jobs
 from quire.llm.decontaminate import with_benchmark_matches
 from quire.llm.fingerprints import build_lexicon, fingerprint_texts, likeness
-from quire.llm.language import build_model, identify_language
+from quire.llm.language import build_model, count_phrases, fold_letters, identify_language
 from quire.llm.licenses import NOTICES, scan_licenses
 from quire.llm.pii import find_spans, personal_data, redact_personal_data
 from quire.llm.sharding import best_fit, place_rows
@@ -158,6 +159,29 @@ def test_all_items_within_the_budget_are_found(spark):
     assert found == want and len(want) > 80
 
 
+def test_phrases_equal_a_plain_search_for_the_longest_ones():
+    draw = random.Random(5)
+    samples = {"a": "abcabcabc bca cab aabbcc" + "".join(draw.choices("abc ", k=300)), "b": "".join(draw.choices("abd ", k=300)), "c": "abcab"}
+    texts = ["", "a", "x", "abc" * 900, "abcab" * 700, "ab" * 1500 + "x", *("".join(draw.choices("abcdx ", (9, 9, 9, 2, 1, 3), k=draw.randint(1, 1500)))
+                                                                      for _ in range(60))]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    letters, offsets = fold_letters(data, np.cumsum([0, *map(len, texts)]))
+    model = build_model(samples)
+    found = count_phrases(model, letters, offsets)
+    for column, language in enumerate(model.languages):
+        sample = samples[language]
+        while "  " in sample:
+            sample = sample.replace("  ", " ")
+        for row in range(len(texts)):
+            text, at, phrases = letters[offsets[row] : offsets[row + 1]].tobytes().decode(), 0, 0
+            while at < len(text):
+                size = 1
+                while at + size < len(text) and text[at : at + size + 1] in sample:
+                    size += 1
+                at, phrases = at + size, phrases + 1
+            assert found[row, column] == phrases, (language, texts[row][:40])
+
+
 def test_language_of_mixed_rows(spark):
     model = build_model({"en": "the cat and the dog were in the house with that man " * 4, "de": "der hund und die katze waren in dem haus mit dem mann " * 4})
     rows = frame(spark, ["The man and the cat", "Die Katze und der Mann", *ODD]).select("doc_id", identify_language(model, "text", spark).alias("f"))
