@@ -78,6 +78,17 @@ def gather_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     return values[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)], bounds
 
 
+def repeated_values(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values that occur at least ``least`` (2 or more) times, and how often. Sorts ``values`` in place, so it needs little more memory."""
+    values.sort()
+    same = np.zeros(len(values) + 1, dtype=bool)
+    np.equal(values[1:], values[:-1], out=same[1:-1])
+    starts = np.flatnonzero(same[1:] & ~same[:-1])
+    counts = np.flatnonzero(same[:-1] & ~same[1:]) - starts + 1
+    often = counts >= least
+    return values[starts[often]], counts[often]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (A-Z lower-cased) in order, and the index of each row's first word.
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from quire.llm.arrays import mix, shingle_sets
+from quire.llm.arrays import mix, repeated_values, shingle_sets
 from quire.llm.sieve import build_sieve, may_hold
 from quire.operators.components import connected_components
 from quire.session import release_shuffles, save_table, share
@@ -39,11 +39,8 @@ def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), words))
-            found, rows = np.unique(np.concatenate(sets), return_counts=True)
-            often = rows >= COMMON_ROWS
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(rows[often])],
-                                             names=["shingle", "rows"])
+            found, rows = repeated_values(np.concatenate(list(shingle_sets(batch.column(0), words))), COMMON_ROWS)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(rows)], names=["shingle", "rows"])
 
     counts = texts.mapInArrow(count, "shingle long, rows long").groupBy("shingle").agg(F.sum("rows").alias("rows"))
     found = counts.orderBy(F.desc("rows"), "shingle").limit(COMMON_SHINGLES).toArrow()

@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 from functools import reduce
 from operator import xor
 
+import numpy as np
 import xxhash
 
 from quire.llm import fingerprints, urls
+from quire.llm.arrays import repeated_values
 from quire.llm.fingerprints import build_lexicon, fingerprint_texts
 from quire.llm.licenses import scan_licenses
 from quire.llm.pii import find_spans, luhn
@@ -205,3 +207,12 @@ def test_notices_equal_a_look_at_all_windows(spark):
     assert len(found) > 100
     for k, text in enumerate(texts):
         assert found[k] == plain_notices(text, notices), text
+
+
+def test_repeated_values_equal_a_plain_count():
+    draw = random.Random(9)
+    for size in [0, 1, 2, 3, *range(4, 200)]:
+        values = [draw.randrange(1 + size // 2) for _ in range(size)]
+        for least in (2, 3):
+            found, counts = repeated_values(np.array(values, np.uint64), least)
+            assert dict(zip(found.tolist(), counts.tolist())) == {v: n for v, n in Counter(values).items() if n >= least}
