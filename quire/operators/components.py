@@ -17,16 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round links every node's larger neighbours to the smallest neighbour,
     then does the same for the smaller ones, until all nodes hang on their
-    component's smallest node. No node's neighbours are ever gathered.
+    component's smallest node. No node's neighbours are ever gathered, and the
+    joins merge, so that no round sends nodes through the driver.
     """
     links = save_table(links.select("a", "b").where("a <> b"), "links")
     before = None
     while True:
         ways = _both_ways(links)
         least = ways.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        large = ways.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = ways.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+        small = (large.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
                  .union(least).distinct())
         links = save_table(small, "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

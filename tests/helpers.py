@@ -26,6 +26,11 @@ def plain(value):
     return value
 
 
+def planned(df: DataFrame) -> str:
+    """The physical plan that ``df`` starts with."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def spark_rows(df: DataFrame) -> list:
     return sorted((plain(list(r)) for r in df.collect()), key=repr)
 

@@ -9,14 +9,17 @@ import random
 
 from quire.catalog import load_catalog
 from quire.functions import coerce_boolean, coerce_integer
+from quire.operators import authors, components
 from quire.operators.authors import author_network
 from quire.operators.classify import suggest_categories
 from quire.plans.export import as_sheet_rows, export_articles
 from quire.plans.refresh import refresh_documents
 from quire.schemas import ABSTRACT_FILES, ARTICLES, CATEGORIES, DOCUMENT_FILES
+from quire.session import save_table
 from quire.sources.abstracts import read_abstracts
 from quire.sources.documents import heading_extractor
 from quire.sources.sheets import cell, cell_text, data_rows
+from tests.helpers import planned
 
 NOW = _dt.datetime(2030, 1, 1)
 
@@ -40,6 +43,23 @@ def test_communities_reach_along_long_chains(spark):
     assert {(r.community, r.members) for r in found} == {("a000", 201), ("b", 1)} and len(found) == 202
 
 
+def test_author_names_stay_off_the_driver(spark, monkeypatch):
+    plans = []
+
+    def save_and_note(df, name):
+        plans.append(planned(df))
+        return save_table(df, name)
+
+    monkeypatch.setattr(authors, "save_table", save_and_note)
+    monkeypatch.setattr(components, "save_table", save_and_note)
+    papers = spark.createDataFrame([("one", ["a", "b"]), ("two", ["b", "c"]), ("three", ["d"])], "title string, authors array<string>")
+    found = author_network(papers)
+    plans.append(planned(found))
+    assert sum("SortMergeJoin" in plan for plan in plans) > 2 and not [plan for plan in plans if "Broadcast" in plan]
+    assert {(r.author, r.coauthors, r.community, r.members) for r in found.collect()} == {
+        ("a", 1, "a", 3), ("b", 2, "a", 3), ("c", 1, "a", 3), ("d", 0, "d", 1)}
+
+
 def test_exported_rows_read_back_as_the_articles(spark, odd):
     catalog = load_catalog(spark, odd)
     exported = export_articles(catalog)
