@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import terms
 from quire.operators.predicates import update_where
 from quire.operators.query import stale_condition
+from quire.session import save_table
 
 INDEXED_FIELDS = ["title", "abstract", "content", "summary"]
 
@@ -65,7 +66,8 @@ def search_index(index: DataFrame, articles: int, queries: DataFrame, best: int
     query without terms, or with unknown ones only, has no rows. Scores are rounded to 6
     decimals; of equal ones the lower id comes first.
     """
-    wanted = queries.select("query_id", F.explode(F.array_distinct(terms("text"))).alias("term"))
+    # Saved, the terms have a known size: few are sent to the index, which then stays in place.
+    wanted = save_table(queries.select("query_id", F.explode(F.array_distinct(terms("text"))).alias("term")), "wanted-terms")
     hits = index.join(wanted.select("term").distinct(), "term", "left_semi")
     holders = hits.groupBy("term").agg(F.count("*").alias("df"))
     average = index.agg((F.sum("n") / F.lit(articles)).alias("average"))
@@ -74,7 +76,7 @@ def search_index(index: DataFrame, articles: int, queries: DataFrame, best: int
     if not mean:
         return queries.limit(0).select("query_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("id"), F.lit(0.0).alias("score"))
     damped = F.col("n") + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / mean)
-    weighted = wanted.join(holders, "term").select("query_id", "term", weight.alias("weight"))
+    weighted = save_table(wanted.join(holders, "term").select("query_id", "term", weight.alias("weight")), "weighted-terms")
     scores = (hits.join(weighted, "term").groupBy("query_id", "id")
               .agg(F.round(F.sum(F.col("weight") * (SATURATION + 1) * F.col("n") / damped), 6).alias("score")))
     return top_rows(scores, ["query_id"], [F.desc("score"), F.asc("id")], best).select("query_id", "rank", "id", "score")

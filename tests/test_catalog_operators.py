@@ -17,9 +17,9 @@ from quire.operators.query import lookup_venues
 from quire.operators.search import index_articles, search_index, update_index
 from quire.operators.versions import diff_tables
 from quire.schemas import ARTICLES
-from quire.session import fresh_dir
+from quire.session import fresh_dir, save_table
 from quire.sources.abstracts import read_with, tab_separated_reader
-from tests.helpers import spark_rows
+from tests.helpers import planned, spark_rows
 
 NOW = _dt.datetime(2030, 1, 1)
 
@@ -73,6 +73,14 @@ def test_index_follows_changes(spark):
     assert ("été", 1, 1, 7) in {tuple(r) for r in index.collect()} and ("word", 1, 3, 7) in {tuple(r) for r in index.collect()}
 
 
+def test_search_leaves_the_index_in_place(spark):
+    articles = made_articles(spark, [{"id": k, "title": "graph " * (k % 4) + "tree"} for k in range(40)])
+    queries = spark.createDataFrame([(1, "graph"), (2, "tree")], "query_id long, text string")
+    found = search_index(save_table(index_articles(articles), "index"), 40, queries)
+    assert "BroadcastHashJoin" in planned(found) and "SortMergeJoin" not in planned(found)
+    assert {(r.query_id, r.id % 4) for r in found.where("rank = 1").collect()} == {(1, 3), (2, 0)}
+
+
 def test_search_ignores_case_order_and_repeats(spark):
     articles = made_articles(spark, [{"id": k, "title": "graph " * (k % 4) + "tree " * (k % 3), "abstract": "x " * k} for k in range(40)])
     queries = spark.createDataFrame([(1, "tree GRAPH"), (2, "Graph graph, tree!"), (3, "unknown"), (4, None), (5, "?")], "query_id long, text string")
