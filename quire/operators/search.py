@@ -23,6 +23,9 @@ INDEXED_FIELDS = ["title", "abstract", "content", "summary"]
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
 
+# So many ids are sent to every task, a few MB; more are dealt by id.
+FEW_IDS = 100_000
+
 
 def index_articles(articles: DataFrame, fields: list[str] = INDEXED_FIELDS) -> DataFrame:
     """(term, id, n, length) for every term of every article; ``length`` counts all its terms, repeats included.
@@ -50,9 +53,11 @@ def update_index(index: DataFrame, articles: DataFrame, now: _dt.datetime) -> tu
     did. Articles indexed here get ``now`` as their last_indexed_at.
     """
     stale = stale_condition()
-    # One id per article and file of the index is compared; its entries themselves stay in place.
-    outdated = index.select("id").distinct().join(articles.where(~stale).select("id"), "id", "left_anti")
-    kept = index.join(outdated, "id", "left_anti").select(*index.columns)
+    # One id per article and file of the index is compared. Few outdated ones go to the entries, which stay in place;
+    # otherwise both meet by id, where only the ids are held in memory and the entries are not sorted.
+    outdated = save_table(index.select("id").distinct().join(articles.where(~stale).select("id"), "id", "left_anti"), "outdated")
+    way = "broadcast" if outdated.count() <= FEW_IDS else "shuffle_hash"
+    kept = index.join(outdated.hint(way), "id", "left_anti").select(*index.columns)
     return (kept.unionByName(index_articles(articles.where(stale))),
             update_where(articles, stale, {"last_indexed_at": now.replace(microsecond=0)}))
 

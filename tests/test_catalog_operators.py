@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.catalog import compact_catalog, load_catalog, save_catalog
+from quire.operators import search
 from quire.operators.dimensions import update_members
 from quire.operators.maintain import as_articles, stamp_for_write
 from quire.operators.matching import suggest_matches
@@ -73,6 +74,16 @@ def test_index_follows_changes(spark):
     assert ("été", 1, 1, 7) in {tuple(r) for r in index.collect()} and ("word", 1, 3, 7) in {tuple(r) for r in index.collect()}
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_update_does_not_sort_the_index(spark, monkeypatch, few):
+    monkeypatch.setattr(search, "FEW_IDS", few)
+    old = [{"id": k, "title": f"word{k} word", "last_updated_at": NOW, "last_indexed_at": NOW} for k in range(20)]
+    new = made_articles(spark, [{**row, "title": "changed", "last_indexed_at": None} if row["id"] % 3 else row for row in old[:15]])
+    index, _ = update_index(index_articles(made_articles(spark, old)), new, NOW)
+    assert "LeftAnti" in planned(index) and "SortMergeJoin" not in planned(index)
+    assert spark_rows(index) == spark_rows(index_articles(new))
+
+
 def test_search_leaves_the_index_in_place(spark):
     articles = made_articles(spark, [{"id": k, "title": "graph " * (k % 4) + "tree"} for k in range(40)])
     queries = spark.createDataFrame([(1, "graph"), (2, "tree")], "query_id long, text string")
