@@ -59,6 +59,8 @@ def test_workers_need_no_copy_of_the_package(tmp_path):
             job(spark, tables).collect()
         print("all ran")
     """))
-    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    # Installed libraries may come by this path, too; only the folders that hold the package go.
+    path = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p and not os.path.isdir(os.path.join(p, "quire"))]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(path)}
     done = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600, check=False)
     assert "all ran" in done.stdout, done.stderr[-3000:]
