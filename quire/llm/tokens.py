@@ -9,6 +9,7 @@ Encoded words are kept for later texts of the same worker.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import duckdb
 import numpy as np
@@ -243,17 +244,22 @@ def encode_text(vocabulary: Broadcast, text: Column | str) -> Column:
     return encode(text)
 
 
+def encode_and_decode_slices(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
+    """Each text's ``tokens`` and the bytes ``decoded`` from them, slice by slice, so that nobody holds those of a whole batch."""
+    for texts in batches:
+        for _, _, data, offsets in utf8_slices(texts):
+            tokens, bounds = vocabulary.encode(data, offsets)
+            encoded = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens))
+            decoded = pa.array(vocabulary.decode(tokens, bounds), pa.binary())
+            yield pa.StructArray.from_arrays([encoded, decoded], names=["tokens", "decoded"])
+
+
 def encode_and_decode(vocabulary: Broadcast, text: Column | str) -> Column:
     """A struct of a text's ``tokens`` and the bytes ``decoded`` from them, worked out side by side in one worker."""
 
     @arrow_udf("struct<tokens:array<int>,decoded:binary>")
-    def both(texts: pa.Array) -> pa.Array:
-        encoded, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.binary())]
-        for _, _, data, offsets in utf8_slices(texts):
-            tokens, bounds = vocabulary.value.encode(data, offsets)
-            encoded.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens)))
-            decoded.append(pa.array(vocabulary.value.decode(tokens, bounds), pa.binary()))
-        return pa.StructArray.from_arrays([pa.concat_arrays(encoded), pa.concat_arrays(decoded)], names=["tokens", "decoded"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_and_decode_slices(vocabulary.value, batches)
 
     # Spark repeats deterministic functions in every filter and column that uses their result.
     return both.asNondeterministic()(text)

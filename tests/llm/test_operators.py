@@ -8,11 +8,13 @@ import random
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from quire.llm import jobs
+from quire.llm.arrays import SLICE_BYTES
 from quire.llm.decontaminate import with_benchmark_matches
 from quire.llm.fingerprints import build_lexicon, fingerprint_texts, likeness
 from quire.llm.language import build_model, count_phrases, fold_letters, identify_language
@@ -21,7 +23,8 @@ from quire.llm.pii import find_spans, personal_data, redact_personal_data
 from quire.llm.sharding import best_fit, place_rows
 from quire.llm.similar import keep_one_of_similar, similar_texts
 from quire.llm.token_counts import count_edited, share_counter
-from quire.llm.tokens import PATTERN, decode_tokens, encode_and_decode, encode_text, read_ranks, share_vocabulary
+from quire.llm.tokens import (PATTERN, Vocabulary, decode_tokens, encode_and_decode, encode_and_decode_slices, encode_text, read_ranks,
+                              share_vocabulary)
 from quire.llm.urls import judge_urls
 
 # Odd texts: NULL, empty, blank, marks only, repeated, one very long word, many scripts.
@@ -63,6 +66,17 @@ def test_a_very_long_text_returns_from_its_tokens(spark):
     assert both.select(F.octet_length("text"), F.col("both.decoded") == F.encode("text", "utf-8")).first()[:] == (20_400_000, True)
 
 
+def test_results_of_a_batch_leave_slice_by_slice():
+    texts = ["some words, " * 50_000, None, "", "other words; " * 50_000, "a"] * 3
+    parts = encode_and_decode_slices(Vocabulary(read_ranks(jobs.rank_file())), iter([pa.array(texts), pa.array([], pa.string())]))
+    decoded = []
+    for part in parts:
+        pieces = part.field("decoded").to_pylist()
+        assert sum(map(len, pieces)) <= SLICE_BYTES
+        decoded += pieces
+    assert [piece.decode() for piece in decoded] == [text or "" for text in texts]
+
+
 def test_counts_follow_edits(spark):
     draw = random.Random(7)
     pieces = ["'", " ", "\n", "ll", "re", "é", "12", "word", "  ", "'s"]
