suggest_title_matches: cut keys into longer pieces, make them once

Symptom: Pairs of keys that share a piece grew much faster than the articles: 0.011, 0.46 and 23.8 million for 9,000, 90,000 and 900,000 articles.
Evidence: Four characters are shared by many unrelated titles of a venue and year; besides, the plan read the articles and normalized their titles five times, which took two thirds of the CPU time on 900,000 articles.
Fix: Keys of 12 characters or more are cut into pieces of six, and the keys of both sides are saved once for all later steps. Exploded pieces are joined by merging, never by broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 820 -> 600 s, shuffle 2.56 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 3335 -> 1809 s, shuffle 15.85 -> 13.87 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.92 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 222 -> 201 MB; with hot keys, at 1 GB of input CPU 714 -> 522 s, shuffle 2.56 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -1,9 +1,10 @@
 """Keys that differ by a few characters: an edit-distance join inside groups.
 
 A key of ``n`` characters can match only keys within ``n / 9`` edits. It is cut into
-pieces of four characters. An edit destroys at most one piece, so of any ``n / 9 + 1``
-pieces one occurs unchanged in every match, shifted by no more places than there are
-edits. The rarest pieces are taken, which keeps common phrases from pairing everything.
+pieces of six characters, or of four if it is short. An edit destroys at most one piece, so
+of any ``n / 9 + 1`` pieces one occurs unchanged in every match, shifted by no more places
+than there are edits. The rarest pieces are taken, which keeps common phrases from pairing
+everything.
 """
 
 from __future__ import annotations
@@ -15,11 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE = 4
+from quire.session import save_table
 
 # Keys match when their distance is at most the longer one's length divided by this.
 LENGTH_PER_EDIT = 10
 
+# Long pieces are shared by fewer unrelated keys. They need keys that hold one more of them than there may be edits.
+SHORT_PIECE, LONG_PIECE = 4, 6
+LEAST_FOR_LONG = 2 * LONG_PIECE
+
 
 def _most_edits(key: str) -> Column:
     """The most edits between a key and any match: a match may be longer by as many characters."""
@@ -38,29 +43,36 @@ def suggest_matches(incoming: DataFrame, stored: DataFrame, groups: Sequence[str
     longer one's length; of equally near ones the lowest id is given.
     """
     groups = list(groups)
-    usable = _all_present(groups) & (F.col("key") != "")
-    stored_keys = stored.where(usable).groupBy(*groups, "key").agg(F.min("id").alias("match_id"))
-    rows = incoming.where(usable).join(stored_keys, [*groups, "key"], "left_anti").select(F.col("id").alias("source_id"), *groups, "key")
-
+    present = _all_present(groups)
     long_enough = F.length("key") >= LENGTH_PER_EDIT - 1
-    starts = F.sequence(F.lit(0), F.floor(F.length("key") / PIECE).cast("int") - 1)
-    cut = stored_keys.where(long_enough).select(*groups, "key", "match_id", F.explode(F.transform(
-        starts, lambda k: F.struct((k * PIECE).alias("place"), F.substring("key", k * PIECE + 1, F.lit(PIECE)).alias("piece")))).alias("cut"))
+    # Both sides feed several steps; they are saved so that keys made from titles are made once.
+    given = save_table(incoming.where(present).select(F.col("id").alias("source_id"), *groups, "key"), "given-keys").where(long_enough)
+    stored_keys = save_table(stored.where(present).groupBy(*groups, "key").agg(F.min("id").alias("match_id")), "stored-keys").where(long_enough)
+
+    size = F.when(F.length("key") < LEAST_FOR_LONG, SHORT_PIECE).otherwise(LONG_PIECE)
+    starts = F.sequence(F.lit(0), F.floor(F.length("key") / size).cast("int") - 1)
+    cut = stored_keys.select(*groups, "key", "match_id", F.explode(F.transform(
+        starts, lambda k: F.struct((k * size).alias("place"), F.substring("key", k * size + 1, size).alias("piece")))).alias("cut"))
     cut = cut.select(*groups, "key", "match_id", "cut.*")
     common = cut.groupBy(*groups, "piece").agg(F.count("*").alias("holders"))
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("holders", "place", "piece"))), F.lit(1), _most_edits("key") + 1)
-    pieces = (cut.join(common, [*groups, "piece"]).groupBy(*groups, "key", "match_id").agg(rarest.alias("pieces"))
+    # Planned sizes are those of the saved files and leave out how many pieces a key is cut into, so nothing is broadcast by them.
+    pieces = (cut.join(common.hint("merge"), [*groups, "piece"]).groupBy(*groups, "key", "match_id").agg(rarest.alias("pieces"))
               .select(*groups, F.col("key").alias("stored_key"), "match_id", F.explode("pieces").alias("rare"))
               .select(*groups, "stored_key", "match_id", F.col("rare.place").alias("stored_place"), "rare.piece"))
 
-    sought = rows.where(long_enough).select(*groups, "key").distinct()
-    places = F.sequence(F.lit(0), F.length("key") - PIECE)
-    sought = sought.select(*groups, "key", F.explode(places).alias("place")).withColumn(
-        "piece", F.expr(f"substring(key, place + 1, {PIECE})"))
+    sought = given.select(*groups, "key").distinct().join(stored_keys, [*groups, "key"], "left_anti")
+    # Keys about as long as the limit may match stored keys on either side of it.
+    sizes = (F.when(F.length("key") < LEAST_FOR_LONG - 1, F.array(F.lit(SHORT_PIECE)))
+             .when(F.length("key") > LEAST_FOR_LONG, F.array(F.lit(LONG_PIECE)))
+             .otherwise(F.array(F.lit(SHORT_PIECE), F.lit(LONG_PIECE))))
+    sought = (sought.select(*groups, "key", F.explode(sizes).alias("size"))
+              .select(*groups, "key", "size", F.explode(F.sequence(F.lit(0), F.length("key") - F.col("size"))).alias("place"))
+              .select(*groups, "key", "place", F.substring("key", F.col("place") + 1, F.col("size")).alias("piece")))
     longer = F.greatest(F.length("key"), F.length("stored_key"))
-    met = sought.join(pieces, [*groups, "piece"]).withColumn("edits", F.floor(longer / LENGTH_PER_EDIT).cast("int"))
+    met = sought.join(pieces.hint("merge"), [*groups, "piece"]).withColumn("edits", F.floor(longer / LENGTH_PER_EDIT).cast("int"))
     near = met.where((F.abs(F.col("place") - F.col("stored_place")) <= F.col("edits"))
                      & (F.abs(F.length("key") - F.length("stored_key")) <= F.col("edits")))
     near = near.withColumn("distance", F.expr("levenshtein(key, stored_key, edits)")).where("distance >= 0")
     best = near.groupBy(*groups, "key").agg(F.min(F.struct("distance", "match_id")).alias("best"))
-    return rows.join(best, [*groups, "key"]).select("source_id", "best.match_id", "best.distance")
+    return given.join(best, [*groups, "key"]).select("source_id", "best.match_id", "best.distance")

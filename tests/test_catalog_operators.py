@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.catalog import compact_catalog, load_catalog, save_catalog
+from quire.functions import normalize_title
 from quire.operators import search
 from quire.operators.dimensions import update_members
 from quire.operators.maintain import as_articles, stamp_for_write
@@ -59,6 +60,32 @@ def test_suggested_matches_equal_all_pairs(spark):
     assert {r.source_id: (r.distance, r.match_id) for r in found.collect()} == want and len(want) > 50
 
 
+def test_matches_of_keys_about_as_long_as_two_pieces(spark):
+    """Such keys are cut into short or long pieces, and may match keys that are cut the other way."""
+    draw = random.Random(5)
+    stored = ["".join(draw.choices("abcdefgh", k=9 + k % 7)) for k in range(70)]
+    left = [(7, venue, key[:at] + extra + key[at + gone:]) for key in stored for venue in (1, None)
+            for at, extra, gone in ((0, "", 1), (len(key) // 2, "z", 0), (len(key) - 1, "z", 1))]
+    left = [(k, *row[1:]) for k, row in enumerate(left)]
+    schema = "id long, venue int, key string"
+    right = [(k, 1, key) for k, key in enumerate(stored)] * 2 + [(99, None, stored[0]), (98, 1, None), (97, 1, "")]
+    want = []
+    for k, venue, text in left + left[:3] + [(900, 1, ""), (901, 1, None)]:
+        near = [(distance(text, other), j) for j, other in enumerate(stored) if venue and text]
+        want += [(k, j, d) for d, j in [min(near, default=(0, 0))] if d and 10 * d <= max(len(text), len(stored[j]))]
+    incoming = spark.createDataFrame(left + left[:3] + [(900, 1, ""), (901, 1, None)], schema)
+    found = suggest_matches(incoming, spark.createDataFrame(right, schema), ["venue"])
+    assert sorted(map(tuple, found.collect())) == sorted(want) and len(want) > 100
+
+
+def test_keys_to_match_are_made_once(spark):
+    rows = spark.createDataFrame([(1, 1, "Deep Learning of Graphs"), (2, 1, "Deep Laerning of Graphs")], "id long, venue int, title string")
+    keys = rows.select("id", "venue", normalize_title("title").alias("key"))
+    found = suggest_matches(keys.where("id = 2"), keys.where("id = 1"), ["venue"])
+    assert [tuple(r) for r in found.collect()] == [(2, 1, 2)]
+    assert "regexp_replace" in planned(keys) and "regexp_replace" not in planned(found)
+
+
 def made_articles(spark, rows):
     """Articles from dictionaries; fields that are not given are NULL."""
     return as_articles(spark.createDataFrame([tuple(row.get(f) for f in ARTICLES.fieldNames()) for row in rows], ARTICLES))
