compact_catalog: save changed partitions without reading the rest

Symptom: Saving a catalog after a change to one year read every article again; twelve yearly saves and compacting them read 170,012 rows for 9,000 articles, in 6,229 tasks.
Evidence: The changed partitions were picked by a null-safe join, which prunes no folders. Its small list of partitions was also spread over all shuffle partitions, and the filter for shared partitions took half of the driver's time to build.
Fix: save_catalog names the changed partitions in a filter, so that only their folders are read, and builds this filter from one SQL text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1326 -> 750 s, shuffle 3.34 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 2.77 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 172 -> 103 MB; at 6 GB of input CPU 2590 -> 1564 s, shuffle 20.06 -> 20.06 GB, spill 0.00 -> 0.00 GB, read 85.39 -> 16.48 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 206 -> 136 MB; with hot keys, at 1 GB of input CPU 1280 -> 729 s, shuffle 3.34 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 2.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 172 -> 103 MB.

@@ -69,16 +69,16 @@ def partition_filter(pairs: list[tuple[int | None, int | None]]) -> Column:
     Only partition columns are referenced, so the filter prunes whole
     partition folders at planning time.
     """
-    if not pairs:
-        return F.lit(False)
-    whole = [F.struct(F.lit(v).cast("bigint").alias("venue_id"), F.lit(y).cast("int").alias("year"))
-             for v, y in pairs if v is not None and y is not None]
-    test = F.struct("venue_id", "year").isin(*whole) if whole else F.lit(False)
-    for v, y in pairs:
-        if v is None or y is None:
-            test = test | (F.col("venue_id").eqNullSafe(F.lit(v).cast("bigint"))
-                           & F.col("year").eqNullSafe(F.lit(y).cast("int")))
-    return F.coalesce(test, F.lit(False))
+    years: dict[int | None, list[int | None]] = {}
+    for venue, year in pairs:
+        years.setdefault(venue, []).append(year)
+    tests = ["false"]
+    for venue, of_venue in years.items():
+        known = ", ".join(str(year) for year in of_venue if year is not None)
+        either = [f"year in ({known})"] * bool(known) + ["year is null"] * (None in of_venue)
+        tests.append(f"({'venue_id is null' if venue is None else f'venue_id = {venue}'}) and ({' or '.join(either)})")
+    # One text for all pairs: as columns, each of them would take a dozen calls into the JVM.
+    return F.expr(f"coalesce({' or '.join(tests)}, false)")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -150,13 +150,14 @@ def save_catalog(catalog: Catalog, folder: str, source: str | None = None, chang
             raise ValueError(f"refusing to write the catalog over its source folder {source}")
     articles = catalog.articles
     if changed is not None and source is not None:
-        pairs = checkpoint(changed.select(*[F.col(c).alias(f"_{c}") for c in ARTICLE_PARTITIONS]).distinct())
+        # Named on the driver, as the manifest is, so that only the changed partitions are read to be written anew.
+        pairs = [tuple(row) for row in changed.select(*ARTICLE_PARTITIONS).distinct().collect()]
         held = partition_locations(articles.sparkSession, source)
-        manifest = held.join(pairs, _same_partition(held, pairs), "left_anti").select(*MANIFEST_SCHEMA.fieldNames()).unionByName(
-            pairs.select(*[F.col(f"_{c}").alias(c) for c in ARTICLE_PARTITIONS], F.lit(None).cast("string").alias("folder")))
+        manifest = held.where(~partition_filter(pairs)).select(*MANIFEST_SCHEMA.fieldNames()).unionByName(
+            articles.sparkSession.createDataFrame([(*pair, None) for pair in pairs], MANIFEST_SCHEMA))
         # Written first, as one small file: a save that stops later lacks tables and so cannot be opened.
         manifest.coalesce(1).write.mode("errorifexists").parquet(table_path(folder, PARTITION_MANIFEST))
-        articles = articles.join(pairs, _same_partition(articles, pairs), "left_semi")
+        articles = articles.where(partition_filter(pairs))
     for name, df in catalog.replace(articles=articles).tables().items():
         rows = df.select(*schemas.CATALOG_TABLES[name].fieldNames())
         writer = rows.write.mode("errorifexists")
@@ -181,7 +182,3 @@ def compact_catalog(spark: SparkSession, folder: str, target: str) -> DataFrame:
 
 def _row_count(rows: DataFrame, table_name: str, column: str) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias(column)).select(F.lit(table_name).alias("table_name"), column)
-
-
-def _same_partition(rows: DataFrame, pairs: DataFrame) -> Column:
-    return rows["venue_id"].eqNullSafe(pairs["_venue_id"]) & rows["year"].eqNullSafe(pairs["_year"])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from quire.catalog import load_catalog, save_catalog
+from quire.catalog import load_catalog, partition_filter, save_catalog
 from quire.jobs.catalog_jobs import RUN_TIME
 from quire.jobs.import_jobs import import_inputs, imported_articles
 from quire.jobs.resume_jobs import streamed_import
@@ -96,3 +97,26 @@ def test_saving_changed_partitions_shares_the_rest(spark, request, folder):
                  changed=spark.createDataFrame([(None, None)], "venue_id bigint, year int"))
     assert spark_rows(load_catalog(spark, third).articles) == spark_rows(again)
     assert load_catalog(spark, third).articles.schema == catalog.articles.schema
+
+
+def test_a_save_reads_only_changed_partitions(spark, odd):
+    base, second, third = (fresh_dir(spark, "partly-read") for _ in range(3))
+    save_catalog(load_catalog(spark, odd), base, source=odd)
+    catalog = load_catalog(spark, base)
+    save_catalog(catalog, second, source=base, changed=catalog.articles.limit(0))
+    catalog = load_catalog(spark, second)
+    pairs = catalog.articles.select("venue_id", "year").distinct()
+    one, other = pairs.where("venue_id is not null and year is not null").orderBy("venue_id", "year").limit(2).collect()
+    for path in glob.glob(f"{base}/articles.parquet/venue_id={other.venue_id}/year={other.year}/*.parquet"):
+        with open(path, "wb") as file:
+            file.write(b"made up for this test: not a Parquet file")
+    save_catalog(catalog, third, source=second, changed=spark.createDataFrame([tuple(one)], "venue_id bigint, year int"))
+    assert os.listdir(f"{third}/articles.parquet/venue_id={one.venue_id}") == [f"year={one.year}"]
+
+
+def test_partition_filter_tells_nulls_apart(spark):
+    pairs = [(v, y) for v in (1, 2, None) for y in (2018, 2019, None)]
+    rows = spark.createDataFrame(pairs, "venue_id bigint, year int")
+    for wanted in ([], [(1, 2018)], [(1, None), (None, 2019)], [(None, None), (2, 2018), (2, 2019)], pairs):
+        assert {tuple(r) for r in rows.where(partition_filter(wanted)).collect()} == set(wanted)
+        assert {tuple(r) for r in rows.where(~partition_filter(wanted)).collect()} == set(pairs) - set(wanted)
