@@ -16,7 +16,7 @@ from quire.operators.ids import number_rows
 from quire.plans.commits import CatalogRoot, apply_and_commit
 from quire.plans.importer import import_batches
 from quire.plans.mapping import distinct_groups
-from quire.session import fresh_dir
+from quire.session import MERGE_PERSISTED, checkpoint, fresh_dir
 from tests.helpers import spark_rows
 
 
@@ -120,3 +120,11 @@ def test_partition_filter_tells_nulls_apart(spark):
     for wanted in ([], [(1, 2018)], [(1, None), (None, 2019)], [(None, None), (2, 2018), (2, 2019)], pairs):
         assert {tuple(r) for r in rows.where(partition_filter(wanted)).collect()} == set(wanted)
         assert {tuple(r) for r in rows.where(~partition_filter(wanted)).collect()} == set(pairs) - set(wanted)
+
+
+def test_checkpoint_merges_small_partitions(spark):
+    counts = spark.range(100).groupBy((F.col("id") % 10).alias("k")).count()
+    before = spark.conf.get(MERGE_PERSISTED)
+    kept = checkpoint(counts)
+    assert kept.rdd.getNumPartitions() == 1 and spark_rows(kept) == [[k, 10] for k in range(10)]
+    assert spark.conf.get(MERGE_PERSISTED) == before and not counts.is_cached
